@@ -8,8 +8,9 @@ row is dropped), and patients and procedures pass through unchanged.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.text import normalize_note
@@ -18,8 +19,11 @@ from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.operators.quality import (
     count_duplicate_encounters,
     count_missing_required,
+    keep_latest,
     keep_latest_encounter,
+    require_fields,
 )
+from cohortforge.sources.layers import observed, read_all_batches, read_silver_snapshot, write_silver_snapshot
 from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables
 
 
@@ -62,3 +66,73 @@ def silver_audit_counts(encounters: DataFrame, conditions: DataFrame, codes: Dat
     duplicates = count_duplicate_encounters(encounters).select(F.lit("duplicates").alias("metric"), "rows")
     invalid = count_invalid_codes(conditions, codes).select(F.lit("invalid_codes").alias("metric"), "rows")
     return missing.unionByName(duplicates).unionByName(invalid)
+
+
+@dataclass(frozen=True)
+class SilverRun:
+    """What one silver run wrote and removed."""
+
+    rows: dict[str, int]
+    missing_required: int
+    duplicates: int
+    invalid_codes: int
+
+    def audit(self) -> list[tuple[str, int]]:
+        return [
+            ("missing_required", self.missing_required),
+            ("duplicates", self.duplicates),
+            ("invalid_codes", self.invalid_codes),
+        ]
+
+
+def load_bronze(spark: SparkSession, bronze_root: str, codes: DataFrame) -> ClinicalTables:
+    """All batches of the five bronze tables, each read with the union of its batches' columns."""
+    frames = [read_all_batches(spark, bronze_root, name, merge_schema=True) for name in CLINICAL_TABLES]
+    return ClinicalTables(*frames, codes=codes)
+
+
+def write_silver(tables: ClinicalTables, silver_root: str, processing_date: str | date) -> SilverRun:
+    """Clean all loads into the silver snapshot for ``processing_date``.
+
+    The audit figures are observed while the snapshot is written: no table
+    is scanned twice and no count runs after the write.
+    """
+    encounters, enc_in = observed(tables.encounters, "silver-encounters-in")
+    valid, enc_valid = observed(require_fields(encounters), "silver-encounters-valid")
+    conditions, cond_in = observed(tables.conditions, "silver-conditions-in")
+    silver = SilverTables(
+        encounters=keep_latest(valid, ["Id"]),
+        patients=tables.patients,
+        conditions=keep_valid_codes(conditions, tables.codes),
+        procedures=tables.procedures,
+        notes=clean_notes(tables.notes),
+    )
+    rows = write_silver_snapshot(dict(silver.items()), silver_root, processing_date)
+    return SilverRun(
+        rows=rows,
+        missing_required=int(enc_in.get["rows"]) - int(enc_valid.get["rows"]),
+        duplicates=int(enc_valid.get["rows"]) - rows["encounters"],
+        invalid_codes=int(cond_in.get["rows"]) - rows["conditions"],
+    )
+
+
+def read_silver(spark: SparkSession, silver_root: str, processing_date: str | date) -> SilverTables:
+    """The five tables of one silver snapshot."""
+    return SilverTables(
+        *(read_silver_snapshot(spark, silver_root, processing_date, name) for name in CLINICAL_TABLES)
+    )
+
+
+def clean_bronze_to_silver(
+    spark: SparkSession, bronze_root: str, silver_root: str, processing_date: str | date, codes: DataFrame
+) -> tuple[DataFrame, SilverRun]:
+    """Validate, deduplicate and clean all bronze batches into one dated snapshot.
+
+    Returns the silver row counts per table (table_name, rows) and the run
+    details, including the audit figures.
+    """
+    run = write_silver(load_bronze(spark, bronze_root, codes), silver_root, processing_date)
+    counts = spark.createDataFrame(
+        [(name, run.rows[name]) for name in CLINICAL_TABLES], "table_name string, rows bigint"
+    )
+    return counts, run
