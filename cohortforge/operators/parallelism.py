@@ -11,8 +11,10 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     Text cleaning costs far more CPU per byte than reading; a small export
     that arrives as one file would otherwise run it in a single task.  Large
     inputs already split into many more partitions than cores and are
-    returned as they are, so no shuffle is added at scale.
+    returned as they are, so no shuffle is added at scale; so are streams.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

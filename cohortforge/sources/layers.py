@@ -175,5 +175,5 @@ def write_gold_version(gold: DataFrame, root: str, version: str, splits=("train"
 
 
 def read_gold_version(spark: SparkSession, root: str, version: str, schema: str) -> DataFrame:
-    """One training-set version read with an explicit schema, so an empty version still reads."""
-    return spark.read.schema(f"{schema}, split string").parquet(gold_version_path(root, version))
+    """One training-set version read with an explicit schema (split included), so an empty version still reads."""
+    return spark.read.schema(schema).parquet(gold_version_path(root, version))
