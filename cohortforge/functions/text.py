@@ -24,12 +24,6 @@ WHITESPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# The same set as a regular-expression character class (Java and RE2 syntax).
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
 # Boilerplate phrases, in the order they are removed.  Each is a regular
 # expression; a match deletes the phrase and the rest of its line.
 BOILERPLATE_PHRASES = (
@@ -39,9 +33,10 @@ BOILERPLATE_PHRASES = (
     r"\[auto-generated\]",
 )
 
-# i: ignore case; d: only '\n' ends a line, so '.' runs over '\r' and other
-# separators; U: Unicode-aware \d and case matching.
-_PHRASE_FLAGS = "(?idU)"
+# i: ignore case; U: Unicode-aware \d and case matching.
+_PHRASE_FLAGS = "(?iU)"
+# The rest of the line: only '\n' ends a line ('\r', U+0085, U+2028 and U+2029 do not).
+_REST_OF_LINE = "[^\n]*"
 
 
 def trim_whitespace(c: Column) -> Column:
@@ -59,7 +54,7 @@ def boilerplate_pattern(phrases: Sequence[str] = BOILERPLATE_PHRASES) -> str:
     """
     if not phrases:
         raise ValueError("at least one boilerplate phrase is required")
-    return _PHRASE_FLAGS + "(?:" + "|".join(f"(?:{p})" for p in phrases) + ").*"
+    return _PHRASE_FLAGS + "(?:" + "|".join(f"(?:{p})" for p in phrases) + ")" + _REST_OF_LINE
 
 
 def strip_boilerplate(c: Column, phrases: Sequence[str] = BOILERPLATE_PHRASES) -> Column:
@@ -74,8 +69,14 @@ def strip_boilerplate(c: Column, phrases: Sequence[str] = BOILERPLATE_PHRASES) -
 
 
 def collapse_whitespace(c: Column) -> Column:
-    """Turn each whitespace run into one space, trim, and make '' NULL."""
-    collapsed = trim_whitespace(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))
+    """Turn each whitespace run into one space, trim, and make '' NULL.
+
+    Every whitespace character is first mapped to U+0020 with a character
+    translation, so the remaining regular expression only looks for runs of
+    spaces, which is much cheaper than testing a wide character class.
+    """
+    spaces = F.translate(c, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    collapsed = F.trim(F.regexp_replace(spaces, "  +", " "))
     return F.nullif(collapsed, F.lit(""))
 
 

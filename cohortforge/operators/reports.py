@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import age_between, parse_visit_date
 from cohortforge.functions.text import code_points, normalize_note
+from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.operators.quality import INGESTED_AT, keep_latest_encounter, require_fields
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN, TABLE_KEYS, ClinicalTables, source_columns, union_all
 
@@ -105,7 +106,7 @@ def unknown_patient_visits(encounters: DataFrame, patients: DataFrame) -> DataFr
 
 def note_cleaning_effect(notes: DataFrame) -> DataFrame:
     """Per load: notes that cleaning empties, changes or leaves alone, and characters removed."""
-    cleaned = notes.select(
+    cleaned = spread_for_cpu(notes).select(
         LOAD_DATE_COLUMN, F.col("note_text").alias("raw"), normalize_note(F.col("note_text")).alias("clean")
     )
     both = F.col("raw").isNotNull() & F.col("clean").isNotNull()

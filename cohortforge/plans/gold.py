@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cohortforge.functions.dates import age_at_visit
 from cohortforge.functions.hashing import split_of
 from cohortforge.operators.features import label_sets, procedure_label_sets
-from cohortforge.operators.joins import broadcast_if_small
 from cohortforge.operators.quality import latest_patient_record
 from cohortforge.plans.silver import SilverTables, clean_tables
 from cohortforge.sources.tables import ClinicalTables
@@ -64,7 +63,9 @@ def training_set(
     patients = silver.patients
     if latest_patient_only:
         patients = latest_patient_record(patients)
-    births = broadcast_if_small(patients.select(F.col("Id").alias("__patient"), "BIRTHDATE"))
+    # Patients grow with the data: Spark picks the join strategy from
+    # measured sizes (adaptive execution) instead of a forced broadcast.
+    births = patients.select(F.col("Id").alias("__patient"), "BIRTHDATE")
 
     visits = silver.encounters.select("Id", "PATIENT", "START", "ENCOUNTER_CLASS", "ORGANIZATION")
     aged = visits.join(births, F.col("PATIENT") == F.col("__patient"), "left").select(

@@ -18,6 +18,7 @@ from cohortforge.functions.dates import parse_visit_date
 from cohortforge.functions.text import collapse_whitespace, normalize_note, strip_boilerplate
 from cohortforge.operators import approx, codes, features, quality, reports, split
 from cohortforge.operators.features import age_rows
+from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.plans import gold
 from cohortforge.plans.silver import silver_audit_counts as audit_counts
 from cohortforge.sources.tables import ClinicalTables, read_table
@@ -36,7 +37,7 @@ def _training_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _distinct_with(spark: SparkSession, root: str, table: str, col: str, out: str, fn) -> DataFrame:
     values = read_table(spark, root, table).select(col).distinct()
-    return values.select(col, fn(F.col(col)).alias(out))
+    return spread_for_cpu(values).select(col, fn(F.col(col)).alias(out))
 
 
 # ---- the training set and its variants ------------------------------------------------
@@ -281,3 +282,13 @@ def reexported_visit_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def note_cleaning_effect(spark: SparkSession, root: str) -> DataFrame:
     return reports.note_cleaning_effect(read_table(spark, root, "notes"))
+
+
+# ---- model -----------------------------------------------------------------------------
+
+
+def note_label_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per frequent diagnosis label: a note classifier fit on train and scored on val."""
+    from cohortforge.operators.model import note_label_model as fit_and_score
+
+    return fit_and_score(_training_set(spark, root))

@@ -8,6 +8,7 @@ lineage columns ``_ingestion_timestamp``, ``_source_path`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -47,10 +48,11 @@ class ClinicalTables:
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> ClinicalTables:
-        return cls(
-            *(read_table(spark, root, name) for name in CLINICAL_TABLES),
-            codes=read_table(spark, root, CODE_LIST_TABLE),
-        )
+        """Open all six tables; their file listings and schemas are read concurrently."""
+        names = (*CLINICAL_TABLES, CODE_LIST_TABLE)
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            frames = list(pool.map(lambda name: read_table(spark, root, name), names))
+        return cls(*frames)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
