@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import age_between, parse_visit_date
-from cohortforge.functions.text import code_points, normalize_note
+from cohortforge.functions.text import code_points, normalize_note, trim_whitespace
 from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.operators.quality import INGESTED_AT, keep_latest_encounter, require_fields
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN, TABLE_KEYS, ClinicalTables, source_columns, union_all
@@ -253,3 +253,36 @@ def count_written_rows(tables: ClinicalTables, gold: DataFrame) -> DataFrame:
 def normalized_codes(conditions: DataFrame) -> DataFrame:
     """Distinct raw diagnosis codes with their normalised form."""
     return conditions.select("CODE").distinct().select("CODE", normalize_code(F.col("CODE")).alias("code_normalized"))
+
+
+def canonical_visit_type(c: Column) -> Column:
+    """A visit class as lower-case text without outer whitespace (NULL stays NULL)."""
+    return F.lower(trim_whitespace(c))
+
+
+def visit_type_values(encounters: DataFrame) -> DataFrame:
+    """Raw ENCOUNTER_CLASS spellings with their canonical class, rows and distinct visits.
+
+    The training set keeps the raw spelling as ``visit_type``; this report
+    sizes how much case and padding noise a model would see.
+    """
+    counts = encounters.groupBy(F.col("ENCOUNTER_CLASS").alias("raw_value")).agg(
+        _count().alias("rows"), F.count_distinct("Id").alias("visits")
+    )
+    return counts.select(
+        "raw_value", canonical_visit_type(F.col("raw_value")).alias("visit_type"), "rows", "visits"
+    )
+
+
+def organization_split_balance(gold: DataFrame) -> DataFrame:
+    """Training-set rows, visits and patients per organization and split.
+
+    One organization can hold a large share of the visits; this shows how
+    it weighs on each split.  The distinct counts are computed by Spark's
+    expand-and-regroup plan, which spreads a hot organization over many tasks.
+    """
+    return gold.groupBy("organization", "split").agg(
+        _count().alias("rows"),
+        F.count_distinct("encounter_id").alias("encounters"),
+        F.count_distinct("patient_id").alias("patients"),
+    )

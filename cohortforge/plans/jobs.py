@@ -284,6 +284,14 @@ def note_cleaning_effect(spark: SparkSession, root: str) -> DataFrame:
     return reports.note_cleaning_effect(read_table(spark, root, "notes"))
 
 
+def visit_type_values(spark: SparkSession, root: str) -> DataFrame:
+    return reports.visit_type_values(read_table(spark, root, "encounters"))
+
+
+def organization_split_balance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.organization_split_balance(_training_set(spark, root))
+
+
 # ---- model -----------------------------------------------------------------------------
 
 

@@ -369,3 +369,13 @@ DISTINCT_PER_SPLIT_SQL = _TRAINING_SET_CTES + """
 SELECT split, CAST(count(DISTINCT patient_id) AS DOUBLE) AS patients_estimate,
        CAST(count(DISTINCT encounter_id) AS DOUBLE) AS encounters_estimate
 FROM training_set GROUP BY split"""
+
+VISIT_TYPE_VALUES_SQL = f"""
+SELECT ENCOUNTER_CLASS AS raw_value, lower({_trim_ws('ENCOUNTER_CLASS')}) AS visit_type, count(*) AS rows,
+       count(DISTINCT Id) AS visits
+FROM encounters GROUP BY ENCOUNTER_CLASS"""
+
+ORGANIZATION_SPLIT_BALANCE_SQL = _TRAINING_SET_CTES + """
+SELECT organization, split, count(*) AS rows, count(DISTINCT encounter_id) AS encounters,
+       count(DISTINCT patient_id) AS patients
+FROM training_set GROUP BY organization, split"""

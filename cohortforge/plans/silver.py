@@ -7,6 +7,7 @@ row is dropped), and patients and procedures pass through unchanged.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,6 +27,8 @@ from cohortforge.operators.quality import (
 from cohortforge.sources.layers import observed, read_all_batches, read_silver_snapshot, write_silver_snapshot
 from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class SilverTables:
@@ -132,6 +135,8 @@ def clean_bronze_to_silver(
     details, including the audit figures.
     """
     run = write_silver(load_bronze(spark, bronze_root, codes), silver_root, processing_date)
+    for metric, rows in run.audit():
+        log.info("silver %s %s: %d", processing_date, metric, rows)
     counts = spark.createDataFrame(
         [(name, run.rows[name]) for name in CLINICAL_TABLES], "table_name string, rows bigint"
     )

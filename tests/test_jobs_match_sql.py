@@ -55,6 +55,8 @@ CASES = {
     "negative_age_visits": (jobs.negative_age_visits, sql.NEGATIVE_AGE_VISITS_SQL),
     "reexported_visit_changes": (jobs.reexported_visit_changes, sql.REEXPORTED_VISITS_SQL),
     "note_cleaning_effect": (jobs.note_cleaning_effect, sql.NOTE_CLEANING_EFFECT_SQL),
+    "visit_type_values": (jobs.visit_type_values, sql.VISIT_TYPE_VALUES_SQL),
+    "organization_split_balance": (jobs.organization_split_balance, sql.ORGANIZATION_SPLIT_BALANCE_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
