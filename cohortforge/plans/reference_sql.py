@@ -365,11 +365,6 @@ TOP_DIAGNOSIS_CODES_SQL = "WITH " + _valid_conditions() + f"""
 SELECT {_normalize_code('CODE')} AS code_normalized, count(*) AS rows_estimate FROM valid_conditions
 GROUP BY 1 ORDER BY rows_estimate DESC, code_normalized LIMIT 20"""
 
-DISTINCT_PER_SPLIT_SQL = _TRAINING_SET_CTES + """
-SELECT split, CAST(count(DISTINCT patient_id) AS DOUBLE) AS patients_estimate,
-       CAST(count(DISTINCT encounter_id) AS DOUBLE) AS encounters_estimate
-FROM training_set GROUP BY split"""
-
 VISIT_TYPE_VALUES_SQL = f"""
 SELECT ENCOUNTER_CLASS AS raw_value, lower({_trim_ws('ENCOUNTER_CLASS')}) AS visit_type, count(*) AS rows,
        count(DISTINCT Id) AS visits
