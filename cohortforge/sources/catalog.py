@@ -35,10 +35,23 @@ def _add_missing_columns(spark: SparkSession, table: str, schema: StructType) ->
     return [f.name for f in new]
 
 
+def _check_location(spark: SparkSession, table: str, location: str) -> None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    registered = rows[0]["data_type"].removeprefix("file:").rstrip("/") if rows else None
+    if registered is not None and registered != location.removeprefix("file:").rstrip("/"):
+        raise ValueError(f"{table} is registered over {registered}, not {location}")
+
+
 def register_partitioned(spark: SparkSession, table: str, location: str, merge_schema: bool = True) -> None:
     """Create (if missing) an external Parquet table over a partitioned directory and
-    make every partition and every column now on disk visible."""
+    make every partition and every column now on disk visible.
+
+    Registering again is harmless; registering a name already bound to other
+    files is an error rather than a silent reuse.
+    """
     exists = spark.catalog.tableExists(table)
+    if exists:
+        _check_location(spark, table, location)
     if not exists:
         spark.sql(
             f"CREATE TABLE {table} USING parquet OPTIONS (mergeSchema '{str(merge_schema).lower()}') "
