@@ -53,8 +53,8 @@ def upsert_latest(spark: SparkSession, table_root: str, load: DataFrame, keys=("
     """
     incoming = require_fields(load)
     version = current_version(spark, table_root)
-    current = read_current(spark, table_root, incoming.schema)
-    merged_input = incoming if current is None else current.unionByName(incoming)
+    current = read_current(spark, table_root)
+    merged_input = incoming if current is None else current.unionByName(incoming, allowMissingColumns=True)
     merged = keep_latest(merged_input, list(keys))
     new_version = 0 if version is None else version + 1
     merged.write.mode("overwrite").parquet(f"{_root(table_root)}/version={new_version}")
