@@ -71,14 +71,13 @@ def note_label_model(
         featured.unpersist()
 
 
-def _without_summary(model: LogisticRegressionModel) -> LogisticRegressionModel:
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
     """The fitted model saved to and loaded back from the session's checkpoint folder.
 
     A freshly fitted model keeps its training summary, which refers to the
     session; once the session has observed metrics during writes, that
     reference cannot be shipped to tasks.  A loaded model has no summary.
     """
-    spark = SparkSession.getActiveSession()
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) to score models")
@@ -97,7 +96,7 @@ def _fit_and_score(train: DataFrame, val: DataFrame, label: str, max_iter: int,
     model = LogisticRegression(
         featuresCol="features", labelCol="target", weightCol="weight", maxIter=max_iter, regParam=reg_param
     ).fit(weighted)
-    scored = _without_summary(model).transform(val.withColumn("target", target))
+    scored = _without_summary(train.sparkSession, model).transform(val.withColumn("target", target))
     auc = None
     tally = scored.agg(
         F.count(F.lit(1)).alias("n"),

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from cohortforge.sources.layers import _date_text, add_lineage, read_raw_csv, write_bronze_batch
+from cohortforge.sources.layers import date_text, add_lineage, read_raw_csv, write_bronze_batch
 from cohortforge.sources.tables import CLINICAL_TABLES
 
 LOAD_REPORT_SCHEMA = StructType(
@@ -41,7 +41,7 @@ def ingest_raw(
     time (one value, or one per table); by default it is the write time.
     Returns one row per table: table_name, ingestion_date, rows.
     """
-    day = _date_text(ingestion_date)
+    day = date_text(ingestion_date)
     report = []
     for table, source in sources.items():
         when = load_times.get(table) if isinstance(load_times, Mapping) else load_times

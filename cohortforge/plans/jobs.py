@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import parse_visit_date
 from cohortforge.functions.text import collapse_whitespace, normalize_note, strip_boilerplate
-from cohortforge.operators import approx, codes, features, quality, reports, split
+from cohortforge.operators import approx, codes, features, model, quality, reports, split
 from cohortforge.operators.features import age_rows
 from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.plans import gold
@@ -297,6 +297,4 @@ def organization_split_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def note_label_model(spark: SparkSession, root: str) -> DataFrame:
     """Per frequent diagnosis label: a note classifier fit on train and scored on val."""
-    from cohortforge.operators.model import note_label_model as fit_and_score
-
-    return fit_and_score(_training_set(spark, root))
+    return model.note_label_model(_training_set(spark, root))

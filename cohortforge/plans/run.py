@@ -12,7 +12,7 @@ from cohortforge.functions.hashing import split_cut_points
 from cohortforge.plans.bronze import ingest_raw
 from cohortforge.plans.gold import training_set
 from cohortforge.plans.silver import load_bronze, read_silver, write_silver
-from cohortforge.sources.layers import _date_text, read_raw_csv, write_gold_version
+from cohortforge.sources.layers import date_text, read_raw_csv, write_gold_version
 
 AUDIT_SCHEMA = "stage string, item string, rows bigint"
 
@@ -57,7 +57,7 @@ def run_all_layers(
     written.  Every figure is observed while its layer is written.
     """
     split_cut_points(train_ratio, val_ratio)
-    day = _date_text(run_date)
+    day = date_text(run_date)
 
     bronze = ingest_raw(spark, sources, layout.bronze, day, load_times).collect()
 

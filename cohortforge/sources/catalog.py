@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortforge.sources.layers import _join, silver_snapshot_path
+from cohortforge.sources.layers import join_path, silver_snapshot_path
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN
 
 GOLD_TABLE = "training_set"
@@ -68,7 +68,7 @@ def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bron
                     tables: Sequence[str] = CLINICAL_TABLES) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in tables:
-        register_partitioned(spark, f"{database}.{name}", _join(bronze_root, name))
+        register_partitioned(spark, f"{database}.{name}", join_path(bronze_root, name))
 
 
 def snapshot_dates(spark: SparkSession, silver_root: str) -> list[str]:
@@ -94,7 +94,7 @@ def register_silver(spark: SparkSession, silver_root: str, table_root: str, data
         if not spark.catalog.tableExists(table):
             spark.sql(
                 f"CREATE TABLE {table} ({_ddl(schema)}, processing_date date) USING parquet "
-                f"PARTITIONED BY (processing_date) LOCATION '{_join(table_root, name)}'"
+                f"PARTITIONED BY (processing_date) LOCATION '{join_path(table_root, name)}'"
             )
         else:
             _add_missing_columns(spark, table, schema)
@@ -131,11 +131,11 @@ def schema_changes(spark: SparkSession, bronze_root: str, table: str) -> DataFra
 
     Only batch footers are read (one schema per batch), never the data.
     """
-    root = _join(bronze_root, table)
+    root = join_path(bronze_root, table)
     changes = []
     previous: list[str] | None = None
     for day in batch_dates(spark, root):
-        columns = spark.read.parquet(_join(root, f"{LOAD_DATE_COLUMN}={day}")).columns
+        columns = spark.read.parquet(join_path(root, f"{LOAD_DATE_COLUMN}={day}")).columns
         if previous is not None:
             changes += [(table, c, "added", day) for c in columns if c not in previous]
             changes += [(table, c, "removed", day) for c in previous if c not in columns]

@@ -38,7 +38,7 @@ def today_utc() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%d")
 
 
-def _date_text(value: str | date | None) -> str:
+def date_text(value: str | date | None) -> str:
     if value is None:
         return today_utc()
     if isinstance(value, date):
@@ -46,7 +46,7 @@ def _date_text(value: str | date | None) -> str:
     return date.fromisoformat(value).isoformat()
 
 
-def _join(root: str, *parts: str) -> str:
+def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -94,7 +94,7 @@ def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Ob
 
 
 def bronze_batch_path(root: str, table: str, ingestion_date: str | date | None = None) -> str:
-    return _join(root, table, f"{LOAD_DATE_COLUMN}={_date_text(ingestion_date)}")
+    return join_path(root, table, f"{LOAD_DATE_COLUMN}={date_text(ingestion_date)}")
 
 
 def write_bronze_batch(
@@ -116,7 +116,7 @@ def read_all_batches(spark: SparkSession, root: str, table: str, merge_schema: b
     ``merge_schema`` reads the union of all batches' columns (NULL where a
     batch lacks one) instead of trusting one file's schema.
     """
-    path = _join(root, table)
+    path = join_path(root, table)
     df = spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", path).parquet(path)
     return df.withColumn(LOAD_DATE_COLUMN, F.col(LOAD_DATE_COLUMN).cast("date"))
 
@@ -125,7 +125,7 @@ def read_all_batches(spark: SparkSession, root: str, table: str, merge_schema: b
 
 
 def silver_snapshot_path(root: str, processing_date: str | date, table: str) -> str:
-    return _join(root, f"processing_date={_date_text(processing_date)}", table)
+    return join_path(root, f"processing_date={date_text(processing_date)}", table)
 
 
 def write_silver_snapshot(
@@ -152,7 +152,7 @@ def read_silver_snapshot(spark: SparkSession, root: str, processing_date: str |
 
 
 def gold_version_path(root: str, version: str) -> str:
-    return _join(root, f"version={version}")
+    return join_path(root, f"version={version}")
 
 
 def write_gold_version(gold: DataFrame, root: str, version: str, splits=("train", "val", "test")) -> dict[str, int]:
