@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from cohortforge.sources.layers import date_text, add_lineage, read_raw_csv, write_bronze_batch
+from cohortforge.sources.layers import add_lineage, date_text, read_raw_csv, run_concurrently, write_bronze_batch
 from cohortforge.sources.tables import CLINICAL_TABLES
 
 LOAD_REPORT_SCHEMA = StructType(
@@ -42,9 +42,15 @@ def ingest_raw(
     Returns one row per table: table_name, ingestion_date, rows.
     """
     day = date_text(ingestion_date)
-    report = []
-    for table, source in sources.items():
-        when = load_times.get(table) if isinstance(load_times, Mapping) else load_times
-        stamped = add_lineage(read_raw_csv(spark, source), source, when)
-        report.append((table, date.fromisoformat(day), write_bronze_batch(stamped, bronze_root, table, day)))
+
+    def load(table: str, source: str):
+        def run() -> int:
+            when = load_times.get(table) if isinstance(load_times, Mapping) else load_times
+            stamped = add_lineage(read_raw_csv(spark, source), source, when)
+            return write_bronze_batch(stamped, bronze_root, table, day)
+
+        return run
+
+    written = run_concurrently({table: load(table, source) for table, source in sources.items()})
+    report = [(table, date.fromisoformat(day), rows) for table, rows in written.items()]
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)

@@ -24,7 +24,13 @@ from cohortforge.operators.quality import (
     keep_latest_encounter,
     require_fields,
 )
-from cohortforge.sources.layers import observed, read_all_batches, read_silver_snapshot, write_silver_snapshot
+from cohortforge.sources.layers import (
+    observed,
+    read_all_batches,
+    read_silver_snapshot,
+    run_concurrently,
+    write_silver_snapshot,
+)
 from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables
 
 log = logging.getLogger(__name__)
@@ -90,8 +96,10 @@ class SilverRun:
 
 def load_bronze(spark: SparkSession, bronze_root: str, codes: DataFrame) -> ClinicalTables:
     """All batches of the five bronze tables, each read with the union of its batches' columns."""
-    frames = [read_all_batches(spark, bronze_root, name, merge_schema=True) for name in CLINICAL_TABLES]
-    return ClinicalTables(*frames, codes=codes)
+    opened = run_concurrently(
+        {name: (lambda n=name: read_all_batches(spark, bronze_root, n, merge_schema=True)) for name in CLINICAL_TABLES}
+    )
+    return ClinicalTables(*(opened[name] for name in CLINICAL_TABLES), codes=codes)
 
 
 def write_silver(tables: ClinicalTables, silver_root: str, processing_date: str | date) -> SilverRun:
@@ -120,10 +128,11 @@ def write_silver(tables: ClinicalTables, silver_root: str, processing_date: str
 
 
 def read_silver(spark: SparkSession, silver_root: str, processing_date: str | date) -> SilverTables:
-    """The five tables of one silver snapshot."""
-    return SilverTables(
-        *(read_silver_snapshot(spark, silver_root, processing_date, name) for name in CLINICAL_TABLES)
+    """The five tables of one silver snapshot (opened concurrently)."""
+    opened = run_concurrently(
+        {name: (lambda n=name: read_silver_snapshot(spark, silver_root, processing_date, n)) for name in CLINICAL_TABLES}
     )
+    return SilverTables(*(opened[name] for name in CLINICAL_TABLES))
 
 
 def clean_bronze_to_silver(
