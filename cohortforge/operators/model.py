@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.functions.codes import normalize_code
+from cohortforge.operators.parallelism import run_concurrently
 
 METRICS_SCHEMA = (
     "label string, train_rows bigint, train_positives bigint, val_rows bigint, val_positives bigint, "
@@ -39,10 +40,13 @@ def most_frequent_labels(train: DataFrame, k: int) -> list[str]:
 
 
 def note_label_model(
-    gold: DataFrame, top_labels: int = 5, num_features: int = 1 << 18, max_iter: int = 20, reg_param: float = 0.01
+    gold: DataFrame, top_labels: int = 5, num_features: int = 1 << 16, max_iter: int = 20, reg_param: float = 0.01
 ) -> DataFrame:
     """Fit one classifier per frequent label on the train split; report quality on val.
 
+    The per-label fits are independent and run concurrently, sharing the
+    cached features.
+
     Returns one row per label: row and positive counts of both splits, the
     area under the ROC curve on val, and precision, recall and F1 at the
     0.5 probability threshold (NULL where undefined).
@@ -63,10 +67,11 @@ def note_label_model(
     try:
         train = featured.where(F.col("split") == "train")
         val = featured.where(F.col("split") == "val")
-        results = []
-        for label in most_frequent_labels(train, top_labels):
-            results.append(_fit_and_score(train, val, label, max_iter, reg_param))
-        return spark.createDataFrame(results, METRICS_SCHEMA)
+        labels = most_frequent_labels(train, top_labels)
+        fits = run_concurrently(
+            {label: (lambda lb=label: _fit_and_score(train, val, lb, max_iter, reg_param)) for label in labels}
+        )
+        return spark.createDataFrame([fits[label] for label in labels], METRICS_SCHEMA)
     finally:
         featured.unpersist()
 

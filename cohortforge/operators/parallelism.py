@@ -1,9 +1,15 @@
-"""Keeping CPU-heavy stages spread over the available cores."""
+"""Keeping the cluster busy: spreading CPU-heavy stages and running independent jobs together."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
+
 from pyspark.sql import DataFrame
 
+T = TypeVar("T")
+
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it has fewer partitions.
@@ -19,3 +25,18 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent driver-side actions (one Spark job each) at the same time.
+
+    Small tables then share the cluster instead of queueing behind each
+    other.  Every task runs to completion; the first failure is raised
+    afterwards, so a stage either finishes or raises as a whole.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        wait(futures.values())
+    return {name: future.result() for name, future in futures.items()}

@@ -8,7 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from cohortforge.sources.layers import add_lineage, date_text, read_raw_csv, run_concurrently, write_bronze_batch
+from cohortforge.operators.parallelism import run_concurrently
+from cohortforge.sources.layers import add_lineage, date_text, read_raw_csv, write_bronze_batch
 from cohortforge.sources.tables import CLINICAL_TABLES
 
 LOAD_REPORT_SCHEMA = StructType(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.text import normalize_note
 from cohortforge.operators.codes import count_invalid_codes, keep_valid_codes
-from cohortforge.operators.parallelism import spread_for_cpu
+from cohortforge.operators.parallelism import run_concurrently, spread_for_cpu
 from cohortforge.operators.quality import (
     count_duplicate_encounters,
     count_missing_required,
@@ -28,7 +28,6 @@ from cohortforge.sources.layers import (
     observed,
     read_all_batches,
     read_silver_snapshot,
-    run_concurrently,
     write_silver_snapshot,
 )
 from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables

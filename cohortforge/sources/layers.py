@@ -14,17 +14,14 @@ a gold version) and leaves the others untouched, so a rerun is idempotent.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime, timezone
-from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cohortforge.operators.parallelism import run_concurrently
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
 
-T = TypeVar("T")
-
 # Reader options for exported CSV.  Values stay strings exactly as written:
 # no type inference, no whitespace trimming, and a quoted value may span
 # lines (notes do) or contain doubled quotes.
@@ -87,21 +84,6 @@ def add_lineage(df: DataFrame, source_path: str, ingested_at: datetime | None =
 # ---- counting while writing ---------------------------------------------------------------
 
 
-def run_concurrently(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run independent driver-side actions (one Spark job each) at the same time.
-
-    Small tables then share the cluster instead of queueing behind each
-    other.  Every task runs to completion; the first failure is raised
-    afterwards, so a stage either finishes or raises as a whole.
-    """
-    if len(tasks) <= 1:
-        return {name: task() for name, task in tasks.items()}
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        wait(futures.values())
-    return {name: future.result() for name, future in futures.items()}
-
-
 def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach metrics computed while ``df`` is written, so counts need no second scan."""
     observation = Observation(name)
