@@ -286,3 +286,23 @@ def organization_split_balance(gold: DataFrame) -> DataFrame:
         F.count_distinct("encounter_id").alias("encounters"),
         F.count_distinct("patient_id").alias("patients"),
     )
+
+
+def note_coverage(encounters: DataFrame, notes: DataFrame) -> DataFrame:
+    """Per organization: kept visits, and how many have a usable, only unusable, or no note.
+
+    A note is usable when it is non-NULL after cleaning.  Notes are reduced
+    to one flag row per visit before they meet the visits, so note text
+    never crosses the join.
+    """
+    per_visit = spread_for_cpu(notes).groupBy(F.col("encounter_id").alias("__visit")).agg(
+        F.max(normalize_note(F.col("note_text")).isNotNull().cast("int")).alias("__usable")
+    )
+    kept = keep_latest_encounter(encounters).select("Id", "ORGANIZATION")
+    joined = kept.join(per_visit, F.col("Id") == F.col("__visit"), "left")
+    return joined.groupBy(F.col("ORGANIZATION").alias("organization")).agg(
+        _count().alias("visits"),
+        F.count_if(F.col("__usable") == 1).alias("with_usable_note"),
+        F.count_if(F.col("__usable") == 0).alias("only_unusable_notes"),
+        F.count_if(F.col("__usable").isNull()).alias("without_notes"),
+    )

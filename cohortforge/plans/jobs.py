@@ -288,6 +288,11 @@ def visit_type_values(spark: SparkSession, root: str) -> DataFrame:
     return reports.visit_type_values(read_table(spark, root, "encounters"))
 
 
+def note_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.note_coverage(t.encounters, t.notes)
+
+
 def organization_split_balance(spark: SparkSession, root: str) -> DataFrame:
     return reports.organization_split_balance(_training_set(spark, root))
 

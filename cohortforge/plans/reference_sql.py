@@ -374,3 +374,15 @@ ORGANIZATION_SPLIT_BALANCE_SQL = _TRAINING_SET_CTES + """
 SELECT organization, split, count(*) AS rows, count(DISTINCT encounter_id) AS encounters,
        count(DISTINCT patient_id) AS patients
 FROM training_set GROUP BY organization, split"""
+
+NOTE_COVERAGE_SQL = "WITH " + _latest_encounters() + f""",
+per_visit AS (
+    SELECT encounter_id, max(CASE WHEN {_normalize_note('note_text')} IS NOT NULL THEN 1 ELSE 0 END) AS usable
+    FROM notes GROUP BY encounter_id
+)
+SELECT v.ORGANIZATION AS organization, count(*) AS visits,
+       count(*) FILTER (WHERE p.usable = 1) AS with_usable_note,
+       count(*) FILTER (WHERE p.usable = 0) AS only_unusable_notes,
+       count(*) FILTER (WHERE p.usable IS NULL) AS without_notes
+FROM latest_encounters v LEFT JOIN per_visit p ON p.encounter_id = v.Id
+GROUP BY v.ORGANIZATION"""

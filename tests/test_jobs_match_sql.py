@@ -56,6 +56,7 @@ CASES = {
     "reexported_visit_changes": (jobs.reexported_visit_changes, sql.REEXPORTED_VISITS_SQL),
     "note_cleaning_effect": (jobs.note_cleaning_effect, sql.NOTE_CLEANING_EFFECT_SQL),
     "visit_type_values": (jobs.visit_type_values, sql.VISIT_TYPE_VALUES_SQL),
+    "note_coverage": (jobs.note_coverage, sql.NOTE_COVERAGE_SQL),
     "organization_split_balance": (jobs.organization_split_balance, sql.ORGANIZATION_SPLIT_BALANCE_SQL),
 }
 
