@@ -1,0 +1,2 @@
+"""DataFrame-level steps: validation and dedup, code checks, features, splits,
+reports, sketches and the note classifier."""
