@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortforge.sources.layers import join_path, silver_snapshot_path
+from cohortforge.sources.layers import complete_snapshots, join_path, silver_snapshot_path
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN
 
 GOLD_TABLE = "training_set"
@@ -72,7 +72,16 @@ def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bron
 
 
 def snapshot_dates(spark: SparkSession, silver_root: str) -> list[str]:
-    """Processing dates of the silver snapshots under ``silver_root``."""
+    """Processing dates of the complete silver snapshots under ``silver_root``.
+
+    Read from the snapshot manifest the silver writer keeps; for snapshots
+    written without one, fall back to listing the data files.
+    """
+    try:
+        return complete_snapshots(spark, silver_root)
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
     files = spark.read.option("recursiveFileLookup", "true").parquet(silver_root).inputFiles()
     return sorted({m.group(1) for f in files for m in [_SNAPSHOT_DIR.search(f)] if m})
 

@@ -134,8 +134,8 @@ def write_silver_snapshot(
 ) -> dict[str, int]:
     """Write each table under ``<root>/processing_date=P/<table>/``; returns rows per table.
 
-    The tables are written concurrently.  A rerun for the same date replaces
-    each table of that snapshot.
+    The tables are written concurrently, then the snapshot is recorded
+    complete.  A rerun for the same date replaces each table of that snapshot.
     """
 
     def write(name: str, df: DataFrame) -> Callable[[], int]:
@@ -146,7 +146,34 @@ def write_silver_snapshot(
 
         return run
 
-    return run_concurrently({name: write(name, df) for name, df in tables.items()})
+    if not tables:
+        return {}
+    written = run_concurrently({name: write(name, df) for name, df in tables.items()})
+    record_snapshot(next(iter(tables.values())).sparkSession, root, processing_date, written)
+    return written
+
+
+SNAPSHOTS = "_snapshots"
+
+
+def record_snapshot(spark: SparkSession, root: str, processing_date: str | date, rows: Mapping[str, int]) -> None:
+    """Mark a snapshot complete: one small manifest entry, written after all its tables.
+
+    Readers and catalog registration list snapshots from this manifest, so a
+    snapshot whose write was interrupted never appears, and no data file
+    listing is needed to find the dates.
+    """
+    day = date_text(processing_date)
+    entry = spark.createDataFrame(
+        [(name, int(n)) for name, n in rows.items()], "table_name string, rows bigint"
+    )
+    entry.write.mode("overwrite").parquet(join_path(root, SNAPSHOTS, f"processing_date={day}"))
+
+
+def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Processing dates of the snapshots recorded complete under ``root``, ascending."""
+    manifest = spark.read.parquet(join_path(root, SNAPSHOTS))
+    return sorted(str(r[0]) for r in manifest.select("processing_date").distinct().collect())
 
 
 def read_silver_snapshot(spark: SparkSession, root: str, processing_date: str | date, table: str) -> DataFrame:

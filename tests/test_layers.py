@@ -126,3 +126,14 @@ def test_upsert_reapplied_load_changes_nothing(spark):
     upsert.upsert_latest(spark, root, load2)
     assert sorted(tuple(r) for r in upsert.read_current(spark, root).collect()) == after
     assert [r[3] for r in after] == ["b", "a"]
+
+
+def test_only_completed_snapshots_are_registered(spark):
+    work = fresh_dir()
+    df = spark.createDataFrame([("a",)], "Id string")
+    layers.write_silver_snapshot({"encounters": df}, f"{work}/silver", "2024-03-01")
+    # a second snapshot whose write stopped before it was recorded complete
+    df.write.parquet(layers.silver_snapshot_path(f"{work}/silver", "2024-03-08", "encounters"))
+    catalog.register_silver(spark, f"{work}/silver", f"{work}/tables", "silver_partial_test", tables=["encounters"])
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS silver_partial_test.encounters").collect()]
+    assert parts == ["processing_date=2024-03-01"]
