@@ -306,3 +306,19 @@ def note_coverage(encounters: DataFrame, notes: DataFrame) -> DataFrame:
         F.count_if(F.col("__usable") == 0).alias("only_unusable_notes"),
         F.count_if(F.col("__usable").isNull()).alias("without_notes"),
     )
+
+
+def note_length_outliers(notes: DataFrame, min_chars: int = 20_000) -> DataFrame:
+    """Notes whose cleaned text has at least ``min_chars`` code points, per load.
+
+    Long notes decide how much text a model must take in, and a sudden run
+    of them in one load points at a broken export.  One row per such notes
+    row: load date, visit, raw and cleaned length.
+    """
+    cleaned = spread_for_cpu(notes).select(
+        LOAD_DATE_COLUMN,
+        "encounter_id",
+        code_points(F.col("note_text")).alias("raw_chars"),
+        code_points(normalize_note(F.col("note_text"))).alias("clean_chars"),
+    )
+    return cleaned.where(F.col("clean_chars") >= F.lit(min_chars))

@@ -288,6 +288,10 @@ def visit_type_values(spark: SparkSession, root: str) -> DataFrame:
     return reports.visit_type_values(read_table(spark, root, "encounters"))
 
 
+def note_length_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.note_length_outliers(read_table(spark, root, "notes"))
+
+
 def note_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return reports.note_coverage(t.encounters, t.notes)

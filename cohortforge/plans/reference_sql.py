@@ -386,3 +386,10 @@ SELECT v.ORGANIZATION AS organization, count(*) AS visits,
        count(*) FILTER (WHERE p.usable IS NULL) AS without_notes
 FROM latest_encounters v LEFT JOIN per_visit p ON p.encounter_id = v.Id
 GROUP BY v.ORGANIZATION"""
+
+NOTE_LENGTH_OUTLIERS_SQL = f"""
+SELECT ingestion_date, encounter_id, raw_chars, clean_chars FROM (
+    SELECT ingestion_date, encounter_id, length(note_text) AS raw_chars,
+           length({_normalize_note('note_text')}) AS clean_chars
+    FROM notes
+) WHERE clean_chars >= 20000"""

@@ -57,6 +57,7 @@ CASES = {
     "note_cleaning_effect": (jobs.note_cleaning_effect, sql.NOTE_CLEANING_EFFECT_SQL),
     "visit_type_values": (jobs.visit_type_values, sql.VISIT_TYPE_VALUES_SQL),
     "note_coverage": (jobs.note_coverage, sql.NOTE_COVERAGE_SQL),
+    "note_length_outliers": (jobs.note_length_outliers, sql.NOTE_LENGTH_OUTLIERS_SQL),
     "organization_split_balance": (jobs.organization_split_balance, sql.ORGANIZATION_SPLIT_BALANCE_SQL),
 }
 
