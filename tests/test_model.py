@@ -1,4 +1,4 @@
-"""The note classifier learns a label that the notes reveal, judged on held-out rows."""
+"""The note classifier learns a label that the notes reveal, scored on held-out rows."""
 
 from __future__ import annotations
 
