@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortforge.llm.blocks import Blocks, shared, union
-from cohortforge.llm.words import Texts, byte_codes, covered, members, mix, window_hashes
+from cohortforge.llm.words import Texts, again, byte_codes, covered, members, mix, window_hashes
 
 LENGTH, HALF, QUARTER = 100, 50, 25
 BUCKETS, RUNS, STRINGS = 0, 1, 2
@@ -97,24 +97,13 @@ def _string_keys(table: pa.Table, known: dict) -> np.ndarray:
     return found.string[left[found.run]]
 
 
-def _repeated_inside(found: Suffixes) -> np.ndarray:
-    """Which strings start earlier in the same block."""
-    ids = np.sort(found.string)
-    chosen = np.flatnonzero(members(found.string, np.unique(ids[1:][ids[1:] == ids[:-1]])))
-    ids = found.string[chosen]
-    order = np.argsort(ids, kind="stable")
-    again = np.zeros(len(found.string), dtype=bool)
-    again[chosen[order[1:][ids[order][1:] == ids[order][:-1]]]] = True
-    return again
-
-
 def _cleaned(with_bytes: bool):
     def clean(table: pa.Table, known: dict) -> pa.Table:
         found = Suffixes(table["text"])
-        again = _repeated_inside(found) | members(found.string, known.get(STRINGS, NONE))
-        if len(again):
-            again |= members(found.run_text, known.get(RUNS, NONE))[found.run]
-        gone = covered(found.at[again], LENGTH, len(found.data))
+        repeated = again(found.string) | members(found.string, known.get(STRINGS, NONE))
+        if len(repeated):
+            repeated |= members(found.run_text, known.get(RUNS, NONE))[found.run]
+        gone = covered(found.at[repeated], LENGTH, len(found.data))
         upto = lambda flags: np.concatenate(([0], np.cumsum(flags)))[found.offset]
         kept, edge = found.data[~gone].tobytes(), upto(~gone).tolist()
         texts = [kept[a : b - 1] for a, b in zip(edge[:-1], edge[1:], strict=True)]

@@ -7,6 +7,7 @@ and carriage return. A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,10 @@ class Words(Texts):
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offset)
         self.count = np.diff(self.first)
-        self.hash = span_hashes(prefix_sums(byte_codes(self.data)), self.start, self.end)
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        return span_hashes(prefix_sums(byte_codes(self.data)), self.start, self.end)
 
     def text_of_word(self) -> np.ndarray:
         """For each word, the index of its text."""
@@ -149,6 +153,22 @@ def members(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return found
 
 
+def twice(values: np.ndarray) -> np.ndarray:
+    """Which values occur at least twice."""
+    ordered = np.sort(values)
+    return members(values, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+
+
+def again(values: np.ndarray) -> np.ndarray:
+    """Which values occur earlier in the array."""
+    chosen = np.flatnonzero(twice(values))
+    order = np.argsort(values[chosen], kind="stable")
+    ordered = values[chosen][order]
+    found = np.zeros(len(values), dtype=bool)
+    found[chosen[order[1:][ordered[1:] == ordered[:-1]]]] = True
+    return found
+
+
 def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in [start, start + length) of any of the distinct starts."""
     steps = np.zeros(size + length + 1, dtype=np.int32)
