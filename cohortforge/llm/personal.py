@@ -168,10 +168,12 @@ def _clashes(docs: DataFrame, key: str) -> dict[str, int]:
     """Entities whose first surrogates another entity has too, with the try that is free.
     Clashes are rare by chance, so a number above the bound means a fault and raises."""
     found = docs.select(F.explode_outer(_entities(F.col("text"))).alias("value"))
-    entities = found.filter("value is not null").select(_canonical(F.col("value")).alias("value")).distinct().checkpoint()
+    # Entities are small but slow to draw for, so they are dealt to all tasks whatever their size.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    entities = found.filter("value is not null").select(_canonical(F.col("value")).alias("value")).distinct().repartition(parts, "value")
     attempts: dict[str, int] = {}
     while True:
-        given = entities.select("value", _surrogates(key, F.array("value"), attempts)[0].alias("surrogate"))
+        given = entities.select("value", _surrogates(key, F.array("value"), attempts)[0].alias("surrogate")).checkpoint()
         shared = given.groupBy("surrogate").agg(F.min("value").alias("first"), F.count("*").alias("n")).filter("n > 1")
         again = given.join(shared, "surrogate").filter("value <> first").select("value").limit(MOST_CLASHES + 1).collect()
         if len(again) > MOST_CLASHES:
@@ -179,6 +181,7 @@ def _clashes(docs: DataFrame, key: str) -> dict[str, int]:
         if not again:
             return attempts
         attempts |= {r.value: attempts.get(r.value, 0) + 1 for r in again}
+        entities = given.select("value")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
