@@ -16,6 +16,7 @@ from cohortforge.llm.words import Words, again, byte_codes, covered, mix, prefix
 RAW, TARGET = "raw", "target"
 SMOOTHING = 5.0
 LEAST_SCORE = -0.2
+MOST_TRUSTED = 100_000
 LEAST_WORDS, MOST_REPEATED_PERCENT, REPEAT_WINDOW = 20, 30, 8
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -41,7 +42,8 @@ def _count(batches: Iterable[pa.RecordBatch], found: dict[str, np.ndarray]) -> N
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its count in the trusted documents over the count that its
     share in all documents lets expect. Both are smoothed, so rare features tell little."""
-    ids = trusted.select(F.col("doc_id").alias("trusted_id")).distinct()
+    ids = trusted.select(F.col("doc_id").alias("trusted_id")).filter("trusted_id is not null").distinct()
+    ids = F.broadcast(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED))
     marked = docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("trusted_id"), "left")
     counts = class_counts(marked.select("text", F.col("trusted_id").isNotNull().alias("trusted")), _count)
     raw, target = (counts.get(name, np.zeros(BUCKETS)) for name in (RAW, TARGET))
@@ -94,7 +96,8 @@ def _measures(column: pa.Array, ratios: np.ndarray, least_score: float) -> dict[
 def score_quality(docs: DataFrame, trusted: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """Measure every document and decide whether it stays.
 
-    ``trusted`` names good documents by ``doc_id``. Single words and word pairs of all
+    ``trusted`` names good documents by ``doc_id``; up to ``MOST_TRUSTED`` of them, drawn
+    by a hash of their id, form the trusted corpus. Single words and word pairs of all
     documents and of the trusted ones are counted in 65,536 hash buckets. A document's
     ``score`` is the mean log-likelihood ratio of its features between the two; it is
     ``kept`` with a score of ``least_score`` or more, unless it has fewer than 20 words
