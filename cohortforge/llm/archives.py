@@ -171,7 +171,9 @@ def read_archives(files: DataFrame, folder: str, with_payload: bool = True, rang
     whose length and digest are those of the page they refer to.
     """
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(range_bytes)))
-    ranges = files.filter("size > 0").select("path", starts.alias("start")).repartition("path", "start")
+    ranges = files.filter("size > 0").select("path", starts.alias("start"))
+    # A row here is little data but much work, so the number of tasks follows the ranges.
+    ranges = ranges.repartition(-(-max(1, ranges.count()) // 2), "path", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = _open_store(folder)
