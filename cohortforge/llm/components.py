@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the edges (a, b); a component's id is its least
-    node. Each turn maps a node to its least neighbour and contracts the graph, which
-    halves a component's nodes at least. Turns are checkpointed."""
+    node. Each turn maps a node to its first neighbour and contracts the graph. The order is
+    that of the ids in even turns, which suits stars, and a new random one in odd turns,
+    which shortens paths. Turns are checkpointed."""
     steps: list[DataFrame] = []
     edges = edges.select("a", "b").filter("a <> b")
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        parent = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-        parent = parent.select("node", F.least("node", "least").alias("component")).checkpoint()
+        turn = len(steps)
+        place = F.xxhash64(F.lit(turn), "b") if turn % 2 else F.lit(0).cast("long")
+        both = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).toDF("a", "b")
+        parent = both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(place.alias("place"), "b")).alias("first"))
+        parent = parent.select("node", F.col("first.b").alias("component")).checkpoint()
         steps.append(parent)
         ends = [parent.select(F.col("node").alias(x), F.col("component").alias(f"new_{x}")) for x in ("a", "b")]
         mapped = edges.join(ends[0], "a").join(ends[1], "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
@@ -26,4 +29,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in steps[1:]:
         later = step.select(F.col("node").alias("component"), F.col("component").alias("later"))
         found = found.join(later, "component", "left").select("node", F.coalesce("later", "component").alias("component"))
-    return found
+    least = found.groupBy("component").agg(F.min("node").alias("least"))
+    return found.join(least, "component").select("node", F.col("least").alias("component"))
