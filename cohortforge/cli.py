@@ -3,11 +3,12 @@
     python -m cohortforge run --drop-zone /landing/drop-zone --lake /lake \\
         --date 2024-03-31 --codes /reference/icd10_codes.csv
     python -m cohortforge job split_distribution --root /data/exports [--out /reports/splits]
-    python -m cohortforge register --lake /lake --version 2024-03-31
+    python -m cohortforge register --lake /lake
 
 ``run`` loads the drop zone as bronze batch D, rebuilds silver snapshot D and
-writes gold version D, printing the audit table.  ``job`` runs one named job
-over an export root and shows it, or writes it as Parquet with ``--out``.
+writes gold version D, printing the audit table; ``--layer`` runs one of the
+three by itself.  ``job`` runs one named job over an export root and prints
+every row as JSON, or writes the result as Parquet with ``--out``.
 ``register`` exposes the lake's layers as SQL tables.
 """
 
@@ -18,12 +19,12 @@ import inspect
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from cohortforge.plans import jobs
 from cohortforge.plans.bronze import drop_zone_sources
-from cohortforge.plans.run import StorageLayout, run_all_layers
+from cohortforge.plans.run import LAYERS, StorageLayout, run_all_layers, run_layer
 from cohortforge.sources import catalog
-from cohortforge.sources.layers import gold_version_path
 
 
 def named_jobs() -> dict:
@@ -44,17 +45,17 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--lake", required=True, help="storage root for bronze/, silver/ and gold/")
     run.add_argument("--date", required=True, help="batch, snapshot and version date, YYYY-MM-DD")
     run.add_argument("--codes", required=True, help="headered CSV of valid diagnosis codes (column 'code')")
+    run.add_argument("--layer", choices=LAYERS, help="run only this layer")
     run.add_argument("--train", type=float, default=0.70)
     run.add_argument("--val", type=float, default=0.15)
 
     job = sub.add_parser("job", help="run one named job over an export root")
     job.add_argument("name", choices=sorted(named_jobs()))
     job.add_argument("--root", required=True, help="folder holding <table>.parquet for each exported table")
-    job.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    job.add_argument("--out", help="write the result here as Parquet instead of printing it")
 
-    reg = sub.add_parser("register", help="register bronze, silver and a gold version as SQL tables")
+    reg = sub.add_parser("register", help="register bronze, silver and gold as SQL tables")
     reg.add_argument("--lake", required=True)
-    reg.add_argument("--version", required=True, help="gold version to expose as gold.training_set")
     return p
 
 
@@ -63,21 +64,27 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"cohortforge-{args.command}").getOrCreate()
     if args.command == "run":
         layout = StorageLayout(args.lake)
-        audit = run_all_layers(
-            spark, drop_zone_sources(args.drop_zone), layout, args.date, args.codes, args.train, args.val
-        )
-        audit.show(truncate=False)
+        sources = drop_zone_sources(args.drop_zone)
+        if args.layer:
+            done = run_layer(spark, args.layer, layout, args.date, sources, args.codes, args.train, args.val)
+            for item, rows in done.rows.items():
+                print(args.layer, item, rows)
+        else:
+            audit = run_all_layers(spark, sources, layout, args.date, args.codes, args.train, args.val)
+            for row in audit.collect():
+                print(*row)
     elif args.command == "job":
         result = named_jobs()[args.name](spark, args.root)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:
-            result.show(truncate=False)
+            for row in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+                print(row[0])
     else:
         layout = StorageLayout(args.lake)
         catalog.register_bronze(spark, layout.bronze)
         catalog.register_silver(spark, layout.silver, layout.path("catalog/silver"))
-        catalog.register_gold(spark, gold_version_path(layout.gold, args.version))
+        catalog.register_gold(spark, layout.gold)
     return 0
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.functions.codes import normalize_code
-from cohortforge.operators.joins import broadcast_if_small
 
 
 def code_set(codes: DataFrame, col: str = "code") -> DataFrame:
@@ -27,7 +26,7 @@ def _valid_code_join(df: DataFrame, codes: DataFrame, code_col: str, how: str, n
     listed = code_set(codes)
     if normalize_list:
         listed = listed.select(normalize_code(F.col("code")).alias("code"))
-    listed = broadcast_if_small(listed.withColumnRenamed("code", "__listed_code"))
+    listed = listed.withColumnRenamed("code", "__listed_code")
     return df.join(listed, normalize_code(F.col(code_col)) == F.col("__listed_code"), how)
 
 
@@ -38,8 +37,9 @@ def keep_valid_codes(
 
     By default the list is used as written, so a dotted or lower-case entry
     matches nothing; ``normalize_list=True`` normalises it too.  NULL codes
-    are invalid.  The list joins as a broadcast semi join when its size is
-    bounded, so the (possibly skewed) diagnosis rows never shuffle.
+    are invalid.  Spark broadcasts the list if its size estimate is below the
+    session's threshold, and then the (possibly skewed) diagnosis rows never
+    shuffle.
     """
     return _valid_code_join(df, codes, code_col, "left_semi", normalize_list)
 

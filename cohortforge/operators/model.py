@@ -1,121 +1,99 @@
 """A diagnosis-label classifier over cleaned notes, trained and scored with Spark ML.
 
-For each of the most frequent (normalised) diagnosis labels of the train
-split, a class-weighted logistic regression over TF-IDF note features
-predicts whether a training-set row carries the label.  Fitting and scoring
-are distributed Spark ML jobs; only the handful of chosen label names and
-the per-label metrics reach the driver.
+One naive Bayes model covers every (normalised) diagnosis label of the train
+split.  Fitting it is one aggregation of token counts per label; scoring gives
+each held-out row a probability for every label.  The driver holds the label
+names and one weight per label and token bucket.  Validated labels come from
+the code list, so neither grows with the data.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.functions.codes import normalize_code
-from cohortforge.operators.parallelism import run_concurrently
 
-METRICS_SCHEMA = (
-    "label string, train_rows bigint, train_positives bigint, val_rows bigint, val_positives bigint, "
-    "auc double, precision double, recall double, f1 double"
+METRICS = (
+    "label", "train_rows", "train_positives", "val_rows", "val_positives", "auc", "precision", "recall", "f1",
 )
+NO_LABEL = ""
+# Probabilities are ranked in steps of a tenth of their natural logarithm, down to e^-70.
+STEPS_PER_E, LOWEST_LOG = 10, -70
 
 
 def _labelled(gold: DataFrame) -> DataFrame:
-    labels = F.transform(F.coalesce(F.col("icd10_labels"), F.array()), lambda c: normalize_code(c))
+    labels = F.array_compact(F.transform(F.coalesce(F.col("icd10_labels"), F.array()), lambda c: normalize_code(c)))
     return gold.select("split", "clinical_note", F.array_distinct(labels).alias("labels"))
 
 
-def most_frequent_labels(train: DataFrame, k: int) -> list[str]:
-    """The ``k`` labels carried by most train rows (ties by label)."""
-    counts = train.select(F.explode("labels").alias("label")).groupBy("label").count()
-    return [r["label"] for r in counts.orderBy(F.desc("count"), "label").limit(k).collect()]
-
+def _ratio(a, b):
+    return F.when(b > 0, a / b)
 
-def note_label_model(
-    gold: DataFrame, top_labels: int = 5, num_features: int = 1 << 16, max_iter: int = 20, reg_param: float = 0.01
-) -> DataFrame:
-    """Fit one classifier per frequent label on the train split; report quality on val.
 
-    The per-label fits are independent and run concurrently, sharing the
-    cached features.
+def note_label_model(gold: DataFrame, num_features: int = 1 << 12, smoothing: float = 0.01) -> DataFrame:
+    """Fit the classifier on the train split and report its quality on val.
 
-    Returns one row per label: row and positive counts of both splits, the
-    area under the ROC curve on val, and precision, recall and F1 at the
-    0.5 probability threshold (NULL where undefined).
-    """
-    spark = gold.sparkSession
-    rows = _labelled(gold).where(F.col("split").isin("train", "val"))
-    featurizer = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="clinical_note", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
-            HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        ]
-    )
-    train_text = rows.where(F.col("split") == "train")
-    features_model = featurizer.fit(train_text)
-    featured = features_model.transform(rows).select("split", "labels", "features")
-    featured = featured.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        train = featured.where(F.col("split") == "train")
-        val = featured.where(F.col("split") == "val")
-        labels = most_frequent_labels(train, top_labels)
-        fits = run_concurrently(
-            {label: (lambda lb=label: _fit_and_score(train, val, lb, max_iter, reg_param)) for label in labels}
-        )
-        return spark.createDataFrame([fits[label] for label in labels], METRICS_SCHEMA)
-    finally:
-        featured.unpersist()
-
-
-def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """The fitted model saved to and loaded back from the session's checkpoint folder.
-
-    A freshly fitted model keeps its training summary, which refers to the
-    session; once the session has observed metrics during writes, that
-    reference cannot be shipped to tasks.  A loaded model has no summary.
+    Returns one row per diagnosis label of the train split: row and positive
+    counts of both splits, the area under the ROC curve on val, and precision,
+    recall and F1.  A row is predicted to carry a label whose probability is at
+    least half an even share among the labels of an average row.  Metrics are
+    NULL where val leaves them undefined; without labels in train the result is
+    empty.  ``smoothing`` is the count given to unseen tokens; a large one hides
+    rare labels.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) to score models")
-    path = f"{base.rstrip('/')}/cohortforge-models/{uuid.uuid4().hex}"
-    model.write().save(path)
-    return LogisticRegressionModel.load(path)
-
-
-def _fit_and_score(train: DataFrame, val: DataFrame, label: str, max_iter: int, reg_param: float) -> tuple:
-    target = F.array_contains("labels", label).cast("double")
-    train = train.withColumn("target", target)
-    counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("target").alias("pos")).first()
-    n, pos = int(counts["n"]), int(counts["pos"] or 0)
-    positive_weight = (n - pos) / pos if pos else 1.0
-    weighted = train.withColumn("weight", F.when(F.col("target") == 1.0, F.lit(positive_weight)).otherwise(1.0))
-    model = LogisticRegression(
-        featuresCol="features", labelCol="target", weightCol="weight", maxIter=max_iter, regParam=reg_param
-    ).fit(weighted)
-    scored = _without_summary(train.sparkSession, model).transform(val.withColumn("target", target))
-    auc = None
-    tally = scored.agg(
+    tokens = RegexTokenizer(inputCol="clinical_note", outputCol="tokens", pattern=r"\W+", minTokenLength=2)
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
+    rows = PipelineModel([tokens, counts]).transform(_labelled(gold)).select("split", "labels", "features")
+    train, val = (rows.where(F.col("split") == s) for s in ("train", "val"))
+
+    # Rows without any label form a class of their own, which is not reported.
+    classes = F.when(F.size("labels") == 0, F.array(F.lit(NO_LABEL))).otherwise(F.col("labels"))
+    examples = train.select(F.explode(classes).alias("label"), "features")
+    per_label = examples.groupBy("label").agg(F.count(F.lit(1)).alias("train_positives"))
+    train_rows = train.agg(F.count(F.lit(1)).alias("train_rows"), F.sum(F.greatest(F.size("labels"), F.lit(1))).alias("n"))
+    totals = train_rows.first()
+    if not totals["train_rows"]:
+        return _report(per_label, per_label.select("label", *[F.lit(None).alias(m) for m in METRICS[3:]]), 0)
+    indexer = StringIndexer(inputCol="label", outputCol="index").fit(examples)
+    model = NaiveBayes(labelCol="index", featuresCol="features", smoothing=smoothing).fit(indexer.transform(examples))
+    names = F.split(F.lit("\n".join(indexer.labels)), "\n")
+
+    places = F.transform("labels", lambda label: F.array_position(names, label) - 1)
+    scored = model.transform(val).select(places.alias("places"), vector_to_array("probability").alias("probabilities"))
+    pairs = scored.select("places", F.posexplode("probabilities").alias("place", "p"))
+    step = F.greatest(F.floor(F.log(F.greatest("p", F.lit(1e-300))) * STEPS_PER_E), F.lit(LOWEST_LOG * STEPS_PER_E))
+    predicted = F.col("p") >= 0.5 * totals["train_rows"] / totals["n"]
+    carries = F.array_contains("places", F.col("place").cast("bigint"))
+    steps = pairs.groupBy("place", step.alias("step")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("target").alias("pos"),
-        F.count_if((F.col("prediction") == 1.0) & (F.col("target") == 1.0)).alias("tp"),
-        F.count_if((F.col("prediction") == 1.0) & (F.col("target") == 0.0)).alias("fp"),
-        F.count_if((F.col("prediction") == 0.0) & (F.col("target") == 1.0)).alias("fn"),
-    ).first()
-    val_pos = int(tally["pos"] or 0)
-    if 0 < val_pos < tally["n"]:
-        auc = BinaryClassificationEvaluator(labelCol="target", rawPredictionCol="rawPrediction").evaluate(scored)
-    tp, fp, fn = tally["tp"], tally["fp"], tally["fn"]
-    precision = tp / (tp + fp) if tp + fp else None
-    recall = tp / (tp + fn) if tp + fn else None
-    defined = precision is not None and recall is not None and precision + recall > 0
-    f1 = 2 * precision * recall / (precision + recall) if defined else None
-    return (label, n, pos, int(tally["n"]), val_pos, auc, precision, recall, f1)
+        F.count_if(carries).alias("positives"),
+        F.count_if(predicted).alias("predicted"),
+        F.count_if(predicted & carries).alias("hits"),
+    )
+    lower = Window.partitionBy("place").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    negatives = F.col("n") - F.col("positives")
+    ranked = steps.withColumn("won", F.col("positives") * (F.coalesce(F.sum(negatives).over(lower), F.lit(0)) + negatives / 2))
+    quality = ranked.groupBy("place").agg(*[F.sum(c).alias(c) for c in ("n", "positives", "predicted", "hits", "won")])
+    precision, recall = _ratio(F.col("hits"), F.col("predicted")), _ratio(F.col("hits"), F.col("positives"))
+    metrics = quality.select(
+        F.element_at(names, F.col("place") + 1).alias("label"),
+        F.col("n").alias("val_rows"),
+        F.col("positives").alias("val_positives"),
+        _ratio(F.col("won"), F.col("positives") * (F.col("n") - F.col("positives"))).alias("auc"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        _ratio(2 * precision * recall, precision + recall).alias("f1"),
+    )
+    return _report(per_label, metrics, totals["train_rows"])
+
+
+def _report(per_label: DataFrame, metrics: DataFrame, train_rows: int) -> DataFrame:
+    found = per_label.where(F.col("label") != NO_LABEL).withColumn("train_rows", F.lit(train_rows).cast("bigint"))
+    counted = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("val_rows", "val_positives")}
+    shares = {c: F.col(c).cast("double") for c in ("auc", "precision", "recall", "f1")}
+    return found.join(metrics, "label", "left").withColumns(counted | shares).select(*METRICS)

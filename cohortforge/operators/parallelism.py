@@ -1,4 +1,4 @@
-"""Keeping the cluster busy: spreading CPU-heavy stages and running independent jobs together."""
+"""Running independent jobs together."""
 
 from __future__ import annotations
 
@@ -6,27 +6,9 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
-
 T = TypeVar("T")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
-
-    Text cleaning costs far more CPU per byte than reading; a small export
-    that arrives as one file would otherwise run it in a single task.  Large
-    inputs already split into many more partitions than cores and are
-    returned as they are, so no shuffle is added at scale; so are streams.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def run_concurrently(tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent driver-side actions (one Spark job each) at the same time.
 

@@ -12,10 +12,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import age_between, parse_visit_date
 from cohortforge.functions.text import code_points, normalize_note, trim_whitespace
-from cohortforge.operators.parallelism import spread_for_cpu
 from cohortforge.operators.quality import INGESTED_AT, keep_latest_encounter, require_fields
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN, TABLE_KEYS, ClinicalTables, source_columns, union_all
 
@@ -25,12 +23,19 @@ def _count() -> Column:
 
 
 def load_volume_report(tables: ClinicalTables) -> DataFrame:
-    """Per table and load: load time, rows, distinct keys and exact repeated rows."""
+    """Per table and load: load time, rows, distinct keys and exact repeated rows.
+
+    Rows are compared by a digest of their JSON form, which keeps NULL and
+    column boundaries apart, so that note text does not cross the shuffle.
+    """
     reports = []
     for name in CLINICAL_TABLES:
         df = tables.table(name)
         key = TABLE_KEYS[name]
-        distinct_rows = df.groupBy(*df.columns).agg(_count().alias("__copies"))
+        whole_row = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+        distinct_rows = df.groupBy(
+            LOAD_DATE_COLUMN, INGESTED_AT, key, F.unhex(F.sha2(whole_row, 256)).alias("__row")
+        ).agg(_count().alias("__copies"))
         reports.append(
             distinct_rows.groupBy(LOAD_DATE_COLUMN).agg(
                 F.lit(name).alias("table_name"),
@@ -63,18 +68,18 @@ def malformed_date_report(tables: ClinicalTables) -> DataFrame:
                 F.count_if(malformed).alias(f"{c}__bad"),
                 F.count_distinct(F.when(malformed, raw)).alias(f"{c}__distinct_bad"),
             ]
-        totals = df.agg(*aggs)
-        for c in cols:
-            reports.append(
-                totals.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    "rows",
-                    F.col(f"{c}__null").alias("null_values"),
-                    F.col(f"{c}__bad").alias("malformed"),
-                    F.col(f"{c}__distinct_bad").alias("distinct_malformed"),
-                )
+        per_column = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col("rows"),
+                F.col(f"{c}__null").alias("null_values"),
+                F.col(f"{c}__bad").alias("malformed"),
+                F.col(f"{c}__distinct_bad").alias("distinct_malformed"),
             )
+            for c in cols
+        ]
+        reports.append(df.agg(*aggs).select(F.inline(F.array(*per_column))))
     return union_all(reports)
 
 
@@ -106,7 +111,7 @@ def unknown_patient_visits(encounters: DataFrame, patients: DataFrame) -> DataFr
 
 def note_cleaning_effect(notes: DataFrame) -> DataFrame:
     """Per load: notes that cleaning empties, changes or leaves alone, and characters removed."""
-    cleaned = spread_for_cpu(notes).select(
+    cleaned = notes.select(
         LOAD_DATE_COLUMN, F.col("note_text").alias("raw"), normalize_note(F.col("note_text")).alias("clean")
     )
     both = F.col("raw").isNotNull() & F.col("clean").isNotNull()
@@ -250,11 +255,6 @@ def count_written_rows(tables: ClinicalTables, gold: DataFrame) -> DataFrame:
     )
 
 
-def normalized_codes(conditions: DataFrame) -> DataFrame:
-    """Distinct raw diagnosis codes with their normalised form."""
-    return conditions.select("CODE").distinct().select("CODE", normalize_code(F.col("CODE")).alias("code_normalized"))
-
-
 def canonical_visit_type(c: Column) -> Column:
     """A visit class as lower-case text without outer whitespace (NULL stays NULL)."""
     return F.lower(trim_whitespace(c))
@@ -295,7 +295,7 @@ def note_coverage(encounters: DataFrame, notes: DataFrame) -> DataFrame:
     to one flag row per visit before they meet the visits, so note text
     never crosses the join.
     """
-    per_visit = spread_for_cpu(notes).groupBy(F.col("encounter_id").alias("__visit")).agg(
+    per_visit = notes.groupBy(F.col("encounter_id").alias("__visit")).agg(
         F.max(normalize_note(F.col("note_text")).isNotNull().cast("int")).alias("__usable")
     )
     kept = keep_latest_encounter(encounters).select("Id", "ORGANIZATION")
@@ -315,7 +315,7 @@ def note_length_outliers(notes: DataFrame, min_chars: int = 20_000) -> DataFrame
     of them in one load points at a broken export.  One row per such notes
     row: load date, visit, raw and cleaned length.
     """
-    cleaned = spread_for_cpu(notes).select(
+    cleaned = notes.select(
         LOAD_DATE_COLUMN,
         "encounter_id",
         code_points(F.col("note_text")).alias("raw_chars"),

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from cohortforge.operators.parallelism import run_concurrently
-from cohortforge.sources.layers import add_lineage, date_text, read_raw_csv, write_bronze_batch
-from cohortforge.sources.tables import CLINICAL_TABLES
+from cohortforge.sources.layers import add_lineage, date_text, export_files, read_csv_files, write_bronze_batch
+from cohortforge.sources.tables import CLINICAL_TABLES, empty_export
 
 LOAD_REPORT_SCHEMA = StructType(
     [
@@ -40,14 +40,20 @@ def ingest_raw(
     added, and each table is one shuffle-free read-and-write whose rows are
     counted while they are written.  ``load_times`` injects the ingestion
     time (one value, or one per table); by default it is the write time.
+    A table whose directory is empty or absent gets a batch without rows; if
+    no table has a file, ``FileNotFoundError`` is raised and nothing written.
     Returns one row per table: table_name, ingestion_date, rows.
     """
     day = date_text(ingestion_date)
+    files = {table: export_files(spark, source) for table, source in sources.items()}
+    if not any(files.values()):
+        raise FileNotFoundError(f"no export files for {day} in {', '.join(sources.values())}")
 
     def load(table: str, source: str):
         def run() -> int:
             when = load_times.get(table) if isinstance(load_times, Mapping) else load_times
-            stamped = add_lineage(read_raw_csv(spark, source), source, when)
+            rows = read_csv_files(spark, files[table]) if files[table] else empty_export(spark, table)
+            stamped = add_lineage(rows, source, when)
             return write_bronze_batch(stamped, bronze_root, table, day)
 
         return run

@@ -84,7 +84,8 @@ def training_set(
         F.explode(F.array_compact(F.array(F.col("note_text")))).alias("clinical_note"),
     )
     if distinct_notes:
-        notes = notes.distinct()
+        digest = F.unhex(F.sha2("clinical_note", 256)).alias("__digest")
+        notes = notes.groupBy("__note_visit", digest).agg(F.any_value("clinical_note").alias("clinical_note")).drop("__digest")
 
     diagnoses = label_sets(silver.conditions.select("ENCOUNTER", "CODE"), "ENCOUNTER", "CODE", "icd10_labels")
     diagnoses = diagnoses.withColumnRenamed("ENCOUNTER", "__dx_visit")

@@ -12,9 +12,18 @@ from cohortforge.functions.hashing import split_cut_points
 from cohortforge.plans.bronze import ingest_raw
 from cohortforge.plans.gold import training_set
 from cohortforge.plans.silver import load_bronze, read_silver, write_silver
-from cohortforge.sources.layers import date_text, read_raw_csv, write_gold_version
+from cohortforge.sources.layers import bronze_batch_path, date_text, read_raw_csv, write_gold_version
 
 AUDIT_SCHEMA = "stage string, item string, rows bigint"
+LAYERS = ("bronze", "silver", "gold")
+
+
+@dataclass(frozen=True)
+class LayerRun:
+    """Rows that one layer wrote per table or split, and rows that it removed per check."""
+
+    rows: dict[str, int]
+    removed: dict[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,43 @@ class StorageLayout:
         return self.path("gold")
 
 
+def run_layer(
+    spark: SparkSession,
+    layer: str,
+    layout: StorageLayout,
+    run_date: str | date,
+    sources: Mapping[str, str] | None = None,
+    code_list_csv: str | None = None,
+    train_ratio: float = 0.70,
+    val_ratio: float = 0.15,
+    load_times: Mapping[str, datetime] | datetime | None = None,
+) -> LayerRun:
+    """Run one layer for one date, replacing that date's output and nothing else.
+
+    ``bronze`` loads the landing directories in ``sources``; ``silver`` cleans
+    all bronze batches present, with ``code_list_csv``; ``gold`` builds the
+    training set from the date's snapshot as it stands.  A layer whose input
+    for the date is missing raises.  Returns the rows written per item and,
+    for silver, what cleaning removed.
+    """
+    day = date_text(run_date)
+    if layer == "bronze":
+        report = ingest_raw(spark, sources or {}, layout.bronze, day, load_times).collect()
+        return LayerRun({r["table_name"]: r["rows"] for r in report})
+    if layer == "silver":
+        if code_list_csv is None:
+            raise ValueError("the silver layer needs the code list")
+        spark.read.parquet(bronze_batch_path(layout.bronze, "encounters", day))  # raises if the batch is missing
+        codes = read_raw_csv(spark, code_list_csv).select("code")
+        run = write_silver(load_bronze(spark, layout.bronze, codes), layout.silver, day)
+        return LayerRun(run.rows, dict(run.audit()))
+    if layer == "gold":
+        gold = training_set(read_silver(spark, layout.silver, day), train_ratio, val_ratio)
+        rows = write_gold_version(gold, layout.gold, day)
+        return LayerRun({split: n for split, n in rows.items() if n > 0} | {"total": sum(rows.values())})
+    raise ValueError(f"layer must be one of {LAYERS}: {layer!r}")
+
+
 def run_all_layers(
     spark: SparkSession,
     sources: Mapping[str, str],
@@ -52,23 +98,14 @@ def run_all_layers(
     """Load the landing directories in ``sources`` as bronze batch D, clean all batches into silver snapshot D,
     build gold version D, and return one audit table (stage, item, rows).
 
-    Stages run in order and an exception stops the run, so a failed stage
-    leaves later layers unwritten.  Ratios are checked before anything is
-    written.  Every figure is observed while its layer is written.
+    Layers run in order and an exception stops the run, so a failed layer
+    leaves later ones unwritten; :func:`run_layer` runs it again by itself.
+    Ratios are checked before anything is written.  Every figure is observed
+    while its layer is written.
     """
     split_cut_points(train_ratio, val_ratio)
-    day = date_text(run_date)
-
-    bronze = ingest_raw(spark, sources, layout.bronze, day, load_times).collect()
-
-    codes = read_raw_csv(spark, code_list_csv).select("code")
-    silver_run = write_silver(load_bronze(spark, layout.bronze, codes), layout.silver, day)
-
-    gold = training_set(read_silver(spark, layout.silver, day), train_ratio, val_ratio)
-    split_rows = write_gold_version(gold, layout.gold, day)
-
-    audit = [("bronze", r.table_name, r.rows) for r in bronze]
-    audit += [("silver", metric, rows) for metric, rows in silver_run.audit()]
-    audit += [("gold", split, rows) for split, rows in split_rows.items() if rows > 0]
-    audit.append(("gold", "total", sum(split_rows.values())))
+    audit = []
+    for layer in LAYERS:
+        run = run_layer(spark, layer, layout, run_date, sources, code_list_csv, train_ratio, val_ratio, load_times)
+        audit += [(layer, item, rows) for item, rows in (run.removed or run.rows).items()]
     return spark.createDataFrame(audit, AUDIT_SCHEMA)

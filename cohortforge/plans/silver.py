@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from cohortforge.functions.text import normalize_note
 from cohortforge.operators.codes import count_invalid_codes, keep_valid_codes
-from cohortforge.operators.parallelism import run_concurrently, spread_for_cpu
+from cohortforge.operators.parallelism import run_concurrently
 from cohortforge.operators.quality import (
-    count_duplicate_encounters,
-    count_missing_required,
+    ENCOUNTER_REQUIRED,
+    all_present,
     keep_latest,
     keep_latest_encounter,
     require_fields,
@@ -54,7 +54,7 @@ class SilverTables:
 
 def clean_notes(notes: DataFrame) -> DataFrame:
     """Replace ``note_text`` by its cleaned form, keeping every row and column."""
-    return spread_for_cpu(notes).withColumn("note_text", normalize_note(F.col("note_text")))
+    return notes.withColumn("note_text", normalize_note(F.col("note_text")))
 
 
 def clean_tables(tables: ClinicalTables) -> SilverTables:
@@ -70,10 +70,13 @@ def clean_tables(tables: ClinicalTables) -> SilverTables:
 
 def silver_audit_counts(encounters: DataFrame, conditions: DataFrame, codes: DataFrame) -> DataFrame:
     """What silver removes: rows missing required fields, duplicate visits, invalid codes."""
-    missing = count_missing_required(encounters).select(F.lit("missing_required").alias("metric"), "rows")
-    duplicates = count_duplicate_encounters(encounters).select(F.lit("duplicates").alias("metric"), "rows")
+    valid = all_present(ENCOUNTER_REQUIRED)
+    visits = encounters.agg(
+        F.count_if(~valid).alias("missing_required"),
+        (F.count_if(valid) - F.count_distinct(F.when(valid, F.col("Id")))).alias("duplicates"),
+    ).unpivot([], ["missing_required", "duplicates"], "metric", "rows")
     invalid = count_invalid_codes(conditions, codes).select(F.lit("invalid_codes").alias("metric"), "rows")
-    return missing.unionByName(duplicates).unionByName(invalid)
+    return visits.unionByName(invalid)
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ from cohortforge.sources.layers import complete_snapshots, join_path, silver_sna
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN
 
 GOLD_TABLE = "training_set"
+GOLD_PARTITIONS = ("version", "split")
 _BATCH_DIR = re.compile(rf"/{LOAD_DATE_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/")
 _SNAPSHOT_DIR = re.compile(r"processing_date=(\d{4}-\d{2}-\d{2})")
 
@@ -112,19 +113,27 @@ def register_silver(spark: SparkSession, silver_root: str, table_root: str, data
         spark.catalog.refreshTable(table)
 
 
-def register_gold(spark: SparkSession, version_path: str, database: str = "gold", table: str = GOLD_TABLE) -> None:
-    """Register one training-set version as ``gold.training_set``, partitioned by split."""
+def register_gold(spark: SparkSession, gold_root: str, database: str = "gold", table: str = GOLD_TABLE) -> None:
+    """Register every training-set version as ``gold.training_set``, partitioned by version and split."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    register_partitioned(spark, f"{database}.{table}", version_path)
+    name = f"{database}.{table}"
+    if not spark.catalog.tableExists(name):
+        stored = spark.read.option("mergeSchema", "true").parquet(gold_root).schema
+        spark.sql(
+            f"CREATE TABLE {name} ({_ddl(stored, GOLD_PARTITIONS)}, version string, split string) USING parquet "
+            f"PARTITIONED BY (version, split) LOCATION '{gold_root}'"
+        )
+    register_partitioned(spark, name, gold_root)
 
 
-def partition_rows(spark: SparkSession, layer: str, table: str, partition_col: str) -> DataFrame:
+def partition_rows(spark: SparkSession, layer: str, table: str, *partition_cols: str) -> DataFrame:
     """Rows per partition of a registered table, as SQL sees them."""
     name = table.split(".")[-1]
-    return spark.table(table).groupBy(partition_col).agg(F.count(F.lit(1)).alias("rows")).select(
+    parts = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in partition_cols]
+    return spark.table(table).groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(layer).alias("layer"),
         F.lit(name).alias("table_name"),
-        F.concat(F.lit(f"{partition_col}="), F.col(partition_col).cast("string")).alias("partition"),
+        F.concat_ws("/", *parts).alias("partition"),
         "rows",
     )
 
@@ -138,13 +147,17 @@ def batch_dates(spark: SparkSession, table_root: str) -> list[str]:
 def schema_changes(spark: SparkSession, bronze_root: str, table: str) -> DataFrame:
     """Columns added or removed between consecutive bronze batches, in load-date order.
 
-    Only batch footers are read (one schema per batch), never the data.
+    Only the schema of each batch is read, and whether it has a row: a batch
+    without rows says nothing about the export's columns.
     """
     root = join_path(bronze_root, table)
     changes = []
     previous: list[str] | None = None
     for day in batch_dates(spark, root):
-        columns = spark.read.parquet(join_path(root, f"{LOAD_DATE_COLUMN}={day}")).columns
+        batch = spark.read.parquet(join_path(root, f"{LOAD_DATE_COLUMN}={day}"))
+        if batch.isEmpty():
+            continue
+        columns = batch.columns
         if previous is not None:
             changes += [(table, c, "added", day) for c in columns if c not in previous]
             changes += [(table, c, "removed", day) for c in previous if c not in columns]

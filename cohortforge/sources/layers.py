@@ -13,9 +13,13 @@ a gold version) and leaves the others untouched, so a rerun is idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
+from functools import reduce
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,20 +58,58 @@ def join_path(root: str, *parts: str) -> str:
 # ---- raw exports -------------------------------------------------------------------------
 
 
-def read_raw_csv(
-    spark: SparkSession, path: str, schema: str | None = None, options: Mapping[str, str] | None = None
-) -> DataFrame:
+HEADER_READERS = 16
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """True if a read failed because there is no such folder, or no data file in it."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def export_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of a landing directory; none if it is empty or absent."""
+    try:
+        return sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return []
+
+
+def read_csv_files(spark: SparkSession, files: Sequence[str], options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read headered CSV files whose columns may differ in number and order.
+
+    Spark applies one header to all files of a read, so files are grouped by
+    their own header and the groups are joined by column name; a column that a
+    file lacks is NULL there.  Only the first record of each file is read to
+    group them.
+    """
+    reader = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
+    if len(files) == 1:
+        return reader.csv(files[0])
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files, strict=True):
+        if header:
+            groups.setdefault(header, []).append(file)
+    frames = [reader.csv(group) for group in groups.values()] or [reader.csv(files[0])]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_raw_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read a directory of headered CSV exports, every column a string named by the header.
 
     An empty field is NULL; a lone space, the text ``NULL`` and leading zeros
     are kept as written.  ``multiLine`` parsing keeps quoted line breaks
     inside their value; it reads each file in one task, so parallelism comes
-    from the number of export files.
+    from the number of export files.  Raises ``FileNotFoundError`` if there is
+    no file.
     """
-    reader = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    files = export_files(spark, path)
+    if not files:
+        raise FileNotFoundError(f"no export files in {path}")
+    return read_csv_files(spark, files, options)
 
 
 def add_lineage(df: DataFrame, source_path: str, ingested_at: datetime | None = None) -> DataFrame:
@@ -135,7 +177,9 @@ def write_silver_snapshot(
     """Write each table under ``<root>/processing_date=P/<table>/``; returns rows per table.
 
     The tables are written concurrently, then the snapshot is recorded
-    complete.  A rerun for the same date replaces each table of that snapshot.
+    complete.  A rerun for the same date replaces each table of that snapshot;
+    its record is withdrawn first, so a rerun that fails midway leaves no
+    snapshot that readers would take for whole.
     """
 
     def write(name: str, df: DataFrame) -> Callable[[], int]:
@@ -148,12 +192,15 @@ def write_silver_snapshot(
 
     if not tables:
         return {}
+    spark = next(iter(tables.values())).sparkSession
+    record_snapshot(spark, root, processing_date, {})
     written = run_concurrently({name: write(name, df) for name, df in tables.items()})
-    record_snapshot(next(iter(tables.values())).sparkSession, root, processing_date, written)
+    record_snapshot(spark, root, processing_date, written)
     return written
 
 
 SNAPSHOTS = "_snapshots"
+SNAPSHOT_RECORD = "table_name string, rows bigint"
 
 
 def record_snapshot(spark: SparkSession, root: str, processing_date: str | date, rows: Mapping[str, int]) -> None:
@@ -161,12 +208,11 @@ def record_snapshot(spark: SparkSession, root: str, processing_date: str | date,
 
     Readers and catalog registration list snapshots from this manifest, so a
     snapshot whose write was interrupted never appears, and no data file
-    listing is needed to find the dates.
+    listing is needed to find the dates.  An entry without rows withdraws the
+    snapshot.
     """
     day = date_text(processing_date)
-    entry = spark.createDataFrame(
-        [(name, int(n)) for name, n in rows.items()], "table_name string, rows bigint"
-    )
+    entry = spark.createDataFrame([(name, int(n)) for name, n in rows.items()], SNAPSHOT_RECORD).coalesce(1)
     entry.write.mode("overwrite").parquet(join_path(root, SNAPSHOTS, f"processing_date={day}"))
 
 
@@ -177,7 +223,19 @@ def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_silver_snapshot(spark: SparkSession, root: str, processing_date: str | date, table: str) -> DataFrame:
-    """One table of one silver snapshot; snapshots of other dates are never listed."""
+    """One table of one silver snapshot; snapshots of other dates are never listed.
+
+    Raises if the last write of that snapshot did not finish.
+    """
+    record = join_path(root, SNAPSHOTS, f"processing_date={date_text(processing_date)}")
+    try:
+        unfinished = spark.read.schema(SNAPSHOT_RECORD).parquet(record).isEmpty()
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        unfinished = False  # written without a record
+    if unfinished:
+        raise RuntimeError(f"silver snapshot {date_text(processing_date)} is incomplete; write it again")
     return spark.read.parquet(silver_snapshot_path(root, processing_date, table))
 
 

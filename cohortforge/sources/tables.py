@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CLINICAL_TABLES = ("encounters", "patients", "conditions", "procedures", "notes")
 CODE_LIST_TABLE = "icd10_codes"
@@ -29,6 +28,18 @@ TABLE_KEYS = {
     "notes": "encounter_id",
 }
 
+# The columns that each table's exports have.
+EXPORT_COLUMNS = {
+    "encounters": (
+        "Id", "START", "STOP", "PATIENT", "ORGANIZATION", "PROVIDER", "ENCOUNTER_CLASS", "CODE", "DESCRIPTION",
+        "TOTAL_CLAIM_COST", "REASONCODE",
+    ),
+    "patients": ("Id", "BIRTHDATE", "DEATHDATE", "GENDER", "STATE", "ZIP"),
+    "conditions": ("START", "STOP", "PATIENT", "ENCOUNTER", "CODE", "DESCRIPTION"),
+    "procedures": ("START", "PATIENT", "ENCOUNTER", "CODE", "DESCRIPTION", "BASE_COST"),
+    "notes": ("encounter_id", "note_text"),
+}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one exported table, every load of it."""
@@ -73,6 +84,6 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def null_safe_key(*cols: str) -> Column:
-    """A struct of columns, for grouping where NULL equals NULL."""
-    return F.struct(*[F.col(c) for c in cols])
+def empty_export(spark: SparkSession, name: str) -> DataFrame:
+    """An export of a table without any record."""
+    return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in EXPORT_COLUMNS[name]))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortforge.functions.codes import normalize_code
-from cohortforge.operators.joins import broadcast_if_small
 from cohortforge.operators.quality import ENCOUNTER_REQUIRED, all_present
 
 AUDIT_METRICS = ("missing_required", "invalid_codes", "rows_in_encounters", "rows_in_conditions")
@@ -16,12 +15,9 @@ AUDIT_METRICS = ("missing_required", "invalid_codes", "rows_in_encounters", "row
 def audit_flags(encounters: DataFrame, conditions: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per input row: which table it came from and whether a check rejects it.
 
-    Conditions meet the (static, size-checked) code list in a stream-static
-    broadcast left outer join; an unmatched or NULL code is invalid.
+    Conditions meet the static code list in a stream-static left outer join; an unmatched or NULL code is invalid.
     """
-    listed = broadcast_if_small(
-        codes.select(F.col("code").alias("__listed")).where(F.col("__listed").isNotNull()).distinct()
-    )
+    listed = codes.select(F.col("code").alias("__listed")).where(F.col("__listed").isNotNull()).distinct()
     enc = encounters.select(
         F.lit("encounters").alias("source"), (~all_present(ENCOUNTER_REQUIRED)).alias("rejected")
     )

@@ -1,9 +1,10 @@
 """Incremental loading of drop-zone files with Structured Streaming.
 
-A file stream remembers, in its checkpoint, which files it has read; the
-Parquet file sink commits each micro-batch atomically in its own metadata
-log.  Together they land every exported record in bronze exactly once,
-across stops and restarts, and a run with no new file writes nothing.
+A stream of file names remembers, in its checkpoint, which files it has
+passed on.  Each micro-batch reads its files by their own headers and writes
+them to a folder named for the micro-batch, so a batch repeated after a
+failure replaces its own rows: every exported record lands in bronze exactly
+once, across stops and restarts, and a run with no new file writes nothing.
 """
 
 from __future__ import annotations
@@ -14,48 +15,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortforge.sources.layers import RAW_CSV_OPTIONS, add_lineage
+from cohortforge.sources.layers import add_lineage, join_path, read_csv_files
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def raw_csv_stream(
-    spark: SparkSession, source_dir: str, schema: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream of the CSV records of files arriving under ``source_dir`` (recursively).
 
-    The schema is given up front (all strings, header names); streams cannot
-    infer one.
-    """
-    options = {k: v for k, v in RAW_CSV_OPTIONS.items() if k != "inferSchema"}
-    options["recursiveFileLookup"] = "true"
+def arriving_files(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the paths of files arriving under ``source_dir`` (recursively); contents are not read."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return spark.readStream.schema(schema).options(**options).csv(source_dir)
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(source_dir).select("path")
 
 
 def ingest_new_files(
     spark: SparkSession,
     source_dir: str,
     bronze_table_root: str,
-    schema: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     ingested_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Start loading the files not loaded before into ``bronze_table_root``.
+    """Start loading the CSV files not loaded before into ``bronze_table_root``.
 
     Rows get the lineage columns (one ingestion time per micro-batch unless
-    ``ingested_at`` is given) and are partitioned by the UTC load date.  The
-    query runs until every available file is processed, then stops; call
-    ``awaitTermination()`` on it.  Use a table root of its own: the sink's
-    metadata log governs which files readers of that root see.
+    ``ingested_at`` is given) and lie in ``batch_id=N/ingestion_date=D/``, D
+    being the load date in UTC.  Files may differ in their columns, so read the
+    table with ``mergeSchema``.  The query runs until every available file is
+    processed, then stops; call ``awaitTermination()`` on it.
     """
-    stream = add_lineage(raw_csv_stream(spark, source_dir, schema, max_files_per_trigger), source_dir, ingested_at)
-    stream = stream.withColumn(LOAD_DATE_COLUMN, F.to_date(F.col("_ingestion_timestamp")))
+
+    def load(files: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in files.collect()]
+        if not paths:
+            return
+        rows = add_lineage(read_csv_files(spark, paths), source_dir, ingested_at)
+        loaded = F.to_utc_timestamp("_ingestion_timestamp", F.current_timezone())
+        rows.withColumn(LOAD_DATE_COLUMN, F.to_date(loaded)).write.mode("overwrite").partitionBy(
+            LOAD_DATE_COLUMN
+        ).parquet(join_path(bronze_table_root, f"batch_id={batch_id}"))
+
     return (
-        stream.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(LOAD_DATE_COLUMN)
+        arriving_files(spark, source_dir, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(load)
         .trigger(availableNow=True)
-        .start(bronze_table_root)
+        .start()
     )

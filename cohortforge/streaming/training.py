@@ -12,12 +12,14 @@ sees rows of any table in any order.  Each micro-batch
 3. rebuilds the training rows of exactly those visits from everything stored
    so far, reading only the buckets those visits (and their patients) fall
    in, and writes them as ``rows/batch_id=N``, listing the touched visits in
-   ``touched/batch_id=N``.
-
-A visit's current rows are those of the newest micro-batch that touched it,
-so a revised visit leaves no stale row and a visit that loses its last note
-disappears.  Every write is keyed by the micro-batch id and overwrites, so a
-replayed micro-batch after a failure rewrites the same files.
+   ``touched/batch_id=N``;
+4. records itself in ``commits/batch_id=N``, which makes both visible at once.
+
+A visit's current rows are those of the newest committed micro-batch that
+touched it, so a revised visit leaves no stale row and a visit that loses its
+last note disappears.  Every write is keyed by the micro-batch id and
+overwrites, so a micro-batch repeated after a failure rewrites the same files;
+one that was committed is not written again.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,6 +37,7 @@ from cohortforge.operators.codes import keep_valid_codes
 from cohortforge.operators.quality import keep_latest_encounter
 from cohortforge.plans.gold import GOLD_SCHEMA, training_set
 from cohortforge.plans.silver import SilverTables, clean_notes
+from cohortforge.sources.layers import is_missing
 from cohortforge.sources.tables import CLINICAL_TABLES, TABLE_KEYS
 
 SOURCE_TAG = "__table"
@@ -48,6 +52,16 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    """The ids of the micro-batches whose output is complete."""
+    try:
+        return spark.read.schema("batch bigint").parquet(_path(root, "commits")).select("batch")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], "batch bigint")
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
@@ -125,6 +139,8 @@ def stream_training_rows(
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if not _commits(spark, root).where(F.col("batch") == batch_id).isEmpty():
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             for table in CLINICAL_TABLES:
@@ -159,6 +175,8 @@ def stream_training_rows(
                 rebuilt.write.mode("overwrite").parquet(_path(root, "rows", f"{BATCH}={batch_id}"))
             finally:
                 visits.unpersist()
+            commit = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"))
+            commit.coalesce(1).write.mode("overwrite").parquet(_path(root, "commits", f"{BATCH}={batch_id}"))
         finally:
             batch.unpersist()
 
@@ -172,8 +190,9 @@ def stream_training_rows(
 
 
 def read_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The current training set: each visit's rows from the newest micro-batch that touched it."""
-    touched = spark.read.parquet(_path(root, "touched"))
+    """The current training set: each visit's rows from the newest committed micro-batch that touched it."""
+    touched = spark.read.schema(f"Id string, {BATCH} int").parquet(_path(root, "touched"))
+    touched = touched.join(_commits(spark, root), F.col(BATCH) == F.col("batch"), "left_semi")
     newest = touched.groupBy(F.col("Id").alias("__visit")).agg(F.max(BATCH).alias("__newest"))
     rows = spark.read.schema(f"{GOLD_SCHEMA}, {BATCH} int").parquet(_path(root, "rows"))
     current = rows.join(

@@ -1,7 +1,7 @@
 """Results stay exact when one key holds a third of all rows.
 
 The rows are made up for the test.  Adaptive execution's skew thresholds are
-lowered so the hot partitions are really split.
+lowered so that the hot visit's notes are split over several tasks.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -55,6 +56,8 @@ def test_hot_visit_keeps_every_note_and_label(spark, skewed):
         spark.createDataFrame([("E119",)], "code string"),
     )
     gold = build_training_set(tables)
+    gold.collect()
+    assert "skew=true" in gold._jdf.queryExecution().executedPlan().toString()
     per_visit = {r["encounter_id"]: r["n"] for r in gold.groupBy("encounter_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     expected = {}
     for visit, _ in notes:

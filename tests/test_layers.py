@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from cohortforge.plans.bronze import ingest_raw
 from cohortforge.plans.gold import GOLD_SCHEMA
-from cohortforge.plans.run import StorageLayout, run_all_layers
+from cohortforge.plans.run import StorageLayout, run_all_layers, run_layer
 from cohortforge.sources import catalog, layers
 from cohortforge.sources.tables import read_table
 from cohortforge.streaming import upsert
+from cohortforge.streaming.files import ingest_new_files
 from conftest import export_root
 
 
@@ -70,6 +71,79 @@ def _drop_zone(spark, root_dir: str, scale: str = "sf0.001") -> dict:
     return {"sources": sources, "codes": codes}
 
 
+def _write_csv(path: str, name: str, text: str) -> str:
+    os.makedirs(path, exist_ok=True)
+    with open(f"{path}/{name}", "w") as f:
+        f.write(text)
+    return path
+
+
+def test_columns_are_read_by_name(spark):
+    drop = f"{fresh_dir()}/encounters"
+    _write_csv(drop, "a.csv", "Id,START\n1,2020\n")
+    _write_csv(drop, "b.csv", "Id,START,REASONCODE\n2,2021,x\n")
+    _write_csv(drop, "c 1.csv", "START,Id\n2022,3\n")
+    want = {("1", "2020", None), ("2", "2021", "x"), ("3", "2022", None)}
+    assert {tuple(r) for r in layers.read_raw_csv(spark, drop).select("Id", "START", "REASONCODE").collect()} == want
+    work = fresh_dir()
+    for _again in range(2):
+        query = ingest_new_files(spark, drop, f"{work}/bronze", f"{work}/checkpoint", max_files_per_trigger=2)
+        query.awaitTermination()
+        assert query.exception() is None
+    stored = spark.read.option("mergeSchema", "true").parquet(f"{work}/bronze").select("Id", "START", "REASONCODE")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, layers.read_raw_csv(spark, drop).select(*stored.columns).collect()))
+
+
+def test_tables_without_files_load_no_rows(spark):
+    work = fresh_dir()
+    zone = _drop_zone(spark, work)
+    os.makedirs(f"{work}/empty")
+    zone["sources"] |= {"patients": f"{work}/empty/", "procedures": f"{work}/absent/"}
+    layout = StorageLayout(f"{work}/store")
+    audit = {(r["stage"], r["item"]): r["rows"] for r in run_all_layers(spark, zone["sources"], layout, "2024-01-07", zone["codes"]).collect()}
+    assert audit["bronze", "patients"] == audit["bronze", "procedures"] == 0
+    assert audit["bronze", "notes"] > 0 and audit["gold", "total"] > 0
+    with pytest.raises(FileNotFoundError):
+        ingest_raw(spark, {"notes": f"{work}/absent/"}, layout.bronze, "2024-01-14")
+
+
+def test_one_layer_runs_by_itself(spark):
+    work = fresh_dir()
+    zone = _drop_zone(spark, work)
+    layout = StorageLayout(f"{work}/store")
+    run_all_layers(spark, zone["sources"], layout, "2024-01-07", zone["codes"])
+    before = os.stat(f"{layout.silver}/processing_date=2024-01-07/notes").st_mtime_ns
+    assert run_layer(spark, "gold", layout, "2024-01-07").rows["total"] > 0
+    assert os.stat(f"{layout.silver}/processing_date=2024-01-07/notes").st_mtime_ns == before
+    for layer in ("bronze", "silver", "gold"):
+        with pytest.raises(Exception):
+            run_layer(spark, layer, layout, "2024-01-14", {"notes": f"{work}/absent"}, zone["codes"])
+
+
+def test_failed_rewrite_withdraws_the_snapshot(spark):
+    root = f"{fresh_dir()}/silver"
+    df = spark.createDataFrame([("a",), ("b",)], "Id string")
+    layers.write_silver_snapshot({"encounters": df, "notes": df}, root, "2024-03-01")
+    failing = df.select(F.raise_error("stopped").cast("string").alias("Id"))
+    with pytest.raises(Exception, match="stopped"):
+        layers.write_silver_snapshot({"encounters": df.limit(1), "notes": failing}, root, "2024-03-01")
+    assert layers.complete_snapshots(spark, root) == []
+    with pytest.raises(RuntimeError):
+        layers.read_silver_snapshot(spark, root, "2024-03-01", "encounters")
+    layers.write_silver_snapshot({"encounters": df, "notes": df}, root, "2024-03-01")
+    assert layers.read_silver_snapshot(spark, root, "2024-03-01", "notes").count() == 2
+
+
+def test_every_gold_version_is_registered(spark):
+    root = f"{fresh_dir()}/gold"
+    gold = spark.createDataFrame([("e1", "p", 1, "v", "o", "n", None, None, "train")], GOLD_SCHEMA)
+    for version in ("2024-03-01", "2024-03-08"):
+        layers.write_gold_version(gold, root, version)
+        catalog.register_gold(spark, root, "gold_versions_test")
+    seen = catalog.partition_rows(spark, "gold", "gold_versions_test.training_set", "version", "split").collect()
+    assert {(r["partition"], r["rows"]) for r in seen} == {("version=2024-03-01/split=train", 1), ("version=2024-03-08/split=train", 1)}
+
+
 def test_ingest_counts_rows_and_stamps_lineage(spark):
     work = fresh_dir()
     zone = _drop_zone(spark, work)

@@ -18,7 +18,14 @@ def test_classifier_separates_a_learnable_label(spark):
         text = " ".join(rng.choice(words) for _ in range(12)) + (" wheeze" if has else "")
         split = "val" if i % 5 == 0 else "train"
         rows.append((f"e{i}", "p", 30, "v", "o", text, ["J45"] if has else ["Z00"], None, split))
+    rows.append(("e600", "p", 30, "v", "o", "seen once", ["r.are"], None, "train"))
     gold = spark.createDataFrame(rows, GOLD_SCHEMA)
-    metrics = {r["label"]: r for r in note_label_model(gold, top_labels=2).collect()}
+    metrics = {r["label"]: r for r in note_label_model(gold).collect()}
+    assert set(metrics) == {"J45", "Z00", "RARE"}
+    assert metrics["RARE"]["val_positives"] == 0 and metrics["RARE"]["auc"] is None
     assert metrics["J45"]["auc"] > 0.95
     assert metrics["J45"]["recall"] > 0.9 and metrics["J45"]["val_rows"] == 120
+
+
+def test_empty_training_set_gives_no_rows(spark):
+    assert note_label_model(spark.createDataFrame([], GOLD_SCHEMA)).collect() == []

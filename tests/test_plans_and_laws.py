@@ -28,6 +28,30 @@ def test_flagship_runs_no_python(spark):
         assert node not in plan
 
 
+def test_flagship_shuffles_note_text_once(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = physical_plan(jobs.build_training_set(spark, export_root(ROOT)))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "RoundRobinPartitioning" not in plan
+    assert plan.count("Exchange hashpartitioning(__note_visit") == 1
+
+
+@pytest.mark.parametrize("job", [jobs.normalize_code_values, jobs.normalize_note_values, jobs.parse_visit_date_values])
+def test_planning_distinct_values_runs_no_shuffle(spark, job):
+    sc = spark.sparkContext
+    sc.setJobGroup(job.__name__, "planning")
+    try:
+        job(spark, export_root(ROOT))
+        stages = [sc.statusTracker().getJobInfo(j).stageIds for j in sc.statusTracker().getJobIdsForGroup(job.__name__)]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert all(len(s) == 1 for s in stages)
+
+
 def test_code_check_is_a_broadcast_semi_join(tables):
     plan = physical_plan(codes.keep_valid_codes(tables.conditions, tables.codes))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
