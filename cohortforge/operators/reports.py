@@ -7,12 +7,13 @@ code, a visit with hundreds of rows) never gather in one task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.functions.dates import age_between, parse_visit_date
+from cohortforge.functions.dates import age_at_visit, age_between, parse_visit_date
 from cohortforge.functions.text import code_points, normalize_note, trim_whitespace
 from cohortforge.operators.quality import INGESTED_AT, keep_latest_encounter, require_fields
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN, TABLE_KEYS, ClinicalTables, source_columns, union_all
@@ -322,3 +323,54 @@ def note_length_outliers(notes: DataFrame, min_chars: int = 20_000) -> DataFrame
         code_points(normalize_note(F.col("note_text"))).alias("clean_chars"),
     )
     return cleaned.where(F.col("clean_chars") >= F.lit(min_chars))
+
+
+def label_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per split and diagnosis label, training rows and their share in two versions.
+
+    Every row also counts once under a NULL label, which gives the split's
+    total in the same aggregation.
+    """
+    versions = before.select("split", "icd10_labels", F.lit(True).alias("early")).union(
+        after.select("split", "icd10_labels", F.lit(False))
+    )
+    with_total = F.concat(F.array(F.lit(None).cast("string")), F.coalesce("icd10_labels", F.array().cast("array<string>")))
+    counts = versions.select("split", "early", F.explode(with_total).alias("label")).groupBy("split", "label").agg(
+        F.count_if("early").alias("rows_before"), F.count_if(~F.col("early")).alias("rows_after")
+    )
+
+    def share(rows: str) -> Column:
+        total = F.max(F.when(F.col("label").isNull(), F.col(rows))).over(Window.partitionBy("split"))
+        return F.when(total > 0, F.col(rows) / total)
+
+    return counts.select(
+        "split", "label", "rows_before", "rows_after",
+        (F.col("rows_after") - F.col("rows_before")).alias("change"),
+        share("rows_before").alias("share_before"),
+        share("rows_after").alias("share_after"),
+    ).where(F.col("label").isNotNull())
+
+
+def implausible_ages(encounters: DataFrame, births: Mapping[str, DataFrame], highest: int = 120) -> DataFrame:
+    """Kept visits of patients older than ``highest`` by a birth date in one of the tables ``births``."""
+    recorded = union_all(
+        [t.select(F.col("Id").alias("__patient"), F.lit(name).alias("source_table"), "BIRTHDATE") for name, t in births.items()]
+    ).where(F.col("BIRTHDATE").isNotNull()).distinct()
+    kept = keep_latest_encounter(encounters).select("Id", "PATIENT", "START")
+    aged = kept.join(recorded, F.col("PATIENT") == F.col("__patient")).drop("__patient")
+    return aged.withColumn("patient_age", age_at_visit(F.col("START"), F.col("BIRTHDATE"))).where(F.col("patient_age") > highest)
+
+
+def diagnosis_cooccurrence(label_sets: DataFrame) -> DataFrame:
+    """Pairs of diagnosis labels found in one visit: visits with both, and with each.
+
+    ``label_sets`` has one ascending ``icd10_labels`` list per ``ENCOUNTER``.
+    """
+    sets = label_sets.where(F.col("ENCOUNTER").isNotNull()).select("icd10_labels")
+    firsts = sets.select("icd10_labels", F.posexplode("icd10_labels").alias("at", "label_a"))
+    later = F.slice("icd10_labels", F.col("at") + 2, F.size("icd10_labels"))
+    pairs = firsts.select("label_a", F.explode(later).alias("label_b")).groupBy("label_a", "label_b").agg(_count().alias("visits"))
+    single = sets.select(F.explode("icd10_labels").alias("label")).groupBy("label").agg(_count().alias("n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("label").alias(f"label_{side}"), F.col("n").alias(f"visits_{side}")), f"label_{side}")
+    return pairs.select("label_a", "label_b", "visits", "visits_a", "visits_b")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import parse_visit_date
 from cohortforge.functions.text import collapse_whitespace, normalize_note, strip_boilerplate
-from cohortforge.operators import approx, codes, features, model, quality, reports, split
+from cohortforge.operators import approx, codes, features, model, quality, reports, split, visits
 from cohortforge.operators.features import age_rows
 from cohortforge.plans import gold
 from cohortforge.plans.silver import silver_audit_counts as audit_counts
@@ -205,9 +205,9 @@ def normalized_label_sets(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_label_sets(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    visits = quality.keep_latest_encounter(t.encounters)
+    kept = quality.keep_latest_encounter(t.encounters)
     return features.attach_label_sets(
-        visits,
+        kept,
         features.diagnosis_label_sets(t.conditions, t.codes),
         features.procedure_label_sets(t.procedures),
     )
@@ -300,9 +300,37 @@ def organization_split_balance(spark: SparkSession, root: str) -> DataFrame:
     return reports.organization_split_balance(_training_set(spark, root))
 
 
+def label_drift_between_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Label counts and shares of the training set before the cutoff and now."""
+    tables = _tables(spark, root)
+    before = gold.build_training_set(reports.loaded_before(tables, VERSION_CUTOFF))
+    return reports.label_drift(before, gold.build_training_set(tables))
+
+
+def implausible_patient_ages(spark: SparkSession, root: str) -> DataFrame:
+    births = {name: read_table(spark, root, name) for name in ("patients", "registry_patients")}
+    return reports.implausible_ages(read_table(spark, root, "encounters"), births)
+
+
+def diagnosis_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return reports.diagnosis_cooccurrence(normalized_label_sets(spark, root))
+
+
+def typed_silver_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.typed_visits(read_table(spark, root, "encounters"))
+
+
+def visit_history_features(spark: SparkSession, root: str) -> DataFrame:
+    return visits.visit_history(read_table(spark, root, "encounters"), diagnosis_label_sets(spark, root))
+
+
+def readmission_rates(spark: SparkSession, root: str) -> DataFrame:
+    return visits.readmission_rates(read_table(spark, root, "encounters"))
+
+
 # ---- model -----------------------------------------------------------------------------
 
 
 def note_label_model(spark: SparkSession, root: str) -> DataFrame:
-    """Per frequent diagnosis label: a note classifier fit on train and scored on val."""
+    """Per diagnosis label: a note classifier fit on train and scored on val."""
     return model.note_label_model(_training_set(spark, root))

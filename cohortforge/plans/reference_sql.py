@@ -393,3 +393,79 @@ SELECT ingestion_date, encounter_id, raw_chars, clean_chars FROM (
            length({_normalize_note('note_text')}) AS clean_chars
     FROM notes
 ) WHERE clean_chars >= 20000"""
+
+LABEL_DRIFT_SQL = "WITH " + _training_set(_BEFORE_CUTOFF, "_before") + ",\n" + _training_set(_BASE, "_after") + """,
+a AS (SELECT split, label, count(*) AS n FROM (SELECT split, unnest(icd10_labels) AS label FROM training_set_before) GROUP BY ALL),
+b AS (SELECT split, label, count(*) AS n FROM (SELECT split, unnest(icd10_labels) AS label FROM training_set_after) GROUP BY ALL),
+ta AS (SELECT split, count(*) AS n FROM training_set_before GROUP BY split),
+tb AS (SELECT split, count(*) AS n FROM training_set_after GROUP BY split),
+keys AS (SELECT split, label FROM a UNION SELECT split, label FROM b)
+SELECT k.split, k.label, coalesce(a.n, 0), coalesce(b.n, 0), coalesce(b.n, 0) - coalesce(a.n, 0),
+       coalesce(a.n, 0) / ta.n, coalesce(b.n, 0) / tb.n
+FROM keys k LEFT JOIN a USING (split, label) LEFT JOIN b USING (split, label)
+LEFT JOIN ta ON ta.split = k.split LEFT JOIN tb ON tb.split = k.split"""
+
+IMPLAUSIBLE_AGES_SQL = f"""WITH {_latest_encounters()},
+births AS (
+    SELECT DISTINCT Id, 'patients' AS source_table, BIRTHDATE FROM patients
+    UNION ALL SELECT DISTINCT Id, 'registry_patients', BIRTHDATE FROM registry_patients
+)
+SELECT * FROM (
+    SELECT v.Id, v.PATIENT, v.START, b.source_table, b.BIRTHDATE, {_age('v.START', 'b.BIRTHDATE')} AS patient_age
+    FROM latest_encounters v JOIN births b ON b.Id = v.PATIENT
+) WHERE patient_age > 120"""
+
+
+def _exact_time(x: str) -> str:
+    t = _trim_ws(x)
+    return f"""CASE WHEN {t} LIKE '0000%' THEN NULL
+        WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({t} || ' 00:00:00+00' AS TIMESTAMPTZ)
+        WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_cast({t} || '+00' AS TIMESTAMPTZ)
+        WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN try_cast({t} AS TIMESTAMPTZ)
+    END"""
+
+
+TYPED_VISITS_SQL = f"""WITH {_latest_encounters()},
+typed AS (
+    SELECT *, {_exact_time('START')} AS a, {_exact_time('STOP')} AS b,
+           CASE WHEN regexp_full_match({_trim_ws('TOTAL_CLAIM_COST')}, '-?[0-9]{{1,10}}([.][0-9]{{1,2}})?')
+                THEN CAST({_trim_ws('TOTAL_CLAIM_COST')} AS DECIMAL(12, 2)) END AS c
+    FROM latest_encounters
+)
+SELECT Id, PATIENT, a, b, c, list_filter([CASE WHEN START IS NOT NULL AND a IS NULL THEN 'START' END,
+    CASE WHEN STOP IS NOT NULL AND b IS NULL THEN 'STOP' END,
+    CASE WHEN TOTAL_CLAIM_COST IS NOT NULL AND c IS NULL THEN 'TOTAL_CLAIM_COST' END], lambda x: x IS NOT NULL)
+FROM typed"""
+
+VISIT_HISTORY_SQL = f"""WITH {_latest_encounters()}, {_valid_conditions()},
+kept AS (SELECT Id, PATIENT, {_parse_date('START')} AS d FROM latest_encounters),
+history AS (
+    SELECT v.Id, count(*) AS n, max(p.d) AS last FROM kept v JOIN kept p ON p.PATIENT = v.PATIENT AND p.d < v.d GROUP BY v.Id
+),
+labels AS (
+    SELECT v.Id, list_sort(list(DISTINCT c.CODE)) AS codes FROM kept v JOIN kept p ON p.PATIENT = v.PATIENT AND p.d < v.d
+    JOIN valid_conditions c ON c.ENCOUNTER = p.Id GROUP BY v.Id
+)
+SELECT k.Id, k.PATIENT, k.d, CASE WHEN k.d IS NOT NULL THEN coalesce(h.n, 0) END, date_diff('day', h.last, k.d),
+       CASE WHEN k.d IS NOT NULL THEN coalesce(l.codes, []) END
+FROM kept k LEFT JOIN history h ON h.Id = k.Id LEFT JOIN labels l ON l.Id = k.Id"""
+
+READMISSIONS_SQL = f"""WITH {_latest_encounters()},
+stays AS (
+    SELECT Id, PATIENT, ORGANIZATION, {_parse_date('START')} AS a, {_parse_date('STOP')} AS d
+    FROM latest_encounters WHERE lower({_trim_ws('ENCOUNTER_CLASS')}) = 'inpatient'
+),
+followed AS (
+    SELECT DISTINCT s.Id FROM stays s JOIN stays n ON n.PATIENT = s.PATIENT AND n.Id <> s.Id
+    WHERE date_diff('day', s.d, n.a) BETWEEN 1 AND 30
+)
+SELECT ORGANIZATION, count(*), count(f.Id), count(f.Id) / count(*)
+FROM stays s LEFT JOIN followed f ON f.Id = s.Id WHERE s.d IS NOT NULL GROUP BY ORGANIZATION"""
+
+COOCCURRENCE_SQL = f"""WITH labels AS (
+    SELECT DISTINCT ENCOUNTER AS e, {_normalize_code('CODE')} AS label FROM conditions
+    WHERE ENCOUNTER IS NOT NULL AND {_normalize_code('CODE')} IN (SELECT {_normalize_code('code')} FROM icd10_codes)
+),
+single AS (SELECT label, count(*) AS n FROM labels GROUP BY label)
+SELECT a.label, b.label, count(*), any_value(x.n), any_value(y.n) FROM labels a JOIN labels b ON a.e = b.e AND a.label < b.label
+JOIN single x ON x.label = a.label JOIN single y ON y.label = b.label GROUP BY a.label, b.label"""

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("encounters", "patients", "conditions", "procedures", "notes", "icd10_codes")
+TABLES = ("encounters", "patients", "conditions", "procedures", "notes", "registry_patients", "icd10_codes")
 
 
 def data_dir() -> str:

@@ -59,6 +59,12 @@ CASES = {
     "note_coverage": (jobs.note_coverage, sql.NOTE_COVERAGE_SQL),
     "note_length_outliers": (jobs.note_length_outliers, sql.NOTE_LENGTH_OUTLIERS_SQL),
     "organization_split_balance": (jobs.organization_split_balance, sql.ORGANIZATION_SPLIT_BALANCE_SQL),
+    "label_drift_between_versions": (jobs.label_drift_between_versions, sql.LABEL_DRIFT_SQL),
+    "implausible_patient_ages": (jobs.implausible_patient_ages, sql.IMPLAUSIBLE_AGES_SQL),
+    "typed_silver_visits": (jobs.typed_silver_visits, sql.TYPED_VISITS_SQL),
+    "visit_history_features": (jobs.visit_history_features, sql.VISIT_HISTORY_SQL),
+    "readmission_rates": (jobs.readmission_rates, sql.READMISSIONS_SQL),
+    "diagnosis_cooccurrence": (jobs.diagnosis_cooccurrence, sql.COOCCURRENCE_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
