@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.components import connected_components
+from cohortforge.llm.counts import BUCKETS, class_counts
 from cohortforge.llm.words import Words, mix, sliced
 
 SHINGLE = 5
@@ -17,7 +18,7 @@ LEAST_SIMILARITY = 0.8
 # A pair at the least similarity shares a band of 5 equal places out of 24 with 99.99%.
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
-TURNS = 2
+ROUNDING = 1e-9
 SIGNED = "doc_id long, text_key binary, bands array<long>"
 
 
@@ -113,25 +114,84 @@ def _similar(least: float):
     return check
 
 
+def _checked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) with ``alike``, judged by their whole texts."""
+    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long, alike boolean").checkpoint()
+
+
+def _count_shingles(batches: Iterable[pa.RecordBatch], found: dict[str, np.ndarray]) -> None:
+    for batch in sliced(batches):
+        _owner, shingle, _weight = weighted_shingles(Words(batch.column("text")))
+        found["all"] = found.get("all", 0) + np.bincount(_bucket(shingle), minlength=BUCKETS)
+
+
+def _bucket(shingle: np.ndarray) -> np.ndarray:
+    return (shingle >> np.uint64(44 - 16)).astype(np.int64)
+
+
+def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """(id, shingle, before): the shingles of each text in one order for all texts, rare
+    ones first, with the share of the text's weight that lies before them. Similar texts
+    have at least ``least`` of their weights in common, so the first common shingle has at
+    most the rest before it, and later ones are left out."""
+    common = class_counts(texts.select("text"), _count_shingles).get("all", np.zeros(BUCKETS, np.int64))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words = Words(batch.column("text"))
+            owner, shingle, weight = weighted_shingles(words)
+            order = np.lexsort((shingle, common[_bucket(shingle)], owner))
+            owner, shingle, weight = owner[order], shingle[order], weight[order]
+            upto = np.concatenate(([0], np.cumsum(weight)))
+            edges = np.searchsorted(owner, np.arange(len(words) + 1))
+            before = (upto[:-1] - upto[edges[owner]]) / (upto[edges[owner + 1]] - upto[edges[owner]])
+            first = before <= 1 - least + ROUNDING
+            ids = batch.column("doc_id").take(pa.array(owner[first]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(shingle[first].view(np.int64)), pa.array(before[first])], ["id", "shingle", "before"])
+
+    return texts.select("doc_id", "text").mapInArrow(rare, "id long, shingle long, before double")
+
+
+def _candidates(texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b), a > b, of different groups that can be similar by their rare shingles.
+
+    If shares x and y of two texts' weights lie outside what they have in common, their
+    similarity is at most 1 / (1 / (1 - x) + 1 / (1 - y) - 1).
+    """
+    rare = _rare_shingles(texts, least).join(groups, F.col("id") == F.col("node"), "left")
+    rare = rare.select("id", "shingle", "before", F.coalesce("component", "id").alias("group")).checkpoint()
+    most = 1 + 1 / least + ROUNDING
+    one = rare.filter(2 / (1 - F.col("before")) <= most).select("shingle", *(F.col(x).alias(f"{x}_1") for x in ("id", "before", "group")))
+    can = (F.col("group") != F.col("group_1")) & (1 / (1 - F.col("before")) + 1 / (1 - F.col("before_1")) <= most)
+    once = F.struct("before_1", "id_1") < F.struct("before", "id")
+    pairs = one.join(rare, "shingle").filter(can & once)
+    return pairs.select(F.greatest("id", "id_1").alias("a"), F.least("id", "id_1").alias("b")).distinct()
+
+
 def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Checked pairs (a, b) of similar texts. In each bucket, members (band, key, id) are
-    compared with one of them, the hub; those that are not similar to it meet again under
-    another hub, in finer buckets of their own."""
-    found = None
-    for _turn in range(TURNS):
-        hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        near = members.join(hubs, "key").filter("id <> hub").checkpoint()
-        pairs = near.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-        with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        checked = with_b.select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long, alike boolean").checkpoint()
-        links = checked.filter("alike").select("a", "b")
-        found = links if found is None else found.union(links)
-        failed = checked.filter("not alike").select(F.col("a").alias("id"), F.col("b").alias("hub"))
-        members = near.join(failed, ["id", "hub"]).select("key", "id")
-        if members.isEmpty():
-            break
-    return found
+    """Checked pairs (a, b) of similar texts, enough to connect all that are similar.
+
+    In each bucket, the members (key, id) are compared with one of them, the hub. That
+    settles buckets of two and those whose members are all linked by then. The texts of
+    the other buckets are joined on their rare shingles.
+    """
+    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
+    near = members.join(hubs, "key").filter("id <> hub").checkpoint()
+    checked = _checked(near.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), texts, least)
+    links = checked.filter("alike").select("a", "b")
+    failed = checked.filter("not alike").select("a", "b")
+    larger = near.filter("n > 2")
+    if larger.join(failed, (F.col("id") == F.col("a")) & (F.col("hub") == F.col("b")), "left_semi").isEmpty():
+        return links
+    groups = connected_components(links).checkpoint()
+    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group"))
+    apart = F.coalesce("id_group", "id") != F.coalesce("hub_group", "hub")
+    open_ = larger.join(of("id"), "id", "left").join(of("hub"), "hub", "left").filter(apart).select("key").distinct()
+    left = larger.join(open_, "key", "left_semi").select(F.explode(F.array("id", "hub")).alias("doc_id")).distinct()
+    pairs = _candidates(texts.join(left, "doc_id", "left_semi").checkpoint(), groups, least).join(failed, ["a", "b"], "left_anti")
+    return links.union(_checked(pairs, texts, least).filter("alike").select("a", "b"))
 
 
 def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
