@@ -31,7 +31,7 @@ def trusted_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the counts of the quality rules and whether it stays."""
-    scored = score_quality(table(spark, root, "documents"), trusted_documents(spark, root))
+    scored = score_quality(table(spark, root, "documents"), trusted_documents(spark, root), toxicity=table(spark, root, "labels"))
     return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
 
 

@@ -23,8 +23,9 @@ from cohortforge.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, SURROGATE_KEY, ta
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return score_quality(docs, trusted_documents(spark, root)).filter("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules or are toxic."""
+    scored = score_quality(docs, trusted_documents(spark, root), toxicity=table(spark, root, "labels"))
+    return scored.filter("kept").select(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
