@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortforge.llm.words import Words, sliced
+
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 128
 GOLDEN = 0.6180339887498949
 MOST_PASSES = 2
+PIECE = pa.schema([("slot", pa.int64()), ("at", pa.int64()), ("doc_id", pa.int64()), ("source", pa.string()), ("from_word", pa.int64()), ("text", pa.string())])
 CUTS = 16  # bits of the order key that part a group's running sums
 
 
@@ -63,6 +67,22 @@ def _slots(spark, targets: Sequence[float], block_words: int) -> DataFrame:
     return _with_sum_before(dealt, "place", F.shiftright("slot", CUTS), ["slot"], "one", "block").drop("one")
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each piece, with the white space after them."""
+    for batch in sliced(batches):
+        words = Words(batch.column("text"))
+        data, starts = words.data.tobytes(), [*words.start.tolist(), len(words.data)]
+        rows = []
+        for i, (doc, source, pieces) in enumerate(zip(*(batch.column(n).to_pylist() for n in ("doc_id", "source", "pieces")), strict=True)):
+            first, last, end = int(words.first[i]), int(words.first[i + 1]), int(words.offset[i + 1]) - 1
+            for x in pieces:
+                low = first + x["from_word"]
+                high = low + x["n_words"]
+                text = data[starts[low] : starts[high] if high < last else end].decode()
+                rows.append({"slot": x["slot"], "at": x["at"], "doc_id": doc, "source": source, "from_word": x["from_word"], "text": text})
+        yield pa.RecordBatch.from_pylist(rows, PIECE)
+
+
 class Mix:
     """A schedule over documents. ``documents`` has their columns with ``size``,
     ``source_size`` and ``target``; ``pieces`` says which words each slot takes."""
@@ -84,8 +104,8 @@ class Mix:
         self.pieces = self._pieces(block_words)
 
     def _pieces(self, block_words: int) -> DataFrame:
-        """(slot, place, start, doc_id, from_word, n_words): the words of a document that
-        a slot takes. A source is read up to twice, in the same shuffled order."""
+        """(slot, at, place, start, doc_id, tie, from_word, n_words): the words of a document
+        that a slot takes, and how many words of the slot are before them. A source is read up to twice, in the same shuffled order."""
         begin = F.col("start") + F.col("pass") * F.col("source_size")
         passes = self.documents.filter("size > 0").withColumn("pass", F.explode(F.array(*(F.lit(i) for i in range(MOST_PASSES)))))
         cut = passes.withColumn("begin", begin).withColumn(
@@ -93,9 +113,21 @@ class Mix:
         )
         low = F.greatest("begin", F.col("number") * block_words)
         high = F.least(F.col("begin") + F.col("size"), (F.col("number") + 1) * block_words)
-        parts = cut.select(F.col("place").alias("of"), "number", "start", "doc_id", (low - F.col("begin")).alias("from_word"), (high - low).alias("n_words"))
+        parts = cut.select(F.col("place").alias("of"), "number", (low - F.col("number") * block_words).alias("at"), "start", "doc_id", "tie", (low - F.col("begin")).alias("from_word"), (high - low).alias("n_words"))
         joined = self.slots.join(parts, (F.col("place") == F.col("of")) & (F.col("block") == F.col("number")))
-        return joined.select("slot", "place", "start", "doc_id", "from_word", "n_words")
+        return joined.select("slot", "at", "place", "start", "doc_id", "tie", "from_word", "n_words")
+
+    def text(self, docs: DataFrame) -> DataFrame:
+        """The mixed text in its order: (slot, at, doc_id, source, from_word, text), the words
+        of each piece as they stand in ``docs``, the documents that the mix was made of.
+        Each text is moved once, however many pieces it has."""
+        fields = F.struct(*(F.col(x).cast("long").alias(x) for x in ("slot", "at", "from_word", "n_words")))
+        pieces = self.pieces.groupBy(F.xxhash64("doc_id", "tie").alias("_key"), "place").agg(F.collect_list(fields).alias("pieces"))
+        named = self.documents.select("place", F.col("source").cast("string").alias("source")).distinct()
+        pieces = pieces.join(F.broadcast(named), "place")
+        texts = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("_key"), F.col("doc_id").cast("long").alias("doc_id"), "text").dropDuplicates(["_key"])
+        cut = texts.join(pieces, "_key").select("doc_id", "source", "text", "pieces")
+        return cut.mapInArrow(_cut, "slot long, at long, doc_id long, source string, from_word long, text string").orderBy("slot", "at")
 
     def taken(self) -> DataFrame:
         """Every document with the words that the mix takes of it, repeats counted."""

@@ -50,12 +50,8 @@ def replace_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the mix takes words of, with ``taken``, the number of words.
-    Equal rows are one document, with the words taken of all of them."""
-    taken = mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE).taken().filter("taken > 0")
-    taken = taken.groupBy(F.xxhash64("doc_id", "tie").alias("_key")).agg(F.sum("taken").alias("taken"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64("text"))).drop("taken").dropDuplicates(["_key"])
-    return keyed.join(taken, "_key").drop("_key")
+    """The words of the mix in its order, each piece with its slot and document."""
+    return mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE).text(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
