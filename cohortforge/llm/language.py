@@ -15,7 +15,7 @@ from cohortforge.llm.words import Texts, sliced
 
 UNKNOWN = "und"
 SMOOTHING = 0.5
-STEPS, MOST_LANGUAGES = 10, 3
+STEPS = 10
 # Letters in lower case; 0 for every ASCII byte that is none. Bytes of other scripts stay.
 _LETTER = np.array([b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 0 for b in range(256)], dtype=np.uint32)
 RESULT = "lang_pred string, score double, languages array<string>, shares array<double>"
@@ -74,7 +74,7 @@ def _chosen(likelihood: np.ndarray, edges: np.ndarray) -> np.ndarray:
     full, _ = _mixture(likelihood, edges, np.full((texts, languages), 1 / languages, np.float32), STEPS)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     best, value = np.zeros_like(full), np.full(texts, -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, languages) + 1):
+    for size in range(1, languages + 1):
         start = np.where(rank < size, full + np.float32(1e-3), 0).astype(np.float32)
         shares, fit = _mixture(likelihood, edges, start / start.sum(axis=1, keepdims=True), STEPS // 2 if size > 1 else 0)
         fit = fit - size * np.log(np.diff(edges) + 1)
@@ -113,8 +113,8 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray]) ->
 
     A word's likelihood under a language is the product over its 4-byte n-grams. The
     shares that languages have in a text's words are estimated by expectation-
-    maximisation; of the sets of its one to three likeliest languages, the one with the
-    best likelihood after a penalty for its size is kept.
+    maximisation; of the sets of its likeliest languages, from one to all that the model
+    knows, the one with the best likelihood after a penalty for its size is kept.
 
     Only ``text`` is read. Returns the columns of ``docs`` and ``lang_pred`` (the language
     with the largest share; the first by name on a tie), ``score`` (its share),
