@@ -1,4 +1,9 @@
-"""Well-known licence texts and the notices that stand for them."""
+"""Well-known licence texts and the notices that stand for them.
+
+The files in ``texts`` are whole licences as their authors publish them.
+"""
+
+from importlib.resources import files
 
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -42,7 +47,53 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
-LICENCES = {
+_WHOLE = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic-1.0": "Artistic",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2",
+    "GFDL-1.3": "GFDL-1.3",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-2.1": "LGPL-2.1",
+    "LGPL-3.0": "LGPL-3",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _text(name: str) -> str:
+    return (files(__package__) / "texts" / f"{name}.txt").read_text("utf-8")
+
+
+def _whole_licences() -> dict[str, str]:
+    """The licences of ``texts``, also without the advice that follows their terms, and in
+    one line, where copyright lines can't be told from the rest."""
+    found = {}
+    for licence, name in _WHOLE.items():
+        found[licence] = text = _text(name)
+        terms, end, _advice = text.partition(_END)
+        if end:
+            found |= {f"{licence} without advice": terms + end, f"{licence} terms": terms}
+    return found | {f"{name} in one line": " ".join(text.split()) for name, text in found.items()}
+
+
+def _bsd_licences() -> dict[str, str]:
+    """The BSD licences of the university and of any holder, with two and three clauses."""
+    regents = _text("BSD")
+    found = {"BSD-3-Clause of the university": regents}
+    for holder in ("HOLDER", "OWNER"):
+        text = regents.replace("REGENTS AND", "COPYRIGHT HOLDERS AND").replace("REGENTS OR", f"COPYRIGHT {holder} OR")
+        text = text.replace("name of the University", "name of the copyright holder")
+        clause = text[text.index("3. Neither") : text.index("THIS SOFTWARE")]
+        found |= {f"BSD-3-Clause ({holder.lower()})": text, f"BSD-2-Clause ({holder.lower()})": text.replace(clause, "")}
+    return found | {f"{name} without reservation": text.replace("All rights reserved.", "") for name, text in found.items()}
+
+
+LICENCES = _whole_licences() | _bsd_licences() | {
     "MIT": _PERMISSION,
     "MIT with title": "MIT License\n\n" + _PERMISSION,
     "MIT notice": "Released under the MIT License.",
