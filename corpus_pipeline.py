@@ -30,11 +30,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates, and one row
-    of it. Documents without an id can't be compared and stay."""
-    others = near_duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id")
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    left = docs.join(others, "doc_id", "left_anti").withColumn("_alone", alone)
-    return left.dropDuplicates(["doc_id", "_alone"]).select(*docs.columns)
+    of it. Rows with one id but different texts are different documents. Documents without
+    an id can't be compared and stay."""
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    classes = near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
+    placed = classes.join(keyed.select("_key", F.col("doc_id").alias("id")).distinct(), "_key").checkpoint()
+    firsts = placed.groupBy("class_id").agg(F.min(F.struct("id", "_key")).alias("first")).select(F.col("first._key").alias("_key"))
+    others = placed.join(firsts, "_key", "left_anti").select("_key")
+    alone = F.when(F.col("_key").isNull(), F.monotonically_increasing_id())
+    left = keyed.join(others, "_key", "left_anti").withColumn("_alone", alone)
+    return left.dropDuplicates(["_key", "_alone"]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
