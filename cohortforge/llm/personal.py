@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What is looked for, in order of precedence; every entity starts after no letter or digit.
 EMAIL = r"[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-SECRET = r"[0-9a-f]{32,64}(?![0-9A-Za-z])"
+SECRET = r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
+PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-)"
+TOKEN = rf"{PREFIX}[0-9A-Za-z_-]{{16,255}}"
+ACCOUNT = r"[A-Z]{2}\d{2}(?:(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?|(?: ?\d{4}){2} ?\d{3})(?![0-9A-Za-z])"
+_GROUP = r"[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = rf"(?=[A-Fa-f:]*\d)(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{1,6}}(?::{_GROUP}){{1,6}})(?![0-9A-Za-z:])"
 ADDRESS = rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)"
+CARD = r"(?:3[47]\d{2}[ -]\d{6}[ -]\d{5}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)"
+# Numbers with a country code, and national ones as written in France, Germany, Britain, Spain and America.
+_NATIONAL = (r"0[1-9](?:[ .-]?\d{2}){4}", r"0\d{2,4}[ /-]\d{5,8}", r"0\d{2,4} \d{3,4} \d{3,4}", r"[6-9]\d{2}(?: \d{3}){2}", r"[6-9]\d{2}(?: \d{2}){3}", r"[2-9]\d{2}[2-9]\d{6}")
+OTHER_PHONE = rf"(?<!\d[.,])(?:\+[1-9](?:[ ./()-]{{0,2}}\d){{7,14}}|{'|'.join(_NATIONAL)})(?![.,]?\d)"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?!\d)"
 TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Señor", "Señora", "Madame", "Monsieur", "Господин", "Госпожа", "Κύριος", "Κυρία")
 PERSON = rf"(?:{'|'.join(x.replace('.', '[.]') for x in TITLES)})(?: \p{{Lu}}\p{{Ll}}+){{1,2}}"
-ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, SECRET, ADDRESS, PHONE, CARD, SOCIAL, PERSON))})"
+ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, TOKEN, SECRET, ACCOUNT, LONG_ADDRESS, ADDRESS, PHONE, CARD, SOCIAL, OTHER_PHONE, PERSON))})"
 MOST_CLASHES = 10_000
 
 
@@ -80,7 +88,7 @@ def _is(value: Column, pattern: str) -> Column:
 
 
 def _is_number(value: Column) -> Column:
-    return value.rlike(r"^[\d+(][\d ().+-]*$")
+    return value.rlike(r"^[\d+(][\d ()/.+-]*$")
 
 
 def _is_card(value: Column) -> Column:
@@ -115,6 +123,32 @@ def _in_format(value: Column, pair: Column) -> Column:
     return F.concat(lead, F.array_join(written, ""))
 
 
+def _same_kinds(value: Column, digest: Column) -> Column:
+    """Digits for digits, and small and capital letters for such, drawn from a digest."""
+    drawn = lambda i: digest.substr((i - 1) % 64 + 1, F.lit(1))
+    letter = lambda i: F.translate(drawn(i), "0123456789abcdef", "abcdefghijklmnop")
+
+    def one(i: Column) -> Column:
+        old = value.substr(i, F.lit(1))
+        digit = F.translate(drawn(i), "abcdef", "012345")
+        return F.when(old.rlike("[0-9]"), digit).when(old.rlike("[a-z]"), letter(i)).when(old.rlike("[A-Z]"), F.upper(letter(i))).otherwise(old)
+
+    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), one), "")
+
+
+def _account(value: Column, digest: Column) -> Column:
+    """An account number of the same country and format, with right check digits."""
+    country, fresh = value.substr(1, 2), _same_kinds(value.substr(F.lit(5), F.length(value)), digest)
+    plain = F.concat(F.replace(fresh, F.lit(" "), F.lit("")), country, F.lit("00"))
+
+    def rest(before: Column, i: Column) -> Column:
+        code = F.ascii(plain.substr(i, F.lit(1)))
+        return F.when(code >= 65, (before * 100 + code - 55) % 97).otherwise((before * 10 + code - 48) % 97)
+
+    check = F.lit(98) - F.aggregate(F.sequence(F.lit(1), F.length(plain)), F.lit(0), rest)
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), fresh)
+
+
 def _syllables(digest: Column, last: Column) -> Column:
     """A name of six syllables, in the script and with the final letter of the old one."""
     consonants = F.translate(digest, "0123456789abcdef", "bdfgklmnprstvzhj")
@@ -143,7 +177,10 @@ def _surrogates(key: str, values: Column, attempts: dict[str, int]) -> Column:
         person = F.concat_ws(" ", words[0], F.array_join(named, " "))
         return (
             F.when(value.contains("@"), email)
-            .when(_is(value, SECRET), of(value).substr(F.lit(1), F.length(value)))
+            .when(_is(value, TOKEN), F.concat(F.regexp_extract(value, PREFIX, 0), _same_kinds(F.regexp_replace(value, f"^{PREFIX}", ""), of(value))))
+            .when(_is(value, SECRET), F.when(value.rlike("[A-F]"), F.upper(of(value))).otherwise(of(value)).substr(F.lit(1), F.length(value)))
+            .when(_is(value, ACCOUNT), _account(value, of(value)))
+            .when(_is(value, LONG_ADDRESS), F.concat_ws(":", *(of(low).substr(i, 4) for i in range(1, 33, 4))))
             .when(_is(value, ADDRESS), address)
             .when(_is_number(value), _in_format(value, pair))
             .otherwise(person)
@@ -160,7 +197,7 @@ def _canonical(value: Column) -> Column:
 def _entities(text: Column) -> Column:
     """The entities of a text in order. One without digits, @ and titles has none, which
     is much cheaper to see than to search."""
-    may = reduce(lambda a, b: a | b, (text.contains(x) for x in TITLES), text.rlike("[0-9@]"))
+    may = reduce(lambda a, b: a | b, (text.contains(x) for x in TITLES), text.rlike(f"[0-9@]|{PREFIX}"))
     return F.when(may, F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
@@ -185,7 +222,7 @@ def _clashes(docs: DataFrame, key: str) -> dict[str, int]:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail and network addresses, phone, card and social security numbers,
+    """Replace e-mail and network addresses, phone, card, account and social security numbers,
     access tokens and names after a title by surrogates.
 
     A surrogate depends on the entity and the secret ``key`` only, so all mentions of an
