@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +15,15 @@ from cohortforge.llm.mixing import mix_sources
 from cohortforge.llm.near_duplicates import near_duplicate_classes
 from cohortforge.llm.passages import remove_repeated_passages
 from cohortforge.llm.personal import replace_personal_data
+from cohortforge.llm.phrases import mine_phrases
 from cohortforge.llm.quality import score_quality
+from cohortforge.llm.search import rank_documents
 from cohortforge.llm.substrings import remove_repeated_substrings
+from cohortforge.llm.tokens import count_tokens
 
 SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
 SURROGATE_KEY = "corpus-release-1"
+TOKENIZER = "word_bpe_49k.json"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +92,19 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Each document that holds a benchmark item, with the item."""
     return find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents with most in common with each benchmark item."""
+    return rank_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most above chance."""
+    return mine_phrases(table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its tokens and whether it fits a context of 2048. The tokenizer's file
+    lies in the folder that TOKENIZER_DIR names."""
+    return count_tokens(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))

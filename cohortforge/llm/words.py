@@ -15,8 +15,16 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+
+def byte_set(values: Iterable[int]) -> np.ndarray:
+    """A table that says of each byte whether it is one of ``values``."""
+    table = np.zeros(256, dtype=bool)
+    table[list(values)] = True
+    return table
+
+
+WHITE_SPACE = byte_set(b" \t\n\v\f\r")
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240131)).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
@@ -100,11 +108,14 @@ class Texts:
 
 class Words(Texts):
     """The words of some texts: byte spans ``start`` to ``end``, their hashes, and
-    ``first[i] : first[i + 1]`` as the words of text i."""
+    ``first[i] : first[i + 1]`` as the words of text i. Words lie between bytes of
+    ``separator``, which has to include the space; ``lower`` maps A-Z to a-z."""
 
-    def __init__(self, column: pa.Array | pa.ChunkedArray):
+    def __init__(self, column: pa.Array | pa.ChunkedArray, separator: np.ndarray = WHITE_SPACE, lower: bool = False):
         super().__init__(column)
-        inside = ~_SEPARATOR[self.data]
+        if lower:
+            self.data = _LOWER[self.data]
+        inside = ~separator[self.data]
         edges = np.flatnonzero(np.diff(np.concatenate(([False], inside)).astype(np.int8)))
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offset)
@@ -114,6 +125,15 @@ class Words(Texts):
     def hash(self) -> np.ndarray:
         return span_hashes(prefix_sums(byte_codes(self.data)), self.start, self.end)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        ends = np.concatenate(([0], np.cumsum(self.end - self.start)))
+        inside = np.zeros(len(self.data) + 1, np.int8)
+        inside[self.start] += 1
+        inside[self.end] -= 1
+        letters = self.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+        return pa.LargeStringArray.from_buffers(len(self.start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters))
+
     def text_of_word(self) -> np.ndarray:
         """For each word, the index of its text."""
         return np.repeat(np.arange(len(self)), self.count)
