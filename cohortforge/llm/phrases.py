@@ -19,7 +19,7 @@ PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 # Bits of the filter of frequent pairs: 8 MB at any size of the corpus.
 FILTER_BITS = 26
-WINDOW_BYTES = 16 << 20
+WINDOW_BYTES = 4 << 20
 PAIRS_AT_ONCE = 1 << 22
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BREAK, _SEPARATOR = byte_set(_PIECE_ENDS), byte_set(_PIECE_ENDS + b" \t")
