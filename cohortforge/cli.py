@@ -46,6 +46,7 @@ def parser() -> argparse.ArgumentParser:
     run.add_argument("--date", required=True, help="batch, snapshot and version date, YYYY-MM-DD")
     run.add_argument("--codes", required=True, help="headered CSV of valid diagnosis codes (column 'code')")
     run.add_argument("--layer", choices=LAYERS, help="run only this layer")
+    run.add_argument("--resume", action="store_true", help="go on after the last complete layer of a run that stopped")
     run.add_argument("--train", type=float, default=0.70)
     run.add_argument("--val", type=float, default=0.15)
 
@@ -70,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
             for item, rows in done.rows.items():
                 print(args.layer, item, rows)
         else:
-            audit = run_all_layers(spark, sources, layout, args.date, args.codes, args.train, args.val)
+            audit = run_all_layers(spark, sources, layout, args.date, args.codes, args.train, args.val, resume=args.resume)
             for row in audit.collect():
                 print(*row)
     elif args.command == "job":
@@ -83,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         layout = StorageLayout(args.lake)
         catalog.register_bronze(spark, layout.bronze)
-        catalog.register_silver(spark, layout.silver, layout.path("catalog/silver"))
+        catalog.register_silver(spark, layout.silver)
         catalog.register_gold(spark, layout.gold)
     return 0
 

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortforge.functions.hashing import split_cut_points
 from cohortforge.plans.bronze import ingest_raw
 from cohortforge.plans.gold import training_set
-from cohortforge.plans.silver import load_bronze, read_silver, write_silver
-from cohortforge.sources.layers import bronze_batch_path, date_text, read_raw_csv, write_gold_version
+from cohortforge.plans.ledger import COMPLETED, STARTED, Event, completed_layers, note
+from cohortforge.plans.silver import read_silver, write_silver
+from cohortforge.sources.layers import bronze_parts, date_text, read_raw_csv, write_gold_version
+from cohortforge.sources.tables import CLINICAL_TABLES
 
 AUDIT_SCHEMA = "stage string, item string, rows bigint"
 LAYERS = ("bronze", "silver", "gold")
@@ -25,6 +27,10 @@ class LayerRun:
     rows: dict[str, int]
     removed: dict[str, int] | None = None
 
+    @property
+    def audit(self) -> dict[str, int]:
+        return self.removed or self.rows
+
 
 @dataclass(frozen=True)
 class StorageLayout:
@@ -48,6 +54,16 @@ class StorageLayout:
         return self.path("gold")
 
 
+def _batches_to_read(spark: SparkSession, layer: str, layout: StorageLayout, day: str) -> list[str]:
+    """The dates of the batches that a layer reads for a date; raises if that date's own are missing."""
+    if layer != "silver":
+        return [day]
+    dates = {table: {part.key for part in parts} for table, parts in bronze_parts(spark, layout.bronze, CLINICAL_TABLES).items()}
+    if lacking := [table for table, found in dates.items() if day not in found]:
+        raise FileNotFoundError(f"no bronze batch of {', '.join(lacking)} for {day}")
+    return sorted(set().union(*dates.values()))
+
+
 def run_layer(
     spark: SparkSession,
     layer: str,
@@ -63,26 +79,31 @@ def run_layer(
 
     ``bronze`` loads the landing directories in ``sources``; ``silver`` cleans
     all bronze batches present, with ``code_list_csv``; ``gold`` builds the
-    training set from the date's snapshot as it stands.  A layer whose input
-    for the date is missing raises.  Returns the rows written per item and,
-    for silver, what cleaning removed.
+    training set from the date's snapshot as it stands.  If any of a layer's
+    inputs for the date is missing (for silver, the batch of any of the five
+    tables), ``FileNotFoundError`` is raised.  Start and completion are noted in
+    the ledger (see :mod:`cohortforge.plans.ledger`).  Returns the rows written
+    per item and, for silver, what cleaning removed.
     """
     day = date_text(run_date)
+    if layer not in LAYERS:
+        raise ValueError(f"layer must be one of {LAYERS}: {layer!r}")
+    if layer == "silver" and code_list_csv is None:
+        raise ValueError("the silver layer needs the code list")
+    note(spark, layout.root, [Event(day, layer, STARTED, _batches_to_read(spark, layer, layout, day))])
     if layer == "bronze":
         report = ingest_raw(spark, sources or {}, layout.bronze, day, load_times).collect()
-        return LayerRun({r["table_name"]: r["rows"] for r in report})
-    if layer == "silver":
-        if code_list_csv is None:
-            raise ValueError("the silver layer needs the code list")
-        spark.read.parquet(bronze_batch_path(layout.bronze, "encounters", day))  # raises if the batch is missing
+        done = LayerRun({r["table_name"]: r["rows"] for r in report})
+    elif layer == "silver":
         codes = read_raw_csv(spark, code_list_csv).select("code")
-        run = write_silver(load_bronze(spark, layout.bronze, codes), layout.silver, day)
-        return LayerRun(run.rows, dict(run.audit()))
-    if layer == "gold":
+        run = write_silver(spark, layout.bronze, layout.silver, day, codes)
+        done = LayerRun(run.rows, dict(run.audit()))
+    else:
         gold = training_set(read_silver(spark, layout.silver, day), train_ratio, val_ratio)
         rows = write_gold_version(gold, layout.gold, day)
-        return LayerRun({split: n for split, n in rows.items() if n > 0} | {"total": sum(rows.values())})
-    raise ValueError(f"layer must be one of {LAYERS}: {layer!r}")
+        done = LayerRun({split: n for split, n in rows.items() if n > 0} | {"total": sum(rows.values())})
+    note(spark, layout.root, [Event(day, layer, COMPLETED, items=done.audit)])
+    return done
 
 
 def run_all_layers(
@@ -94,18 +115,20 @@ def run_all_layers(
     train_ratio: float = 0.70,
     val_ratio: float = 0.15,
     load_times: Mapping[str, datetime] | datetime | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Load the landing directories in ``sources`` as bronze batch D, clean all batches into silver snapshot D,
     build gold version D, and return one audit table (stage, item, rows).
 
     Layers run in order and an exception stops the run, so a failed layer
-    leaves later ones unwritten; :func:`run_layer` runs it again by itself.
-    Ratios are checked before anything is written.  Every figure is observed
-    while its layer is written.
+    leaves later ones unwritten and its own earlier output in effect.  With
+    ``resume``, a run that stopped goes on after its last complete layer,
+    whose figures come from the ledger.  Ratios are checked before anything is
+    written.  Every figure is observed while its layer is written.
     """
     split_cut_points(train_ratio, val_ratio)
-    audit = []
-    for layer in LAYERS:
+    audit = completed_layers(spark, layout.root, date_text(run_date), LAYERS) if resume else {}
+    for layer in LAYERS[len(audit) :]:
         run = run_layer(spark, layer, layout, run_date, sources, code_list_csv, train_ratio, val_ratio, load_times)
-        audit += [(layer, item, rows) for item, rows in (run.removed or run.rows).items()]
-    return spark.createDataFrame(audit, AUDIT_SCHEMA)
+        audit[layer] = run.audit
+    return spark.createDataFrame([(layer, item, rows) for layer, items in audit.items() for item, rows in items.items()], AUDIT_SCHEMA)

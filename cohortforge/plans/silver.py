@@ -7,8 +7,9 @@ row is dropped), and patients and procedures pass through unchanged.
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,15 @@ from cohortforge.operators.quality import (
     require_fields,
 )
 from cohortforge.sources.layers import (
+    WHOLE_TABLE,
+    bronze_parts,
+    date_text,
     observed,
-    read_all_batches,
-    read_silver_snapshot,
-    write_silver_snapshot,
+    read_batches,
+    write_part,
 )
-from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables
+from cohortforge.sources.manifest import Part, Piece, current_parts, join_path, new_stamp, read_parts, record
+from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN, ClinicalTables
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +85,7 @@ def silver_audit_counts(encounters: DataFrame, conditions: DataFrame, codes: Dat
 
 @dataclass(frozen=True)
 class SilverRun:
-    """What one silver run wrote and removed."""
+    """What one silver run wrote and removed, over all loads."""
 
     rows: dict[str, int]
     missing_required: int
@@ -96,45 +100,105 @@ class SilverRun:
         ]
 
 
-def load_bronze(spark: SparkSession, bronze_root: str, codes: DataFrame) -> ClinicalTables:
-    """All batches of the five bronze tables, each read with the union of its batches' columns."""
-    opened = run_concurrently(
-        {name: (lambda n=name: read_all_batches(spark, bronze_root, n, merge_schema=True)) for name in CLINICAL_TABLES}
-    )
-    return ClinicalTables(*(opened[name] for name in CLINICAL_TABLES), codes=codes)
-
-
-def write_silver(tables: ClinicalTables, silver_root: str, processing_date: str | date) -> SilverRun:
-    """Clean all loads into the silver snapshot for ``processing_date``.
-
-    The audit figures are observed while the snapshot is written: no table
-    is scanned twice and no count runs after the write.
+def _rules(codes: DataFrame) -> dict[str, str]:
+    """For each table that is cleaned batch by batch, a digest of its rules. Batches cleaned by
+    other rules (another code list, or another version of the note cleaning) are cleaned again."""
+    listed = codes.agg(F.count("code"), F.sum(F.xxhash64("code").cast("decimal(38, 0)"))).first()
+    note_rule = hashlib.md5(str(normalize_note(F.col("note_text"))).encode()).hexdigest()
+    return {"patients": "", "procedures": "", "conditions": f"{listed[0]}/{listed[1]}", "notes": note_rule}
+
+
+def _origin(batch: Part) -> str:
+    """A name for a batch as it is now. Folders that other tools write may change in place, so
+    they get a new name each time and are never taken for known."""
+    folder = batch.pieces[0].folder
+    return folder if "/write=" in folder else f"{folder}#{new_stamp()}"
+
+
+def _cleaned_batches(
+    spark: SparkSession, bronze_root: str, silver_root: str, table: str, batches: list[Part], rule: str, codes: DataFrame, known: dict[str, Piece]
+) -> tuple[Piece, ...]:
+    """The silver rows of each batch. Only batches that no snapshot has cleaned yet are read."""
+    source = {batch.key: f"{_origin(batch)} {rule}" for batch in batches if batch.rows}
+    new = [batch for batch in batches if batch.rows and source[batch.key] not in known]
+    found = {key: known[name] for key, name in source.items() if name in known}
+    if new:
+        rows = read_batches(spark, bronze_root, new)
+        if table == "conditions":
+            rows = keep_valid_codes(rows, codes)
+        elif table == "notes":
+            rows = clean_notes(rows)
+        folder = f"{table}/write={new_stamp()}"
+        counts = {batch.key: F.count_if(F.col(LOAD_DATE_COLUMN) == F.lit(batch.key).cast("date")) for batch in new}
+        counted, seen = observed(rows, f"silver-{table}", **counts)
+        counted.withColumn("batch", F.col(LOAD_DATE_COLUMN)).write.partitionBy("batch").parquet(join_path(silver_root, folder))
+        found |= {day: Piece(f"{folder}/batch={day}", int(n), source[day]) for day, n in seen.get.items()}
+    return tuple(found[day] for day in sorted(found))
+
+
+def _latest_visits(spark: SparkSession, bronze_root: str, silver_root: str, day: str, batches: list[Part], snapshots: list[Part]) -> Part:
+    """The latest valid version of each visit, from the fullest earlier snapshot of batches that
+    are all still in effect and from the batches that it lacks."""
+    present = {_origin(batch): batch for batch in batches if batch.rows}
+    covered = lambda snapshot: set((snapshot.pieces[0].source or "").split())
+    earlier = max((x for x in snapshots if x.rows and covered(x) and covered(x) <= set(present)), key=lambda x: len(covered(x)), default=None)
+    new = [batch for name, batch in present.items() if earlier is None or name not in covered(earlier)]
+    valid = all_present(ENCOUNTER_REQUIRED)
+    rows = read_batches(spark, bronze_root, new) if new else read_batches(spark, bronze_root, batches).limit(0)
+    incoming, seen = observed(rows, "silver-visits-in", valid=F.count_if(valid), missing_required=F.count_if(~valid))
+    visits = require_fields(incoming)
+    if earlier:
+        visits = visits.unionByName(read_parts(spark, silver_root, [earlier]), allowMissingColumns=True)
+    # Ties between versions are broken by the columns in the order that all batches give.
+    columns = read_batches(spark, bronze_root, batches).schema
+    missing = {column.name: F.lit(None).cast(column.dataType) for column in columns if column.name not in visits.columns}
+    visits = keep_latest(visits.withColumns(missing).select(*columns.names), ["Id"])
+    part = write_part(visits, silver_root, "encounters", day, WHOLE_TABLE)
+    counts = {name: int(n) + (earlier.counts[name] if earlier else 0) for name, n in seen.get.items()}
+    return replace(part, pieces=(replace(part.pieces[0], source=" ".join(sorted(present))),), counts=counts)
+
+
+def write_silver(spark: SparkSession, bronze_root: str, silver_root: str, processing_date: str | date, codes: DataFrame) -> SilverRun:
+    """Clean all bronze batches into the silver snapshot for ``processing_date``.
+
+    The result is that of cleaning everything anew, but work grows with what is new.
+    Notes, diagnoses, procedures and patients are cleaned row by row, so each batch is
+    cleaned once and its files are shared by later snapshots. Visits are merged into
+    those of an earlier snapshot. A batch that was loaded again is cleaned again. The
+    five tables take effect together.
     """
-    encounters, enc_in = observed(tables.encounters, "silver-encounters-in")
-    valid, enc_valid = observed(require_fields(encounters), "silver-encounters-valid")
-    conditions, cond_in = observed(tables.conditions, "silver-conditions-in")
-    silver = SilverTables(
-        encounters=keep_latest(valid, ["Id"]),
-        patients=tables.patients,
-        conditions=keep_valid_codes(conditions, tables.codes),
-        procedures=tables.procedures,
-        notes=clean_notes(tables.notes),
-    )
-    rows = write_silver_snapshot(dict(silver.items()), silver_root, processing_date)
+    day = date_text(processing_date)
+    batches = bronze_parts(spark, bronze_root, CLINICAL_TABLES)
+    if lacking := [name for name, found in batches.items() if not found]:
+        raise FileNotFoundError(f"no bronze batch of {', '.join(lacking)} in {bronze_root}")
+    before = current_parts(spark, silver_root)
+    known = {piece.source: piece for part in before for piece in part.pieces if piece.source}
+    rules = _rules(codes)
+    visits = lambda: _latest_visits(spark, bronze_root, silver_root, day, batches["encounters"], [x for x in before if x.table == "encounters"])
+
+    def clean(table: str, rule: str) -> Part:
+        pieces = _cleaned_batches(spark, bronze_root, silver_root, table, batches[table], rule, codes, known)
+        return Part(table, day, pieces, read_batches(spark, bronze_root, batches[table]).schema)
+
+    cleaned = run_concurrently({"encounters": visits} | {name: (lambda n=name, r=rule: clean(n, r)) for name, rule in rules.items()})
+    record(spark, silver_root, cleaned.values())
+    rows = {name: cleaned[name].rows for name in CLINICAL_TABLES}
+    counts = cleaned["encounters"].counts
     return SilverRun(
         rows=rows,
-        missing_required=int(enc_in.get["rows"]) - int(enc_valid.get["rows"]),
-        duplicates=int(enc_valid.get["rows"]) - rows["encounters"],
-        invalid_codes=int(cond_in.get["rows"]) - rows["conditions"],
+        missing_required=counts["missing_required"],
+        duplicates=counts["valid"] - rows["encounters"],
+        invalid_codes=sum(batch.rows for batch in batches["conditions"]) - rows["conditions"],
     )
 
 
 def read_silver(spark: SparkSession, silver_root: str, processing_date: str | date) -> SilverTables:
-    """The five tables of one silver snapshot (opened concurrently)."""
-    opened = run_concurrently(
-        {name: (lambda n=name: read_silver_snapshot(spark, silver_root, processing_date, n)) for name in CLINICAL_TABLES}
-    )
-    return SilverTables(*(opened[name] for name in CLINICAL_TABLES))
+    """The five tables of one silver snapshot."""
+    day = date_text(processing_date)
+    found = {part.table: part for part in current_parts(spark, silver_root) if part.key == day}
+    if lacking := set(CLINICAL_TABLES) - set(found):
+        raise FileNotFoundError(f"no silver snapshot of {', '.join(sorted(lacking))} for {day} in {silver_root}")
+    return SilverTables(*(read_parts(spark, silver_root, [found[name]]) for name in CLINICAL_TABLES))
 
 
 def clean_bronze_to_silver(
@@ -145,7 +209,7 @@ def clean_bronze_to_silver(
     Returns the silver row counts per table (table_name, rows) and the run
     details, including the audit figures.
     """
-    run = write_silver(load_bronze(spark, bronze_root, codes), silver_root, processing_date)
+    run = write_silver(spark, bronze_root, silver_root, processing_date, codes)
     for metric, rows in run.audit():
         log.info("silver %s %s: %d", processing_date, metric, rows)
     counts = spark.createDataFrame(

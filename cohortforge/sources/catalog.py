@@ -7,20 +7,18 @@ only refreshes partitions and columns.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortforge.sources.layers import complete_snapshots, join_path, silver_snapshot_path
+from cohortforge.sources.layers import GOLD_TABLE, bronze_parts
+from cohortforge.sources.manifest import current_parts, join_path, merged_schema
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN
 
-GOLD_TABLE = "training_set"
 GOLD_PARTITIONS = ("version", "split")
-_BATCH_DIR = re.compile(rf"/{LOAD_DATE_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/")
-_SNAPSHOT_DIR = re.compile(r"processing_date=(\d{4}-\d{2}-\d{2})")
+PARTITIONS_AT_ONCE = 500
 
 
 def _ddl(schema: StructType, skip: Sequence[str] = ()) -> str:
@@ -43,87 +41,73 @@ def _check_location(spark: SparkSession, table: str, location: str) -> None:
         raise ValueError(f"{table} is registered over {registered}, not {location}")
 
 
-def register_partitioned(spark: SparkSession, table: str, location: str, merge_schema: bool = True) -> None:
-    """Create (if missing) an external Parquet table over a partitioned directory and
-    make every partition and every column now on disk visible.
+def _register(spark: SparkSession, table: str, location: str, schema: StructType, keys: Mapping[str, str], folders: Mapping[tuple, str]) -> None:
+    """Make an external table show exactly the given folders, each as one partition.
 
-    Registering again is harmless; registering a name already bound to other
-    files is an error rather than a silent reuse.
+    ``keys`` gives the partition columns and their types, ``folders`` the location for
+    each combination of their values. Of a table that exists, only new partitions are
+    added and those no longer in effect taken out (their files stay); new columns are
+    added. A name bound to other files is an error rather than a silent reuse.
     """
-    exists = spark.catalog.tableExists(table)
-    if exists:
+    if spark.catalog.tableExists(table):
         _check_location(spark, table, location)
-    if not exists:
-        spark.sql(
-            f"CREATE TABLE {table} USING parquet OPTIONS (mergeSchema '{str(merge_schema).lower()}') "
-            f"LOCATION '{location}'"
-        )
-    spark.catalog.recoverPartitions(table)
-    if exists:
-        merged = spark.read.option("mergeSchema", "true").parquet(location).schema
-        _add_missing_columns(spark, table, merged)
+        _add_missing_columns(spark, table, schema)
+    else:
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in keys.items())
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema, tuple(keys))}, {columns}) USING parquet PARTITIONED BY ({', '.join(keys)}) LOCATION '{location}'")
+    name = lambda values: "/".join(f"{key}={value}" for key, value in zip(keys, values, strict=True))
+    present = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    clause = lambda partition: "PARTITION (" + ", ".join("{}='{}'".format(*x.split("=", 1)) for x in partition.split("/")) + ")"
+    wanted = {name(values): folder for values, folder in folders.items()}
+    new = [f"{clause(x)} LOCATION '{folder}'" for x, folder in wanted.items() if x not in present]
+    old = [clause(x) for x in present - set(wanted)]
+    for clauses, verb, between in ((new, "ADD", " "), (old, "DROP", ", ")):
+        for start in range(0, len(clauses), PARTITIONS_AT_ONCE):
+            spark.sql(f"ALTER TABLE {table} {verb} {between.join(clauses[start : start + PARTITIONS_AT_ONCE])}")
     spark.catalog.refreshTable(table)
 
 
+def _written(folder: str) -> str:
+    """The write that a folder belongs to; none for folders of other tools."""
+    return next((x.removeprefix("write=") for x in folder.split("/") if x.startswith("write=")), "none")
+
+
 def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bronze",
                     tables: Sequence[str] = CLINICAL_TABLES) -> None:
+    """Register bronze tables, partitioned by ingestion_date."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in tables:
-        register_partitioned(spark, f"{database}.{name}", join_path(bronze_root, name))
-
-
-def snapshot_dates(spark: SparkSession, silver_root: str) -> list[str]:
-    """Processing dates of the complete silver snapshots under ``silver_root``.
-
-    Read from the snapshot manifest the silver writer keeps; for snapshots
-    written without one, fall back to listing the data files.
-    """
-    try:
-        return complete_snapshots(spark, silver_root)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-    files = spark.read.option("recursiveFileLookup", "true").parquet(silver_root).inputFiles()
-    return sorted({m.group(1) for f in files for m in [_SNAPSHOT_DIR.search(f)] if m})
+    for name, parts in bronze_parts(spark, bronze_root, tables).items():
+        folders = {(part.key, _written(x.folder)): join_path(bronze_root, x.folder) for part in parts for x in part.pieces if x.rows}
+        keys = {LOAD_DATE_COLUMN: "date", "write": "string"}
+        _register(spark, f"{database}.{name}", join_path(bronze_root, name), merged_schema(x.schema for x in parts), keys, folders)
 
 
-def register_silver(spark: SparkSession, silver_root: str, table_root: str, database: str = "silver",
+def register_silver(spark: SparkSession, silver_root: str, database: str = "silver",
                     tables: Sequence[str] = CLINICAL_TABLES) -> None:
-    """Register silver tables partitioned by processing_date.
-
-    The date directory sits above the table name, so partitions cannot be
-    discovered; each snapshot is added as a partition with its own location.
-    The table's own location (under ``table_root``) stays empty.
-    """
+    """Register silver tables, partitioned by processing_date. Snapshots share the files of the
+    batches that they have in common."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    dates = snapshot_dates(spark, silver_root)
+    known = current_parts(spark, silver_root)
     for name in tables:
-        table = f"{database}.{name}"
-        paths = [silver_snapshot_path(silver_root, d, name) for d in dates]
-        schema = spark.read.option("mergeSchema", "true").parquet(*paths).schema
-        if not spark.catalog.tableExists(table):
-            spark.sql(
-                f"CREATE TABLE {table} ({_ddl(schema)}, processing_date date) USING parquet "
-                f"PARTITIONED BY (processing_date) LOCATION '{join_path(table_root, name)}'"
-            )
-        else:
-            _add_missing_columns(spark, table, schema)
-        for d, path in zip(dates, paths):
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (processing_date='{d}') LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
+        parts = [part for part in known if part.table == name]
+        folders = {
+            (part.key, x.folder.rsplit("batch=", 1)[-1], _written(x.folder)): join_path(silver_root, x.folder)
+            for part in parts for x in part.pieces if x.rows
+        }
+        keys = {"processing_date": "date", "batch": "string", "write": "string"}
+        _register(spark, f"{database}.{name}", join_path(silver_root, name), merged_schema(x.schema for x in parts), keys, folders)
 
 
-def register_gold(spark: SparkSession, gold_root: str, database: str = "gold", table: str = GOLD_TABLE) -> None:
+def register_gold(spark: SparkSession, gold_root: str, database: str = "gold") -> None:
     """Register every training-set version as ``gold.training_set``, partitioned by version and split."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    name = f"{database}.{table}"
-    if not spark.catalog.tableExists(name):
-        stored = spark.read.option("mergeSchema", "true").parquet(gold_root).schema
-        spark.sql(
-            f"CREATE TABLE {name} ({_ddl(stored, GOLD_PARTITIONS)}, version string, split string) USING parquet "
-            f"PARTITIONED BY (version, split) LOCATION '{gold_root}'"
-        )
-    register_partitioned(spark, name, gold_root)
+    parts = current_parts(spark, gold_root, GOLD_TABLE)
+    folders = {
+        (part.key, split, _written(x.folder)): join_path(gold_root, x.folder, f"split={split}")
+        for part in parts for x in part.pieces for split, rows in part.counts.items() if rows
+    }
+    keys = {"version": "string", "split": "string", "write": "string"}
+    _register(spark, f"{database}.{GOLD_TABLE}", join_path(gold_root, GOLD_TABLE), merged_schema(x.schema for x in parts), keys, folders)
 
 
 def partition_rows(spark: SparkSession, layer: str, table: str, *partition_cols: str) -> DataFrame:
@@ -138,29 +122,21 @@ def partition_rows(spark: SparkSession, layer: str, table: str, *partition_cols:
     )
 
 
-def batch_dates(spark: SparkSession, table_root: str) -> list[str]:
-    """Dates of the bronze batches of one table (from the file listing only)."""
-    files = spark.read.option("mergeSchema", "false").parquet(table_root).inputFiles()
-    return sorted({m.group(1) for f in files for m in [_BATCH_DIR.search(f)] if m})
-
-
 def schema_changes(spark: SparkSession, bronze_root: str, table: str) -> DataFrame:
     """Columns added or removed between consecutive bronze batches, in load-date order.
 
-    Only the schema of each batch is read, and whether it has a row: a batch
+    The schema of each batch is in the manifest, so no data is read. A batch
     without rows says nothing about the export's columns.
     """
-    root = join_path(bronze_root, table)
     changes = []
     previous: list[str] | None = None
-    for day in batch_dates(spark, root):
-        batch = spark.read.parquet(join_path(root, f"{LOAD_DATE_COLUMN}={day}"))
-        if batch.isEmpty():
+    for batch in bronze_parts(spark, bronze_root, [table])[table]:
+        if not batch.rows:
             continue
-        columns = batch.columns
+        columns = batch.schema.names
         if previous is not None:
-            changes += [(table, c, "added", day) for c in columns if c not in previous]
-            changes += [(table, c, "removed", day) for c in previous if c not in columns]
+            changes += [(table, c, "added", batch.key) for c in columns if c not in previous]
+            changes += [(table, c, "removed", batch.key) for c in previous if c not in columns]
         previous = columns
     report = spark.createDataFrame(changes, "table_name string, column_name string, change string, day string")
     return report.select("table_name", "column_name", "change", F.col("day").cast("date").alias("ingestion_date"))

@@ -2,18 +2,23 @@
 
 Layout under a storage root::
 
-    drop-zone/<table>/*.csv                        raw exports (headered CSV)
-    bronze/<table>/ingestion_date=D/               one batch per load, all strings + lineage
-    silver/processing_date=P/<table>/              one cleaned snapshot per processing date
-    gold/version=V/split=S/                        one training-set version per date
-
-Every write replaces exactly one date (a bronze batch, a silver snapshot or
-a gold version) and leaves the others untouched, so a rerun is idempotent.
+    drop-zone/<table>/*.csv                                   raw exports (headered CSV)
+    bronze/<table>/write=W/ingestion_date=D/                  one batch per load, all strings + lineage
+    silver/<table>/write=W/batch=D/                           cleaned rows of one batch, shared by snapshots
+    silver/<table>/write=W/batch=all/                         a table that a snapshot makes anew
+    gold/training_set/write=W/version=V/split=S/              one training-set version per date
+
+Each layer has a manifest (see :mod:`cohortforge.sources.manifest`) of the folders that
+count. Every write replaces exactly one date (a bronze batch, a silver snapshot or a gold
+version) when it is complete, and leaves all others untouched: a rerun is idempotent, and
+after a failed one the earlier data is still there. Bronze batches that other tools wrote
+to ``<table>/ingestion_date=D/`` are read too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
 from functools import reduce
@@ -22,8 +27,10 @@ from urllib.parse import unquote
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortforge.operators.parallelism import run_concurrently
+from cohortforge.sources.manifest import Part, Piece, current_parts, is_missing, join_path, new_stamp, read_parts, record
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
 
 # Reader options for exported CSV.  Values stay strings exactly as written:
@@ -51,21 +58,12 @@ def date_text(value: str | date | None) -> str:
     return date.fromisoformat(value).isoformat()
 
 
-def join_path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
-
-
 # ---- raw exports -------------------------------------------------------------------------
 
 
 HEADER_READERS = 16
 
 
-def is_missing(error: AnalysisException) -> bool:
-    """True if a read failed because there is no such folder, or no data file in it."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def export_files(spark: SparkSession, path: str) -> list[str]:
     """The files of a landing directory; none if it is empty or absent."""
     try:
@@ -76,27 +74,46 @@ def export_files(spark: SparkSession, path: str) -> list[str]:
         return []
 
 
-def read_csv_files(spark: SparkSession, files: Sequence[str], options: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, files: Sequence[str], options: Mapping[str, str] | None = None, malformed: str | None = None
+) -> DataFrame:
     """Read headered CSV files whose columns may differ in number and order.
 
     Spark applies one header to all files of a read, so files are grouped by
     their own header and the groups are joined by column name; a column that a
     file lacks is NULL there.  Only the first record of each file is read to
     group them.
+
+    A record with fewer fields than its header ends in NULLs, and of one with
+    more the surplus is not read.  With ``malformed``, a column of that name
+    holds the whole text of such records and is NULL for all others.
     """
-    reader = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
-    if len(files) == 1:
-        return reader.csv(files[0])
+
+    def read(group: list[str], header: Sequence[str] = ()) -> DataFrame:
+        reader = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
+        if malformed and header:
+            reader = reader.schema(StructType([StructField(c, StringType()) for c in (*header, malformed)]))
+            reader = reader.option("columnNameOfCorruptRecord", malformed)
+        return reader.csv(group)
+
+    if len(files) == 1 and not malformed:
+        return read([files[0]])
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
-        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files))
+        headers = list(pool.map(lambda f: tuple(read([f]).columns), files))
     groups: dict[tuple[str, ...], list[str]] = {}
     for header, file in zip(headers, files, strict=True):
         if header:
             groups.setdefault(header, []).append(file)
-    frames = [reader.csv(group) for group in groups.values()] or [reader.csv(files[0])]
+    frames = [read(group, header) for header, group in groups.items()] or [read([files[0]])]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def number_of_fields(record_text: Column, separator: str = ",") -> Column:
+    """How many fields a CSV record has; separators and quotes inside quotes are text."""
+    bare = F.regexp_replace(record_text, '"[^"]*"', "")
+    return (F.length(bare) - F.length(F.replace(bare, F.lit(separator), F.lit(""))) + 1).cast("int")
+
+
 def read_raw_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read a directory of headered CSV exports, every column a string named by the header.
 
@@ -136,134 +153,145 @@ def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Ob
 # ---- bronze -----------------------------------------------------------------------------------
 
 
-def bronze_batch_path(root: str, table: str, ingestion_date: str | date | None = None) -> str:
-    return join_path(root, table, f"{LOAD_DATE_COLUMN}={date_text(ingestion_date)}")
+def write_part(df: DataFrame, root: str, table: str, key: str, subfolder: str) -> Part:
+    """Write a table's rows for a key to a new folder; they take effect once the result is recorded."""
+    folder = f"{table}/write={new_stamp()}/{subfolder}"
+    counted, observation = observed(df, f"write-{table}")
+    counted.write.parquet(join_path(root, folder))
+    return Part(table, key, (Piece(folder, int(observation.get["rows"])),), df.schema)
+
+
+def write_batch_part(df: DataFrame, root: str, table: str, day: str) -> Part:
+    return write_part(df.drop(LOAD_DATE_COLUMN), root, table, day, f"{LOAD_DATE_COLUMN}={day}")
+
+
+def _plain_batches(spark: SparkSession, root: str, table: str) -> list[Part]:
+    """The batches of a table that lie in dated folders without a record."""
+    try:
+        files = spark.read.schema("x int").option("recursiveFileLookup", "true").parquet(join_path(root, table)).inputFiles()
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return []
+    dated = re.compile(rf"/{table}/{LOAD_DATE_COLUMN}=(\d{{4}}-\d{{2}}-\d{{2}})/[^/]+$")
+    days = sorted({found[1] for file in files if (found := dated.search(file))})
+
+    def describe(day: str) -> Part:
+        folder = f"{table}/{LOAD_DATE_COLUMN}={day}"
+        batch = spark.read.parquet(join_path(root, folder))
+        return Part(table, day, (Piece(folder, batch.count()),), batch.schema)
+
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        return list(pool.map(describe, days))
+
+
+def bronze_parts(spark: SparkSession, root: str, tables: Sequence[str]) -> dict[str, list[Part]]:
+    """The batches of each table, by date."""
+    known = current_parts(spark, root)
+    found = {table: [part for part in known if part.table == table] for table in tables}
+    return {table: parts or _plain_batches(spark, root, table) for table, parts in found.items()}
+
+
+def record_batches(spark: SparkSession, root: str, batches: Sequence[Part]) -> None:
+    """Put new batches into effect together. A table's first record lists the dated folders
+    that it had before, too, so that they stay in effect."""
+    known = {part.table for part in current_parts(spark, root)}
+    before = [part for table in {x.table for x in batches} - known for part in _plain_batches(spark, root, table)]
+    new = {(part.table, part.key) for part in batches}
+    record(spark, root, [*(x for x in before if (x.table, x.key) not in new), *batches])
 
 
 def write_bronze_batch(
     df: DataFrame, root: str, table: str, ingestion_date: str | date | None = None
 ) -> int:
-    """Write one dated batch under ``<root>/<table>/ingestion_date=D/``; returns rows written.
+    """Write one dated batch of a table; returns rows written.
 
-    Rewriting a date replaces exactly that date.  Without a date the batch
-    is dated today in UTC.
+    Rewriting a date replaces exactly that date, once all of it is written.
+    Without a date the batch is dated today in UTC.
     """
-    counted, observation = observed(df.drop(LOAD_DATE_COLUMN), f"bronze-{table}")
-    counted.write.mode("overwrite").parquet(bronze_batch_path(root, table, ingestion_date))
-    return int(observation.get["rows"])
+    part = write_batch_part(df, root, table, date_text(ingestion_date))
+    record_batches(df.sparkSession, root, [part])
+    return part.rows
+
 
+def read_batches(spark: SparkSession, root: str, batches: Sequence[Part]) -> DataFrame:
+    """The rows of some batches, ``ingestion_date`` restored from the folder names."""
+    return read_parts(spark, root, batches, {LOAD_DATE_COLUMN: "date"})
 
-def read_all_batches(spark: SparkSession, root: str, table: str, merge_schema: bool = False) -> DataFrame:
-    """Every batch of a bronze table at once, ``ingestion_date`` restored from the directories.
 
-    ``merge_schema`` reads the union of all batches' columns (NULL where a
-    batch lacks one) instead of trusting one file's schema.
+def read_all_batches(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every batch of a bronze table at once, ``ingestion_date`` restored from the folder names.
+
+    The result has the columns of all batches, NULL where a batch lacks one.
+    Raises ``FileNotFoundError`` if the table has no batch.
     """
-    path = join_path(root, table)
-    df = spark.read.option("mergeSchema", str(merge_schema).lower()).option("basePath", path).parquet(path)
-    return df.withColumn(LOAD_DATE_COLUMN, F.col(LOAD_DATE_COLUMN).cast("date"))
+    batches = bronze_parts(spark, root, [table])[table]
+    if not batches:
+        raise FileNotFoundError(f"no batch of {table} in {root}")
+    return read_batches(spark, root, batches)
 
 
 # ---- silver -----------------------------------------------------------------------------------
 
-
-def silver_snapshot_path(root: str, processing_date: str | date, table: str) -> str:
-    return join_path(root, f"processing_date={date_text(processing_date)}", table)
+WHOLE_TABLE = "batch=all"
 
 
 def write_silver_snapshot(
     tables: Mapping[str, DataFrame], root: str, processing_date: str | date
 ) -> dict[str, int]:
-    """Write each table under ``<root>/processing_date=P/<table>/``; returns rows per table.
+    """Write each table of the snapshot for one date; returns rows per table.
 
-    The tables are written concurrently, then the snapshot is recorded
-    complete.  A rerun for the same date replaces each table of that snapshot;
-    its record is withdrawn first, so a rerun that fails midway leaves no
-    snapshot that readers would take for whole.
+    The tables are written concurrently and take effect together.  A rerun for
+    the same date replaces them; if it fails midway, the snapshot stays as it was.
     """
-
-    def write(name: str, df: DataFrame) -> Callable[[], int]:
-        def run() -> int:
-            counted, observation = observed(df, f"silver-{name}")
-            counted.write.mode("overwrite").parquet(silver_snapshot_path(root, processing_date, name))
-            return int(observation.get["rows"])
-
-        return run
-
     if not tables:
         return {}
-    spark = next(iter(tables.values())).sparkSession
-    record_snapshot(spark, root, processing_date, {})
-    written = run_concurrently({name: write(name, df) for name, df in tables.items()})
-    record_snapshot(spark, root, processing_date, written)
-    return written
-
-
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_RECORD = "table_name string, rows bigint"
-
-
-def record_snapshot(spark: SparkSession, root: str, processing_date: str | date, rows: Mapping[str, int]) -> None:
-    """Mark a snapshot complete: one small manifest entry, written after all its tables.
-
-    Readers and catalog registration list snapshots from this manifest, so a
-    snapshot whose write was interrupted never appears, and no data file
-    listing is needed to find the dates.  An entry without rows withdraws the
-    snapshot.
-    """
     day = date_text(processing_date)
-    entry = spark.createDataFrame([(name, int(n)) for name, n in rows.items()], SNAPSHOT_RECORD).coalesce(1)
-    entry.write.mode("overwrite").parquet(join_path(root, SNAPSHOTS, f"processing_date={day}"))
-
-
-def complete_snapshots(spark: SparkSession, root: str) -> list[str]:
-    """Processing dates of the snapshots recorded complete under ``root``, ascending."""
-    manifest = spark.read.parquet(join_path(root, SNAPSHOTS))
-    return sorted(str(r[0]) for r in manifest.select("processing_date").distinct().collect())
+    written = run_concurrently(
+        {name: (lambda n=name, df=df: write_part(df, root, n, day, WHOLE_TABLE)) for name, df in tables.items()}
+    )
+    record(next(iter(tables.values())).sparkSession, root, written.values())
+    return {name: part.rows for name, part in written.items()}
 
 
 def read_silver_snapshot(spark: SparkSession, root: str, processing_date: str | date, table: str) -> DataFrame:
-    """One table of one silver snapshot; snapshots of other dates are never listed.
+    """One table of one silver snapshot; the data of other snapshots is never listed.
 
-    Raises if the last write of that snapshot did not finish.
+    Raises ``FileNotFoundError`` if there is no complete snapshot of that date.
     """
-    record = join_path(root, SNAPSHOTS, f"processing_date={date_text(processing_date)}")
-    try:
-        unfinished = spark.read.schema(SNAPSHOT_RECORD).parquet(record).isEmpty()
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        unfinished = False  # written without a record
-    if unfinished:
-        raise RuntimeError(f"silver snapshot {date_text(processing_date)} is incomplete; write it again")
-    return spark.read.parquet(silver_snapshot_path(root, processing_date, table))
+    day = date_text(processing_date)
+    for part in current_parts(spark, root, table):
+        if part.key == day:
+            return read_parts(spark, root, [part])
+    raise FileNotFoundError(f"no silver snapshot of {table} for {day} in {root}")
 
 
 # ---- gold -------------------------------------------------------------------------------------
 
-
-def gold_version_path(root: str, version: str) -> str:
-    return join_path(root, f"version={version}")
+GOLD_TABLE = "training_set"
 
 
 def write_gold_version(gold: DataFrame, root: str, version: str, splits=("train", "val", "test")) -> dict[str, int]:
-    """Replace one training-set version, one directory per split; returns rows per split.
+    """Replace one training-set version, one folder per split; returns rows per split.
 
-    The overwrite is static, so a split that no longer has rows leaves no
-    stale directory behind.  Rows are not repartitioned by split, which
-    would cap the write at one task per split.
+    Rows are dealt out by split before the write, and a large split to as many
+    tasks as its size needs, so each split has few files of even size.  The
+    version takes effect once it is complete; a failed rewrite leaves the old one.
     """
     metrics = {s: F.count_if(F.col("split") == F.lit(s)) for s in splits}
-    counted, observation = observed(gold, f"gold-{version}", **metrics)
-    (
-        counted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("split")
-        .parquet(gold_version_path(root, version))
-    )
-    return {s: int(n) for s, n in observation.get.items()}
-
-
-def read_gold_version(spark: SparkSession, root: str, version: str, schema: str) -> DataFrame:
-    """One training-set version read with an explicit schema (split included), so an empty version still reads."""
-    return spark.read.schema(schema).parquet(gold_version_path(root, version))
+    counted, observation = observed(gold.hint("rebalance", "split"), f"gold-{version}", rows=F.count(F.lit(1)), **metrics)
+    folder = f"{GOLD_TABLE}/write={new_stamp()}/version={version}"
+    counted.write.partitionBy("split").parquet(join_path(root, folder))
+    found = {name: int(n) for name, n in observation.get.items()}
+    rows = found.pop("rows")
+    part = Part(GOLD_TABLE, version, (Piece(folder, rows),), gold.schema, found)
+    record(gold.sparkSession, root, [part])
+    return found
+
+
+def read_gold_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """One training-set version; ``FileNotFoundError`` if it was never completed."""
+    for part in current_parts(spark, root, GOLD_TABLE):
+        if part.key == version:
+            return read_parts(spark, root, [part])
+    raise FileNotFoundError(f"no training-set version {version} in {root}")

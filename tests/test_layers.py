@@ -10,11 +10,15 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from cohortforge.plans.bronze import ingest_raw
+from cohortforge.plans import silver
+from cohortforge.plans.bronze import ingest_raw, read_rejected_records
 from cohortforge.plans.gold import GOLD_SCHEMA
+from cohortforge.plans.ledger import batches_read
 from cohortforge.plans.run import StorageLayout, run_all_layers, run_layer
+from cohortforge.plans.silver import read_silver
 from cohortforge.sources import catalog, layers
-from cohortforge.sources.tables import read_table
+from cohortforge.sources.manifest import current_parts, superseded_folders
+from cohortforge.sources.tables import CLINICAL_TABLES, read_table
 from cohortforge.streaming import upsert
 from cohortforge.streaming.files import ingest_new_files
 from conftest import export_root
@@ -40,9 +44,49 @@ def test_gold_rewrite_leaves_no_stale_split_and_empty_version_reads(spark):
     gold = spark.createDataFrame(rows, GOLD_SCHEMA)
     assert layers.write_gold_version(gold, root, "v1") == {"train": 1, "val": 0, "test": 1}
     layers.write_gold_version(gold.where("split = 'train'"), root, "v1")
-    assert not os.path.exists(f"{root}/version=v1/split=test")
+    assert [tuple(r) for r in layers.read_gold_version(spark, root, "v1").collect()] == rows[:1]
+    with pytest.raises(Exception, match="stopped"):
+        layers.write_gold_version(gold.withColumn("clinical_note", F.raise_error(F.lit("stopped")).cast("string")), root, "v1")
+    assert [tuple(r) for r in layers.read_gold_version(spark, root, "v1").collect()] == rows[:1]
     layers.write_gold_version(gold.where("false"), root, "v2")
-    assert layers.read_gold_version(spark, root, "v2", GOLD_SCHEMA).count() == 0
+    assert layers.read_gold_version(spark, root, "v2").count() == 0
+
+
+def test_a_split_has_few_files_of_even_size(spark):
+    root = f"{fresh_dir()}/gold"
+    note = F.concat(*(F.sha2(F.concat(F.col("id"), F.lit(f"-{i}")), 256) for i in range(40)))
+    split = F.when(F.col("id") % 10 < 7, "train").otherwise("test")
+    rows = spark.range(0, 6000, 1, 40).select(note.alias("clinical_note"), split.alias("split"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    layers.write_gold_version(rows, root, "v")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = [f.removeprefix("file:") for f in layers.read_gold_version(spark, root, "v").inputFiles()]
+    train = [os.path.getsize(f) for f in files if "split=train" in f]
+    assert 2 <= len(train) <= 20 and len(files) < 30 and max(train) < 4 * sum(train) / len(train)
+
+
+def test_failed_batch_rewrite_keeps_the_batch(spark):
+    root = f"{fresh_dir()}/bronze"
+    df = spark.createDataFrame([("a",), ("b",)], "Id string")
+    layers.write_bronze_batch(df, root, "t", "2024-01-07")
+    with pytest.raises(Exception, match="stopped"):
+        layers.write_bronze_batch(df.select(F.raise_error(F.lit("stopped")).cast("string").alias("Id")), root, "t", "2024-01-07")
+    assert layers.read_all_batches(spark, root, "t").count() == 2
+    assert superseded_folders(spark, root) == []
+
+
+def test_dated_folders_of_other_tools_are_batches(spark):
+    root = f"{fresh_dir()}/bronze"
+    df = spark.createDataFrame([("a",), ("b",)], "Id string")
+    for day in ("2024-01-07", "2024-01-14"):
+        df.write.parquet(f"{root}/t/ingestion_date={day}")
+    assert layers.read_all_batches(spark, root, "t").count() == 4
+    layers.write_bronze_batch(df.limit(1).withColumn("more", F.lit("x")), root, "t", "2024-01-14")
+    layers.write_bronze_batch(df.limit(1), root, "t", "2024-01-21")
+    got = layers.read_all_batches(spark, root, "t")
+    assert got.columns == ["Id", "more", "ingestion_date"]
+    assert sorted((str(r.ingestion_date), r.more) for r in got.collect()) == [("2024-01-07", None)] * 2 + [("2024-01-14", "x"), ("2024-01-21", None)]
 
 
 def test_csv_values_read_back_exactly(spark):
@@ -112,26 +156,103 @@ def test_one_layer_runs_by_itself(spark):
     zone = _drop_zone(spark, work)
     layout = StorageLayout(f"{work}/store")
     run_all_layers(spark, zone["sources"], layout, "2024-01-07", zone["codes"])
-    before = os.stat(f"{layout.silver}/processing_date=2024-01-07/notes").st_mtime_ns
+    before = current_parts(spark, layout.silver)
     assert run_layer(spark, "gold", layout, "2024-01-07").rows["total"] > 0
-    assert os.stat(f"{layout.silver}/processing_date=2024-01-07/notes").st_mtime_ns == before
+    assert current_parts(spark, layout.silver) == before
+    for table in ("encounters", "patients", "conditions", "procedures"):
+        layers.write_bronze_batch(layers.read_all_batches(spark, layout.bronze, table), layout.bronze, table, "2024-01-10")
+    with pytest.raises(FileNotFoundError, match="notes"):
+        run_layer(spark, "silver", layout, "2024-01-10", code_list_csv=zone["codes"])
     for layer in ("bronze", "silver", "gold"):
         with pytest.raises(Exception):
             run_layer(spark, layer, layout, "2024-01-14", {"notes": f"{work}/absent"}, zone["codes"])
 
 
-def test_failed_rewrite_withdraws_the_snapshot(spark):
+def test_failed_rewrite_keeps_the_snapshot(spark):
     root = f"{fresh_dir()}/silver"
     df = spark.createDataFrame([("a",), ("b",)], "Id string")
     layers.write_silver_snapshot({"encounters": df, "notes": df}, root, "2024-03-01")
-    failing = df.select(F.raise_error("stopped").cast("string").alias("Id"))
-    with pytest.raises(Exception, match="stopped"):
-        layers.write_silver_snapshot({"encounters": df.limit(1), "notes": failing}, root, "2024-03-01")
-    assert layers.complete_snapshots(spark, root) == []
-    with pytest.raises(RuntimeError):
-        layers.read_silver_snapshot(spark, root, "2024-03-01", "encounters")
-    layers.write_silver_snapshot({"encounters": df, "notes": df}, root, "2024-03-01")
-    assert layers.read_silver_snapshot(spark, root, "2024-03-01", "notes").count() == 2
+    failing = df.select(F.raise_error(F.lit("stopped")).cast("string").alias("Id"))
+    for day in ("2024-03-01", "2024-03-08"):
+        with pytest.raises(Exception, match="stopped"):
+            layers.write_silver_snapshot({"encounters": df.limit(1), "notes": failing}, root, day)
+    assert [layers.read_silver_snapshot(spark, root, "2024-03-01", x).count() for x in ("encounters", "notes")] == [2, 2]
+    with pytest.raises(FileNotFoundError):
+        layers.read_silver_snapshot(spark, root, "2024-03-08", "encounters")
+
+
+def test_damaged_records_are_set_aside_with_their_text(spark):
+    # made-up exports with records that lack a field or have one too many
+    work = fresh_dir()
+    _write_csv(f"{work}/notes", "a.csv", 'encounter_id,note_text\n1,"two\nlines"\n2\n3,x,LOST\n"4","a ""b"", c\nd","e"\n5,\n')
+    _write_csv(f"{work}/notes", "b.csv", "note_text,encounter_id,more\nx,6,y\nx,7\n")
+    _write_csv(f"{work}/patients", "a.csv", "Id,ZIP\n1,007\n")
+    sources = {name: f"{work}/{name}" for name in ("notes", "patients", "procedures")}
+    report = ingest_raw(spark, sources, f"{work}/bronze", "2024-01-07").collect()
+    assert sorted((r.table_name, r.rows, r.rejected) for r in report) == [("notes", 3, 4), ("patients", 1, 0), ("procedures", 0, 0)]
+    kept = layers.read_all_batches(spark, f"{work}/bronze", "notes").select("encounter_id", "note_text", "more")
+    assert sorted(map(tuple, kept.collect())) == [("1", "two\nlines", None), ("5", None, None), ("6", "x", "y")]
+    rejected = read_rejected_records(spark, f"{work}/bronze").collect()
+    want = [(1, "2"), (2, "x,7"), (3, '"4","a ""b"", c\nd","e"'), (3, "3,x,LOST")]
+    assert sorted((r.fields, r.record) for r in rejected) == want and {r.table_name for r in rejected} == {"notes"}
+    ingest_raw(spark, {"patients": f"{work}/patients"}, f"{work}/bronze", "2024-01-07")
+    assert read_rejected_records(spark, f"{work}/bronze").count() == 0
+
+
+def _silver_rows(spark, layout: StorageLayout, day: str) -> list:
+    tables = read_silver(spark, layout.silver, day).items()
+    return [sorted(map(str, table.select(*sorted(table.columns)).collect())) for _name, table in tables]
+
+
+def test_snapshots_clean_new_batches_only_and_equal_full_ones(spark, monkeypatch):
+    work = fresh_dir()
+    tables = {name: read_table(spark, export_root("sf0.001"), name) for name in CLINICAL_TABLES}
+    codes = read_table(spark, export_root("sf0.001"), "icd10_codes").select("code")
+    layout, anew = StorageLayout(f"{work}/a"), StorageLayout(f"{work}/b")
+
+    def load(day: str, at: StorageLayout, source: str | None = None) -> None:
+        for name, df in tables.items():
+            rows = df.where(F.col("ingestion_date") == (source or day))
+            layers.write_bronze_batch(rows if name != "encounters" or day > "2024-02" else rows.drop("REASONCODE"), at.bronze, name, day)
+
+    cleaned: list[int] = []
+    monkeypatch.setattr(silver, "clean_notes", lambda notes, f=silver.clean_notes: (cleaned.append(notes.count()), f(notes))[1])
+    days = ["2024-01-07", "2023-12-31", "2024-02-11"]
+    for day in days:
+        load(day, layout)
+        run = silver.write_silver(spark, layout.bronze, layout.silver, day, codes)
+    notes = {day: tables["notes"].where(F.col("ingestion_date") == day).count() for day in days}
+    assert cleaned == [n for n in notes.values() if n]
+    silver.write_silver(spark, layout.bronze, layout.silver, "2024-03-01", codes)
+    assert cleaned == [n for n in notes.values() if n]
+    for day in days:
+        load(day, anew)
+    assert silver.write_silver(spark, anew.bronze, anew.silver, "2024-02-11", codes) == run
+    assert _silver_rows(spark, layout, "2024-02-11") == _silver_rows(spark, anew, "2024-02-11") == _silver_rows(spark, layout, "2024-03-01")
+    # a batch loaded again and a shorter code list
+    fewer = codes.where("code > 'K'")
+    for at in (layout, anew):
+        load("2024-01-07", at, "2024-01-14")
+    again = silver.write_silver(spark, layout.bronze, layout.silver, "2024-03-08", fewer)
+    assert silver.write_silver(spark, anew.bronze, f"{work}/c/silver", "2024-03-08", fewer) == again
+    assert _silver_rows(spark, layout, "2024-03-08") == _silver_rows(spark, StorageLayout(f"{work}/c"), "2024-03-08")
+
+
+def test_stopped_run_goes_on_after_its_last_complete_layer(spark, monkeypatch):
+    work = fresh_dir()
+    zone = _drop_zone(spark, work)
+    layout = StorageLayout(f"{work}/store")
+    run = lambda **more: run_all_layers(spark, zone["sources"], layout, "2024-01-07", zone["codes"], **more).collect()
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "clean_notes", lambda notes: notes.withColumn("note_text", F.raise_error(F.lit("stopped")).cast("string")))
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    bronze = current_parts(spark, layout.bronze)
+    resumed = run(resume=True)
+    assert current_parts(spark, layout.bronze) == bronze
+    starts = {(r.layer, str(r.batch_date)): r.starts for r in batches_read(spark, layout.root).collect()}
+    assert starts == {("bronze", "2024-01-07"): 1, ("silver", "2024-01-07"): 2, ("gold", "2024-01-07"): 1}
+    assert sorted(run(resume=True)) == sorted(run()) == sorted(resumed)
 
 
 def test_every_gold_version_is_registered(spark):
@@ -164,12 +285,12 @@ def test_run_is_idempotent_and_stops_at_the_first_failure(spark):
     assert first == again
     with pytest.raises(ValueError):
         run_all_layers(spark, zone["sources"], layout, "2024-01-14", zone["codes"], 0.9, 0.2)
-    assert not os.path.exists(f"{layout.bronze}/encounters/ingestion_date=2024-01-14")
+    dates = lambda root: {part.key for part in current_parts(spark, root)}
+    assert dates(layout.bronze) == {"2024-01-07"}
     with pytest.raises(Exception):
         run_all_layers(spark, zone["sources"], layout, "2024-01-21", f"{work}/no-such-code-list")
-    assert os.path.exists(f"{layout.bronze}/encounters/ingestion_date=2024-01-21")
-    assert not os.path.exists(f"{layout.silver}/processing_date=2024-01-21")
-    assert not os.path.exists(f"{layout.gold}/version=2024-01-21")
+    assert dates(layout.bronze) == {"2024-01-07", "2024-01-21"}
+    assert dates(layout.silver) == dates(layout.gold) == {"2024-01-07"}
 
 
 def test_registration_shows_new_partitions_and_is_repeatable(spark):
@@ -202,12 +323,13 @@ def test_upsert_reapplied_load_changes_nothing(spark):
     assert [r[3] for r in after] == ["b", "a"]
 
 
-def test_only_completed_snapshots_are_registered(spark):
+def test_registration_follows_replaced_data(spark):
     work = fresh_dir()
-    df = spark.createDataFrame([("a",)], "Id string")
-    layers.write_silver_snapshot({"encounters": df}, f"{work}/silver", "2024-03-01")
-    # a second snapshot whose write stopped before it was recorded complete
-    df.write.parquet(layers.silver_snapshot_path(f"{work}/silver", "2024-03-08", "encounters"))
-    catalog.register_silver(spark, f"{work}/silver", f"{work}/tables", "silver_partial_test", tables=["encounters"])
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS silver_partial_test.encounters").collect()]
-    assert parts == ["processing_date=2024-03-01"]
+    df = spark.createDataFrame([("a",), ("b",)], "Id string")
+    for rows in (df, df.limit(1)):
+        layers.write_silver_snapshot({"encounters": rows}, f"{work}/silver", "2024-03-01")
+        # a write that stopped before it was recorded
+        layers.write_part(df, f"{work}/silver", "encounters", "2024-03-08", layers.WHOLE_TABLE)
+        catalog.register_silver(spark, f"{work}/silver", "silver_partial_test", tables=["encounters"])
+        seen = spark.sql("SELECT processing_date, count(*) FROM silver_partial_test.encounters GROUP BY 1").collect()
+        assert [(str(r[0]), r[1]) for r in seen] == [("2024-03-01", rows.count())]
