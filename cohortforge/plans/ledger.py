@@ -4,13 +4,12 @@ they read."""
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.sources.manifest import is_missing, join_path, new_stamp
+from cohortforge.sources.manifest import add_entries, join_path, new_stamp, read_entries
 
 LEDGER = "_runs"
 STARTED, COMPLETED = "started", "completed"
@@ -32,17 +31,7 @@ class Event:
 def note(spark: SparkSession, root: str, events: Iterable[Event]) -> None:
     """Add events to the ledger under a storage root."""
     stamp = new_stamp()
-    rows = [(stamp, place, x.run_date, x.layer, x.event, x.batches, x.items) for place, x in enumerate(events)]
-    spark.createDataFrame(rows, EVENT).coalesce(1).write.parquet(join_path(root, LEDGER, stamp))
-
-
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(EVENT).option("recursiveFileLookup", "true").parquet(join_path(root, LEDGER))
-    except AnalysisException as error:
-        if not is_missing(error):
-            raise
-        return spark.createDataFrame([], EVENT)
+    add_entries(spark, join_path(root, LEDGER), ({"written_at": stamp, "place": place} | asdict(event) for place, event in enumerate(events)))
 
 
 def completed_layers(spark: SparkSession, root: str, run_date: str, layers: Iterable[str]) -> dict[str, dict[str, int]]:
@@ -51,7 +40,7 @@ def completed_layers(spark: SparkSession, root: str, run_date: str, layers: Iter
     That is each layer, in order, whose last event is its completion, as long as it
     was completed after the layer before it.
     """
-    events = _events(spark, root).where(F.col("run_date") == run_date).orderBy("written_at", "place").collect()
+    events = read_entries(spark, join_path(root, LEDGER), EVENT).where(F.col("run_date") == run_date).orderBy("written_at", "place").collect()
     last = {row.layer: (number, row) for number, row in enumerate(events)}
     found: dict[str, dict[str, int]] = {}
     before = -1
@@ -66,7 +55,7 @@ def completed_layers(spark: SparkSession, root: str, run_date: str, layers: Iter
 def batches_read(spark: SparkSession, root: str) -> DataFrame:
     """Per run date, layer and batch that the layer's last run read: run_date, layer, batch_date
     and starts, how often the layer was started for that date."""
-    starts = _events(spark, root).where(F.col("event") == STARTED).groupBy("run_date", "layer")
+    starts = read_entries(spark, join_path(root, LEDGER), EVENT).where(F.col("event") == STARTED).groupBy("run_date", "layer")
     last = starts.agg(F.max_by("batches", F.struct("written_at", "place")).alias("batches"), F.count(F.lit(1)).cast("int").alias("starts"))
     dates = last.select("run_date", "layer", F.explode("batches").alias("batch_date"), "starts")
     return dates.withColumns({name: F.col(name).cast("date") for name in ("run_date", "batch_date")})

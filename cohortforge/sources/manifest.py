@@ -1,7 +1,7 @@
 """What the storage layers hold at present.
 
 Data is always written to a new folder. It takes effect when a record of it is added to
-the layer's manifest, one small file that appears whole or not at all, so readers see the
+the layer's manifest, in one small file that appears whole or not at all, so readers see the
 old state or the new one and a write that fails changes nothing. Of several records for one
 table and key (a load date, a snapshot date, a version) the latest counts; the writers'
 clocks decide which that is.
@@ -15,13 +15,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 MANIFEST = "_manifest"
@@ -70,14 +71,25 @@ class Part:
         return sum(piece.rows for piece in self.pieces)
 
 
-def _records(spark: SparkSession, root: str) -> list:
+def add_entries(spark: SparkSession, log: str, entries: Iterable[Mapping]) -> None:
+    """Add entries to a log: one new file of JSON lines, which appears whole or not at all."""
+    if lines := [F.lit(json.dumps(entry)) for entry in entries]:
+        text = spark.range(0, 1, 1, 1).select(F.explode(F.array(*lines)).alias("value"))
+        text.write.text(join_path(log, new_stamp()))
+
+
+def read_entries(spark: SparkSession, log: str, schema: str) -> DataFrame:
+    """All entries of a log, none if nothing was added yet."""
     try:
-        found = spark.read.schema(RECORD).option("recursiveFileLookup", "true").parquet(join_path(root, MANIFEST))
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").json(log)
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        return []
-    return sorted(found.collect(), key=lambda row: row.written_at)
+        return spark.createDataFrame([], schema)
+
+
+def _records(spark: SparkSession, root: str) -> list:
+    return sorted(read_entries(spark, join_path(root, MANIFEST), RECORD).collect(), key=lambda row: row.written_at)
 
 
 def current_parts(spark: SparkSession, root: str, table: str | None = None) -> list[Part]:
@@ -92,9 +104,14 @@ def current_parts(spark: SparkSession, root: str, table: str | None = None) -> l
 def record(spark: SparkSession, root: str, parts: Iterable[Part]) -> None:
     """Put the parts into effect, all at once."""
     stamp = new_stamp()
-    rows = [(stamp, p.table, p.key, p.schema.json(), [(x.folder, x.rows, x.source) for x in p.pieces], p.counts) for p in parts]
-    if rows:
-        spark.createDataFrame(rows, RECORD).coalesce(1).write.parquet(join_path(root, MANIFEST, stamp))
+    entries = (
+        {
+            "written_at": stamp, "table_name": part.table, "key": part.key, "schema": part.schema.json(),
+            "pieces": [asdict(piece) for piece in part.pieces], "counts": part.counts,
+        }
+        for part in parts
+    )
+    add_entries(spark, join_path(root, MANIFEST), entries)
 
 
 def superseded_folders(spark: SparkSession, root: str) -> list[str]:
