@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What is looked for, in order of precedence; every entity starts after no letter or digit.
-EMAIL = r"[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Repeats are possessive, and an address starts where its run of characters does: so a long run takes one try.
+EMAIL = r"(?<![_.%+-])[\p{L}\p{N}_.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_(?:live|test)_|sk-)"
 TOKEN = rf"{PREFIX}[0-9A-Za-z_-]{{16,255}}"
@@ -26,6 +27,8 @@ SOCIAL = r"\d{3}-\d{2}-\d{4}(?!\d)"
 TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Señor", "Señora", "Madame", "Monsieur", "Господин", "Госпожа", "Κύριος", "Κυρία")
 PERSON = rf"(?:{'|'.join(x.replace('.', '[.]') for x in TITLES)})(?: \p{{Lu}}\p{{Ll}}+){{1,2}}"
 ENTITY = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join((EMAIL, TOKEN, SECRET, ACCOUNT, LONG_ADDRESS, ADDRESS, PHONE, CARD, SOCIAL, OTHER_PHONE, PERSON))})"
+# Country codes of one, two and three digits.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 MOST_CLASHES = 10_000
 
 
@@ -97,7 +100,7 @@ def _is_card(value: Column) -> Column:
 
 def _lead(value: Column) -> Column:
     """What stays of a number: the country code, and the first digit with what is before."""
-    return F.regexp_extract(value, r"^(?:\+\d{1,3}[ .(-]+)?\D*\d", 0)
+    return F.regexp_extract(value, rf"^(?:{COUNTRY})?\D*\d", 0)
 
 
 def _digits(value: Column) -> Column:
@@ -161,6 +164,18 @@ def _syllables(digest: Column, last: Column) -> Column:
     return F.initcap(F.concat(name, last))
 
 
+def _name(digest: Column, old: Column) -> Column:
+    return _syllables(digest, old.substr(F.length(old), F.lit(1)))
+
+
+def _other_mentions(text: Column, entities: Column) -> Column:
+    """A pattern for the names that a text gives after a title, wherever they stand; NULL if none."""
+    persons = F.filter(entities, lambda x: x.rlike(f"^(?:{PERSON})$"))
+    names = F.array_distinct(F.flatten(F.transform(persons, lambda x: F.slice(F.split(x, " "), 2, 2))))
+    whole = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(F.size(names) > 0, whole)
+
+
 def _surrogates(key: str, values: Column, attempts: dict[str, int]) -> Column:
     """A surrogate for each value of an array."""
     tries = F.create_map(*(F.lit(x) for item in attempts.items() for x in item)) if attempts else None
@@ -173,7 +188,7 @@ def _surrogates(key: str, values: Column, attempts: dict[str, int]) -> Column:
         email = F.concat(letters(low, 16), F.lit("@"), letters(F.split(low, "@")[1], 8), F.lit(".example.com"))
         address = F.concat_ws(".", *(F.shiftright(pair[s], n).bitwiseAND(255).cast("string") for s, n in (("left", 8), ("left", 0), ("right", 8), ("right", 0))))
         words = F.split(value, " ")
-        named = F.transform(F.slice(words, 2, 2), lambda w: _syllables(of(w), w.substr(F.length(w), F.lit(1))))
+        named = F.transform(F.slice(words, 2, 2), lambda w: _name(of(w), w))
         person = F.concat_ws(" ", words[0], F.array_join(named, " "))
         return (
             F.when(value.contains("@"), email)
@@ -231,13 +246,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     final letter, and with them their gender. Surrogates that two entities would share
     are found over the whole corpus and drawn again.
 
+    Once a text gives a name after a title, its words are replaced wherever they stand in that text.
+
     Returns the columns of ``docs`` with ``text`` changed, and ``n_replaced``, which
     replaces a column of that name. A null text stays null with 0 replaced; a text without
     entities stays as it is; repeated rows change alike; an empty table stays empty.
     """
     attempts = _clashes(docs, key)
-    found = docs.drop("n_replaced").withColumn("_entities", _entities(F.col("text")))
-    fresh = F.concat(_surrogates(key, F.col("_entities"), attempts), F.array(F.lit("")))
-    changed = F.array_join(F.zip_with(F.split("text", ENTITY, -1), fresh, lambda a, b: F.concat(a, b)), "")
-    count = F.coalesce(F.size("_entities"), F.lit(0))
-    return found.withColumns({"text": F.when(count > 0, changed).otherwise(F.col("text")), "n_replaced": count}).drop("_entities")
+    columns = [name for name in docs.columns if name != "n_replaced"]
+    text = F.col("text")
+    found = docs.select(*columns, _entities(text).alias("_entities"))
+    # Between the entities, names are looked for that the text gives after a title.
+    found = found.withColumn("_names", _other_mentions(text, F.col("_entities")))
+    found = found.withColumn("_between", F.when(F.size("_entities") > 0, F.split(text, ENTITY, -1)))
+    mentions = lambda part: F.regexp_extract_all(part, F.col("_names"), F.lit(0))
+    name = lambda old: _name(_digest(key, old, F.lit(0)), old)
+    joined = lambda parts, fresh: F.array_join(F.zip_with(parts, F.concat(fresh, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    renamed = F.transform("_between", lambda part: joined(F.split(part, F.col("_names"), -1), F.transform(mentions(part), name)))
+    between = F.when(F.col("_names").isNotNull(), renamed).otherwise(F.col("_between"))
+    more = F.aggregate("_between", F.lit(0), lambda n, part: n + F.size(mentions(part)))
+    changed = joined(between, _surrogates(key, F.col("_entities"), attempts))
+    count = F.coalesce(F.size("_entities"), F.lit(0)) + F.when(F.col("_names").isNotNull(), more).otherwise(0)
+    return found.select(*(F.when(count > 0, changed).otherwise(text).alias(x) if x == "text" else F.col(f"`{x}`") for x in columns), count.alias("n_replaced"))
