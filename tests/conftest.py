@@ -29,6 +29,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[8]")
         .appName("cohortforge-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
