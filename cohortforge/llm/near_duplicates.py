@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge.llm.components import connected_components
-from cohortforge.llm.counts import BUCKETS, class_counts
 from cohortforge.llm.words import Words, mix, sliced
 
 SHINGLE = 5
@@ -19,6 +19,7 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 PLACES = BANDS * ROWS
 ROUNDING = 1e-9
+BLOCK_TEXTS = 128
 SIGNED = "doc_id long, text_key binary, bands array<long>"
 
 
@@ -121,77 +122,94 @@ def _checked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_similar(least), "a long, b long, alike boolean").checkpoint()
 
 
-def _count_shingles(batches: Iterable[pa.RecordBatch], found: dict[str, np.ndarray]) -> None:
-    for batch in sliced(batches):
-        _owner, shingle, _weight = weighted_shingles(Words(batch.column("text")))
-        found["all"] = found.get("all", 0) + np.bincount(_bucket(shingle), minlength=BUCKETS)
-
-
-def _bucket(shingle: np.ndarray) -> np.ndarray:
-    return (shingle >> np.uint64(44 - 16)).astype(np.int64)
+class _Shingled:
+    """Texts as sorted shingles with their weights."""
 
+    def __init__(self, rows: pa.RecordBatch):
+        self.id, self.group = rows.column("id").to_pylist(), rows.column("group").to_pylist()
+        owner, self.shingle, self.weight = weighted_shingles(Words(rows.column("text")))
+        self.edges = np.searchsorted(owner, np.arange(len(rows) + 1))
+        self.owner = owner
+        self.total = np.maximum(np.bincount(owner, self.weight, len(rows)), 1)
 
-def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
-    """(id, shingle, before): the shingles of each text in one order for all texts, rare
-    ones first, with the share of the text's weight that lies before them. Similar texts
-    have at least ``least`` of their weights in common, so the first common shingle has at
-    most the rest before it, and later ones are left out."""
-    common = class_counts(texts.select("text"), _count_shingles).get("all", np.zeros(BUCKETS, np.int64))
+    def text(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        part = slice(self.edges[i], self.edges[i + 1])
+        return self.shingle[part], self.weight[part]
 
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = Words(batch.column("text"))
-            owner, shingle, weight = weighted_shingles(words)
-            order = np.lexsort((shingle, common[_bucket(shingle)], owner))
-            owner, shingle, weight = owner[order], shingle[order], weight[order]
-            upto = np.concatenate(([0], np.cumsum(weight)))
-            edges = np.searchsorted(owner, np.arange(len(words) + 1))
-            before = (upto[:-1] - upto[edges[owner]]) / (upto[edges[owner + 1]] - upto[edges[owner]])
-            first = before <= 1 - least + ROUNDING
-            ids = batch.column("doc_id").take(pa.array(owner[first]))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(shingle[first].view(np.int64)), pa.array(before[first])], ["id", "shingle", "before"])
 
-    return texts.select("doc_id", "text").mapInArrow(rare, "id long, shingle long, before double")
+def _similar_in_block(least: float):
+    """Compare some texts with others of different groups; one link to each group is enough.
 
+    If shares x and y of two texts' weights are in common, their similarity is at most
+    1 / (1 / x + 1 / y - 1). Sums over common shingles give x and y for a text and all
+    of a block at once, and few pairs are left to judge exactly.
+    """
 
-def _candidates(texts: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b), a > b, of different groups that can be similar by their rare shingles.
-
-    If shares x and y of two texts' weights lie outside what they have in common, their
-    similarity is at most 1 / (1 / (1 - x) + 1 / (1 - y) - 1).
+    def compare(rows: pa.Table) -> pa.Table:
+        few, many = rows.filter(rows["outside"]), rows.filter(pc.invert(rows["outside"]))
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        if len(few) and len(many):
+            block = _Shingled(few.combine_chunks().to_batches()[0])
+            order = np.argsort(block.shingle, kind="stable")
+            shingle, weight, owner = block.shingle[order], block.weight[order], block.owner[order]
+            for batch in sliced(many.to_batches()):
+                others = _Shingled(batch)
+                for i, (id_, group) in enumerate(zip(others.id, others.group, strict=True)):
+                    keys, weights = others.text(i)
+                    low, high = np.searchsorted(shingle, keys, "left"), np.searchsorted(shingle, keys, "right")
+                    at = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange((high - low).sum())
+                    x = np.bincount(owner[at], weight[at], len(block.id)) / block.total
+                    y = np.bincount(owner[at], np.repeat(weights, high - low), len(block.id)) / others.total[i]
+                    with np.errstate(divide="ignore"):
+                        may = np.flatnonzero(1 / x + 1 / y - 1 <= 1 / least + ROUNDING)
+                    for k in may:
+                        if block.group[k] != group and (block.id[k], group) not in found and probability_jaccard(block.text(k), (keys, weights)) >= least:
+                            found[block.id[k], group] = block.id[k], id_
+        ends = list(found.values())
+        return pa.table({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
+
+    return compare
+
+
+def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between texts that share a hub but are not linked through it.
+
+    All texts near one hub are a cluster. Its largest group is linked already, so only the
+    texts outside it are compared with the others, in blocks: a text is sent once for
+    each block of such texts, not for each text.
     """
-    rare = _rare_shingles(texts, least).join(groups, F.col("id") == F.col("node"), "left")
-    rare = rare.select("id", "shingle", "before", F.coalesce("component", "id").alias("group")).checkpoint()
-    most = 1 + 1 / least + ROUNDING
-    one = rare.filter(2 / (1 - F.col("before")) <= most).select("shingle", *(F.col(x).alias(f"{x}_1") for x in ("id", "before", "group")))
-    can = (F.col("group") != F.col("group_1")) & (1 / (1 - F.col("before")) + 1 / (1 - F.col("before_1")) <= most)
-    once = F.struct("before_1", "id_1") < F.struct("before", "id")
-    pairs = one.join(rare, "shingle").filter(can & once)
-    return pairs.select(F.greatest("id", "id_1").alias("a"), F.least("id", "id_1").alias("b")).distinct()
+    groups = connected_components(links).select(F.col("node").alias("id"), "component")
+    clusters = near.union(near.select("hub", F.col("hub").alias("id"))).distinct().join(groups, "id", "left")
+    clusters = clusters.select("hub", "id", F.coalesce("component", "id").alias("group")).checkpoint()
+    sizes = clusters.groupBy("hub", "group").agg(F.count("*").alias("n")).groupBy("hub")
+    sizes = sizes.agg(F.max(F.struct("n", "group")).alias("core"), F.sum("n").alias("n")).filter("n > core.n")
+    many = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
+    sizes = sizes.select("hub", F.col("core.group").alias("core"), many(F.col("n") - F.col("core.n")).alias("blocks"), many(F.col("n")).alias("parts"))
+    split = clusters.join(sizes, "hub").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sent = lambda rows, outside, block, part: rows.select("hub", "id", "group", "text", F.lit(outside).alias("outside"), block.alias("block"), part.alias("part"))
+    outside = sent(split.filter("group <> core"), True, own("blocks"), every("parts"))
+    blocks = outside.union(sent(split, False, every("blocks"), own("parts"))).groupBy("hub", "block", "part")
+    return blocks.applyInArrow(_similar_in_block(least), "a long, b long")
 
 
 def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Checked pairs (a, b) of similar texts, enough to connect all that are similar.
+    """Links (a, b) between similar texts, enough to connect all that are similar.
 
-    In each bucket, the members (key, id) are compared with one of them, the hub. That
-    settles buckets of two and those whose members are all linked by then. The texts of
-    the other buckets are joined on their rare shingles.
+    In each bucket, the members (key, id) are compared with one of them, the hub. That is
+    the text with most neighbours over all buckets: the one that others are copies of, if
+    it is there, and so most are linked at once.
     """
-    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    near = members.join(hubs, "key").filter("id <> hub").checkpoint()
-    checked = _checked(near.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), texts, least)
+    sizes = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = members.join(sizes, "key").checkpoint()
+    neighbours = shared.groupBy("id").agg(F.sum("n").alias("neighbours"))
+    hubs = shared.join(neighbours, "id").groupBy("key").agg(F.max_by("id", F.struct("neighbours", "id")).alias("hub"))
+    near = shared.join(hubs, "key").filter("id <> hub").groupBy("hub", "id").agg(F.max("n").alias("n")).checkpoint()
+    checked = _checked(near.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts, least)
     links = checked.filter("alike").select("a", "b")
-    failed = checked.filter("not alike").select("a", "b")
-    larger = near.filter("n > 2")
-    if larger.join(failed, (F.col("id") == F.col("a")) & (F.col("hub") == F.col("b")), "left_semi").isEmpty():
-        return links
-    groups = connected_components(links).checkpoint()
-    of = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"{x}_group"))
-    apart = F.coalesce("id_group", "id") != F.coalesce("hub_group", "hub")
-    open_ = larger.join(of("id"), "id", "left").join(of("hub"), "hub", "left").filter(apart).select("key").distinct()
-    left = larger.join(open_, "key", "left_semi").select(F.explode(F.array("id", "hub")).alias("doc_id")).distinct()
-    pairs = _candidates(texts.join(left, "doc_id", "left_semi").checkpoint(), groups, least).join(failed, ["a", "b"], "left_anti")
-    return links.union(_checked(pairs, texts, least).filter("alike").select("a", "b"))
+    more = _links_between_groups(near.filter("n > 2").select("hub", "id"), links, texts, least)
+    return links.union(more).checkpoint()
 
 
 def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
