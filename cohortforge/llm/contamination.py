@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortforge.llm.words import Words, mix, sliced
+from cohortforge.llm.words import Words, byte_codes, members, mix, sliced, window_hashes
 
 MOST_EDITS = 0.1
 # A walk of 48 steps passes about 24 bytes; each of 4 samples reads 16 of its steps.
 STEPS, SAMPLES, SAMPLED = 48, 4, 16
 ANCHOR_BYTES = 32
+# Shorter items have too few words for walks to be sure of one without edits around it.
+SHORT_BYTES = 80
 ITEMS_AT_ONCE = 20_000
 RESULT = "doc_id long, item_id long, edits int, end_byte long"
 
@@ -72,15 +74,20 @@ def edits_within(item: bytes, text: bytes) -> tuple[int, int]:
 
 
 class Items:
-    """Benchmark items and the keys of the walks from each of their words."""
+    """Benchmark items and the keys of the walks from each of their words.
 
-    def __init__(self, rows: list[tuple[int, str]]):
+    A short item is cut into one part more than it may have edits, so one part at least is
+    in any copy as it is. These parts are looked up at every byte of a text.
+    """
+
+    def __init__(self, rows: list[tuple[int, str]], most_edits: float):
         words = Words(pa.array([text for _, text in rows], pa.string()))
         data = _plain(words)
         self.ids = [i for i, _ in rows]
         self.texts = [data[a : b - 1].tobytes() for a, b in zip(words.offset[:-1], words.offset[1:], strict=True)]
         owner = words.text_of_word()
-        room = words.offset[1:][owner] - words.start >= ANCHOR_BYTES
+        long_ = np.array([len(text) >= SHORT_BYTES for text in self.texts], bool)
+        room = (words.offset[1:][owner] - words.start >= ANCHOR_BYTES) & long_[owner]
         starts, owner = words.start[room], owner[room]
         keys = _walk_keys(data, starts).reshape(-1)
         order = np.argsort(keys)
@@ -91,6 +98,25 @@ class Items:
         self.bits = np.uint64(64 - bits)
         self.may = np.zeros(1 << bits, dtype=bool)
         self.may[self.keys >> self.bits] = True
+        parts: dict[int, list[tuple[int, int, int]]] = {}
+        for item, text in enumerate(self.texts):
+            if 0 < len(text) < SHORT_BYTES:
+                size = len(text) // (int(most_edits * len(text)) + 1)
+                hashes = window_hashes(byte_codes(np.frombuffer(text, np.uint8)), size)
+                parts.setdefault(size, []).extend((int(hashes[at]), item, at) for at in range(0, len(text) - size + 1, size))
+        self.parts = {size: sorted(found) for size, found in parts.items()}
+
+    def parts_in(self, data: np.ndarray) -> set[tuple[int, int]]:
+        """(item, place where it would begin) for each part of a short item in the data."""
+        found = set()
+        codes = byte_codes(data) if self.parts else data
+        for size, parts in self.parts.items():
+            hashes, keys = window_hashes(codes, size), np.array([key for key, _, _ in parts], np.uint64)
+            at = np.flatnonzero(members(hashes, np.unique(keys)))
+            low, high = np.searchsorted(keys, hashes[at], "left"), np.searchsorted(keys, hashes[at], "right")
+            for begin, first, last in zip(at.tolist(), low.tolist(), high.tolist(), strict=True):
+                found.update((item, begin - shift) for _, item, shift in parts[first:last])
+        return found
 
     def candidates(self, keys: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """(item, place where it would begin) for words whose walk agrees with an item's."""
@@ -110,7 +136,7 @@ def _leaks(items: Items, most_edits: float):
             words = Words(batch.column("text"))
             data = _plain(words)
             ids, best = batch.column("doc_id"), {}
-            for item, begin in sorted(items.candidates(_walk_keys(data, words.start), words.start)):
+            for item, begin in sorted(items.candidates(_walk_keys(data, words.start), words.start) | items.parts_in(data)):
                 text = items.texts[item]
                 doc = int(np.searchsorted(words.offset, begin + len(text) // 2, side="right")) - 1
                 if not 0 <= doc < len(words) or best.get((doc, item), (1, 0))[0] == 0:
@@ -143,20 +169,21 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, most_edits: float
     the documents and of the items; samples of their steps are looked up, and a window of
     the item's size around each agreement is checked by its exact edit distance. Case and
     the kind of white space do not count. An item is found from any of its words, so edits
-    elsewhere do not hide it.
+    elsewhere do not hide it. Items under 80 bytes are found from exact parts instead, which
+    misses none.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other
     columns are ignored. Returns (doc_id, item_id, edits, end_byte) for each pair found;
     clean documents have no row. Items go to all tasks in blocks of 20,000, each against all
-    documents. Null texts hold and match nothing, nor do items under 32 bytes; repeated
+    documents. Null and empty texts hold and match nothing; repeated
     rows and items are each reported; an empty table on either side gives an empty result.
     """
-    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.octet_length("text") >= ANCHOR_BYTES)
+    rows = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter(F.octet_length("text") > 0)
     blocks = max(1, -(-rows.count() // ITEMS_AT_ONCE))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = None
     for block in range(blocks):
         items = [tuple(r) for r in rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        part = texts.mapInArrow(_leaks(Items(items), most_edits), RESULT)
+        part = texts.mapInArrow(_leaks(Items(items, most_edits), most_edits), RESULT)
         found = part if found is None else found.union(part)
     return found
