@@ -22,36 +22,53 @@ from cohortforge.llm.quality import score_quality
 from cohortforge.llm.queries import MIX_SHARE, SOURCE_WEIGHTS, SURROGATE_KEY, table, trusted_documents
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Id and text, and all other columns as one, so that their names can't meet those of a stage."""
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text"))
+    return docs.select("doc_id", "text", others.alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.select(*(F.col("text" if name == "text" else f"others.`{name}`").alias(name) for name in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules or are toxic."""
-    scored = score_quality(docs, trusted_documents(spark, root), toxicity=table(spark, root, "labels"))
-    return scored.filter("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules or are toxic. Null and empty texts fail;
+    repeated rows are judged alike; an empty table stays empty. Columns stay as they are."""
+    scored = score_quality(_packed(docs), trusted_documents(spark, root), toxicity=table(spark, root, "labels"))
+    return _unpacked(scored.filter("kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least id of each class of near duplicates, and one row
     of it. Rows with one id but different texts are different documents. Documents without
-    an id can't be compared and stay."""
-    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    classes = near_duplicate_classes(keyed.select(F.col("_key").alias("doc_id"), "text")).withColumnRenamed("doc_id", "_key")
-    placed = classes.join(keyed.select("_key", F.col("doc_id").alias("id")).distinct(), "_key").checkpoint()
-    firsts = placed.groupBy("class_id").agg(F.min(F.struct("id", "_key")).alias("first")).select(F.col("first._key").alias("_key"))
-    others = placed.join(firsts, "_key", "left_anti").select("_key")
-    alone = F.when(F.col("_key").isNull(), F.monotonically_increasing_id())
-    left = keyed.join(others, "_key", "left_anti").withColumn("_alone", alone)
-    return left.dropDuplicates(["_key", "_alone"]).select(*docs.columns)
+    an id can't be compared and stay, null texts are alone, and an empty table stays empty.
+    Columns stay as they are."""
+    key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")).alias("key")
+    keyed = docs.select(key, F.struct("*").alias("document"))
+    ids = docs.select(key, F.col("doc_id").alias("id")).distinct()
+    classes = near_duplicate_classes(docs.select(key.alias("doc_id"), "text")).withColumnRenamed("doc_id", "key")
+    placed = classes.join(ids, "key").checkpoint()
+    firsts = placed.groupBy("class_id").agg(F.min(F.struct("id", "key")).alias("first")).select(F.col("first.key").alias("key"))
+    others = placed.join(firsts, "key", "left_anti").select("key")
+    alone = F.when(F.col("key").isNull(), F.monotonically_increasing_id())
+    left = keyed.join(others, "key", "left_anti").withColumn("alone", alone)
+    return left.dropDuplicates(["key", "alone"]).select("document.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    leaks = find_contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), table(spark, root, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item. Null and empty texts stay, repeated rows
+    stay or go together, and an empty table stays empty. Columns stay as they are."""
+    key = F.xxhash64("doc_id", "text").alias("key")
+    leaks = find_contamination(docs.select(key.alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("key")).distinct()
+    return docs.select(key, F.struct("*").alias("document")).join(leaks, "key", "left_anti").select("document.*")
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Put surrogates in place of personal data."""
-    return replace_personal_data(docs, SURROGATE_KEY).select(*docs.columns)
+    """Put surrogates in place of personal data. Every row stays; null texts stay null,
+    repeated rows change alike, and an empty table stays empty. Other columns stay as they are."""
+    return _unpacked(replace_personal_data(_packed(docs), SURROGATE_KEY), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
