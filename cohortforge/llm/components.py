@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of the edges (a, b); a component's id is its least
     node. Each turn maps a node to its first neighbour and contracts the graph. The order is
-    that of the ids in even turns, which suits stars, and a new random one in odd turns,
+    that of the ids in two turns, which suits stars, and a new random one in each third,
     which shortens paths. Turns are checkpointed."""
     steps: list[DataFrame] = []
     edges = edges.select("a", "b").filter("a <> b")
     while True:
         turn = len(steps)
-        place = F.xxhash64(F.lit(turn), "b") if turn % 2 else F.lit(0).cast("long")
+        place = F.xxhash64(F.lit(turn), "b") if turn % 3 == 2 else F.lit(0).cast("long")
         both = edges.union(edges.select("b", "a")).union(edges.select("a", "a")).union(edges.select("b", "b")).toDF("a", "b")
         parent = both.groupBy(F.col("a").alias("node")).agg(F.min(F.struct(place.alias("place"), "b")).alias("first"))
         parent = parent.select("node", F.col("first.b").alias("component")).checkpoint()

@@ -126,7 +126,7 @@ class _Shingled:
     """Texts as sorted shingles with their weights."""
 
     def __init__(self, rows: pa.RecordBatch):
-        self.id, self.group = rows.column("id").to_pylist(), rows.column("group").to_pylist()
+        self.group = rows.column("group").to_pylist()
         owner, self.shingle, self.weight = weighted_shingles(Words(rows.column("text")))
         self.edges = np.searchsorted(owner, np.arange(len(rows) + 1))
         self.owner = owner
@@ -138,7 +138,7 @@ class _Shingled:
 
 
 def _similar_in_block(least: float):
-    """Compare some texts with others of different groups; one link to each group is enough.
+    """Link some texts' groups with the groups of others that are similar to them.
 
     If shares x and y of two texts' weights are in common, their similarity is at most
     1 / (1 / x + 1 / y - 1). Sums over common shingles give x and y for a text and all
@@ -147,39 +147,38 @@ def _similar_in_block(least: float):
 
     def compare(rows: pa.Table) -> pa.Table:
         few, many = rows.filter(rows["outside"]), rows.filter(pc.invert(rows["outside"]))
-        found: dict[tuple[int, int], tuple[int, int]] = {}
+        found: set[tuple[int, int]] = set()
         if len(few) and len(many):
             block = _Shingled(few.combine_chunks().to_batches()[0])
             order = np.argsort(block.shingle, kind="stable")
             shingle, weight, owner = block.shingle[order], block.weight[order], block.owner[order]
             for batch in sliced(many.to_batches()):
                 others = _Shingled(batch)
-                for i, (id_, group) in enumerate(zip(others.id, others.group, strict=True)):
+                for i, group in enumerate(others.group):
                     keys, weights = others.text(i)
                     low, high = np.searchsorted(shingle, keys, "left"), np.searchsorted(shingle, keys, "right")
                     at = np.repeat(low - np.concatenate(([0], np.cumsum(high - low)[:-1])), high - low) + np.arange((high - low).sum())
-                    x = np.bincount(owner[at], weight[at], len(block.id)) / block.total
-                    y = np.bincount(owner[at], np.repeat(weights, high - low), len(block.id)) / others.total[i]
+                    x = np.bincount(owner[at], weight[at], len(block.group)) / block.total
+                    y = np.bincount(owner[at], np.repeat(weights, high - low), len(block.group)) / others.total[i]
                     with np.errstate(divide="ignore"):
                         may = np.flatnonzero(1 / x + 1 / y - 1 <= 1 / least + ROUNDING)
                     for k in may:
-                        if block.group[k] != group and (block.id[k], group) not in found and probability_jaccard(block.text(k), (keys, weights)) >= least:
-                            found[block.id[k], group] = block.id[k], id_
-        ends = list(found.values())
-        return pa.table({"a": pa.array([a for a, _ in ends], pa.int64()), "b": pa.array([b for _, b in ends], pa.int64())})
+                        link = block.group[k], group
+                        if link[0] != group and link not in found and probability_jaccard(block.text(k), (keys, weights)) >= least:
+                            found.add(link)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return compare
 
 
-def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links between texts that share a hub but are not linked through it.
+def _links_between_groups(near: DataFrame, groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between groups that have similar texts near one hub.
 
     All texts near one hub are a cluster. Its largest group is linked already, so only the
     texts outside it are compared with the others, in blocks: a text is sent once for
     each block of such texts, not for each text.
     """
-    groups = connected_components(links).select(F.col("node").alias("id"), "component")
-    clusters = near.union(near.select("hub", F.col("hub").alias("id"))).distinct().join(groups, "id", "left")
+    clusters = near.union(near.select("hub", F.col("hub").alias("id"))).distinct().join(groups.withColumnRenamed("node", "id"), "id", "left")
     clusters = clusters.select("hub", "id", F.coalesce("component", "id").alias("group")).checkpoint()
     sizes = clusters.groupBy("hub", "group").agg(F.count("*").alias("n")).groupBy("hub")
     sizes = sizes.agg(F.max(F.struct("n", "group")).alias("core"), F.sum("n").alias("n")).filter("n > core.n")
@@ -188,14 +187,14 @@ def _links_between_groups(near: DataFrame, links: DataFrame, texts: DataFrame, l
     split = clusters.join(sizes, "hub").join(texts.withColumnRenamed("doc_id", "id"), "id")
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    sent = lambda rows, outside, block, part: rows.select("hub", "id", "group", "text", F.lit(outside).alias("outside"), block.alias("block"), part.alias("part"))
+    sent = lambda rows, outside, block, part: rows.select("hub", "group", "text", F.lit(outside).alias("outside"), block.alias("block"), part.alias("part"))
     outside = sent(split.filter("group <> core"), True, own("blocks"), every("parts"))
     blocks = outside.union(sent(split, False, every("blocks"), own("parts"))).groupBy("hub", "block", "part")
     return blocks.applyInArrow(_similar_in_block(least), "a long, b long")
 
 
-def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links (a, b) between similar texts, enough to connect all that are similar.
+def _groups(members: DataFrame, texts: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """(node, component) of texts linked through one hub, and of such groups linked later.
 
     In each bucket, the members (key, id) are compared with one of them, the hub. That is
     the text with most neighbours over all buckets: the one that others are copies of, if
@@ -207,9 +206,9 @@ def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     hubs = shared.join(neighbours, "id").groupBy("key").agg(F.max_by("id", F.struct("neighbours", "id")).alias("hub"))
     near = shared.join(hubs, "key").filter("id <> hub").groupBy("hub", "id").agg(F.max("n").alias("n")).checkpoint()
     checked = _checked(near.select(F.col("id").alias("a"), F.col("hub").alias("b")), texts, least)
-    links = checked.filter("alike").select("a", "b")
-    more = _links_between_groups(near.filter("n > 2").select("hub", "id"), links, texts, least)
-    return links.union(more).checkpoint()
+    groups = connected_components(checked.filter("alike").select("a", "b")).checkpoint()
+    more = _links_between_groups(near.filter("n > 2").select("hub", "id"), groups, texts, least)
+    return groups, connected_components(more.checkpoint())
 
 
 def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -232,7 +231,7 @@ def near_duplicate_classes(docs: DataFrame, least_similarity: float = LEAST_SIMI
     firsts = signed.filter("text_key is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"), F.max("bands").alias("bands")).checkpoint()
     members = firsts.select(F.explode("bands").alias("key"), F.col("first").alias("id"))
     kept = texts.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
-    found = connected_components(_links(members, kept, least_similarity))
-    named = firsts.select("text_key", "first").join(found, F.col("first") == F.col("node"), "left")
-    named = named.select(F.col("text_key").alias("key"), F.coalesce("component", "first").alias("class_id"))
+    named = firsts.select(F.col("text_key").alias("key"), F.col("first").alias("class_id"))
+    for found in _groups(members, kept, least_similarity):
+        named = named.join(found, F.col("class_id") == F.col("node"), "left").select("key", F.coalesce("component", "class_id").alias("class_id"))
     return signed.join(named, F.col("text_key") == F.col("key"), "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
