@@ -19,8 +19,7 @@ PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
 # Bits of the filter of frequent pairs: 8 MB at any size of the corpus.
 FILTER_BITS = 26
-WINDOW_BYTES = 4 << 20
-PAIRS_AT_ONCE = 1 << 22
+PAIRS_AT_ONCE = 1 << 21
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BREAK, _SEPARATOR = byte_set(_PIECE_ENDS), byte_set(_PIECE_ENDS + b" \t")
 _LEAD = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -88,7 +87,7 @@ def _lead_windows(frequent: np.ndarray):
     with empty words, where its piece ends or two words are no frequent pair."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, limit=WINDOW_BYTES):
+        for batch in sliced(batches):
             words = _Pieces(batch)
             total = len(words.start)
             if not total:
