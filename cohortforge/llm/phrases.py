@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -20,6 +21,8 @@ NO_LANGUAGE = "und"
 # Bits of the filter of frequent pairs: 8 MB at any size of the corpus.
 FILTER_BITS = 26
 PAIRS_AT_ONCE = 1 << 21
+# Windows are summed by length, as ROLLUP would also sum the padding of short ones.
+LENGTHS = ((1, 1), (2, 2), (3, LONGEST))
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BREAK, _SEPARATOR = byte_set(_PIECE_ENDS), byte_set(_PIECE_ENDS + b" \t")
 _LEAD = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -82,9 +85,10 @@ def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     return found
 
 
-def _lead_windows(frequent: np.ndarray):
-    """Count, for every word, the window of five that it leads. A window ends early, padded
-    with empty words, where its piece ends or two words are no frequent pair."""
+def _lead_windows(frequent: np.ndarray, shortest: int, longest: int):
+    """Count, for every word, the window of five that it leads, if that has ``shortest`` to
+    ``longest`` words. A window ends early, padded with empty words, where its piece ends or
+    two words are no frequent pair."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -104,7 +108,9 @@ def _lead_windows(frequent: np.ndarray):
                 inside &= goes_on[k - 1 : k - 1 + total]
                 length += inside
                 window = np.where(inside, mix(window * np.uint64(3) + padded[k : k + total]), window)
-            _keys, first, n = np.unique(window, return_index=True, return_counts=True)
+            chosen = np.flatnonzero((length >= shortest) & (length <= longest))
+            _keys, first, n = np.unique(window[chosen], return_index=True, return_counts=True)
+            first = chosen[first]
             strings, length = words.strings(), length[first]
             columns = [
                 pc.fill_null(strings.take(pa.array(first + k, mask=length <= k)), "").cast(pa.string()) for k in range(LONGEST)
@@ -125,10 +131,14 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
     frequent = _frequent_pairs(texts, least)
     schema = f"lang string, {', '.join(f'{w} string' for w in _LEAD)}, n long"
-    sums = texts.mapInArrow(_lead_windows(frequent), schema).rollup("lang", *_LEAD).agg(F.sum("n").alias("n"))
-    words = F.array_compact(F.array(*_LEAD))
-    whole = (F.size("words") == 0) | ((F.get("words", F.size("words") - 1) != "") & (F.col("n") >= least))
-    return sums.filter("lang is not null").select("lang", words.alias("words"), "n").filter(whole)
+    counts = []
+    for shortest, longest in LENGTHS:
+        lead = _LEAD[:longest]
+        sums = texts.mapInArrow(_lead_windows(frequent, shortest, longest), schema).rollup("lang", *lead).agg(F.sum("n").alias("n"))
+        rows = sums.filter("lang is not null").select("lang", F.array_compact(F.array(*lead)).alias("words"), "n")
+        counts.append(rows.filter((F.size("words") == 0) | (F.get("words", F.size("words") - 1) != "")))
+    total = reduce(DataFrame.union, counts).groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    return total.filter((F.size("words") == 0) | (F.col("n") >= least))
 
 
 def mine_phrases(docs: DataFrame, least: int = LEAST_COUNT, absorbed_percent: int = 100, most: int = PHRASES_PER_LANGUAGE) -> DataFrame:
