@@ -18,9 +18,11 @@ LONGEST = 5
 LEAST_COUNT = 100
 PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
-# Bits of the filter of frequent pairs: 8 MB at any size of the corpus.
+# Bits of a filter of frequent runs: 8 MB at any size of the corpus.
 FILTER_BITS = 26
-PAIRS_AT_ONCE = 1 << 21
+# Bits of the keys that runs are counted by; runs that share one only lengthen windows.
+KEY_BITS = 40
+RUNS_AT_ONCE = 1 << 21
 # Windows are summed by length, as ROLLUP would also sum the padding of short ones.
 LENGTHS = ((1, 1), (2, 2), (3, LONGEST))
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -44,22 +46,53 @@ class _Pieces(Words):
         codes = [int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in found.dictionary.to_pylist()]
         return np.array(codes, np.uint64)[found.indices.to_numpy()][self.text]
 
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, key) of every two consecutive words of a piece."""
-        at = np.flatnonzero(self.followed)
-        return at, mix(self.hash[at] * np.uint64(3) + self.hash[at + 1] + self.language_codes()[at])
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, key) of every ``size`` consecutive words of a piece."""
+        last = len(self.start) - size + 1
+        inside = np.ones(max(last, 0), bool)
+        for k in range(size - 1):
+            inside &= self.followed[k : k + len(inside)]
+        at = np.flatnonzero(inside)
+        key = self.language_codes()[at] + np.uint64(size)
+        for k in range(size):
+            key = mix(key * np.uint64(3) + self.hash[at + k])
+        return at, key >> np.uint64(64 - KEY_BITS)
 
 
-def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pair's key and number, summed over many texts before they leave the task."""
-    held: list[np.ndarray] = []
-    for batch in sliced(batches):
-        held.append(_Pieces(batch).pairs()[1])
-        if sum(map(len, held)) > PAIRS_AT_ONCE:
+def _is_held(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter has the place of each key."""
+    place = keys >> np.uint64(KEY_BITS - FILTER_BITS)
+    return ((found[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _frequent_starts(words: _Pieces, found: np.ndarray, size: int) -> np.ndarray:
+    """For each word, whether it starts a run of ``size`` words that the filter has."""
+    at, keys = words.runs(size)
+    starts = np.zeros(len(words.start) + LONGEST, bool)
+    starts[at[_is_held(found, keys)]] = True
+    return starts
+
+
+def _counted_runs(size: int, pairs: np.ndarray | None):
+    """Count the runs of ``size`` words, of three only those made of frequent pairs. Each
+    key's number is summed over many texts before it leaves the task."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in sliced(batches):
+            words = _Pieces(batch)
+            at, keys = words.runs(size)
+            if pairs is not None:
+                frequent = _frequent_starts(words, pairs, 2)
+                keys = keys[frequent[at] & frequent[at + 1]]
+            held.append(keys)
+            if sum(map(len, held)) > RUNS_AT_ONCE:
+                yield _tally(held)
+                held = []
+        if held:
             yield _tally(held)
-            held = []
-    if held:
-        yield _tally(held)
+
+    return counted
 
 
 def _tally(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -67,14 +100,14 @@ def _tally(held: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap that has the places of all pairs found ``least`` times, and few others.
+def _frequent_runs(docs: DataFrame, least: int, size: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """A bitmap that has the places of all runs of ``size`` words found ``least`` times, and few others.
 
-    Its size is fixed. On a corpus with so many frequent pairs that it fills up, windows
+    Its size is fixed. On a corpus with so many frequent runs that it fills up, windows
     get longer than they need be, but no count changes.
     """
-    counts = docs.mapInArrow(_counted_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS) + 1
+    counts = docs.mapInArrow(_counted_runs(size, pairs), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    place = F.shiftrightunsigned("key", KEY_BITS - FILTER_BITS) + 1
     frequent = counts.filter(F.col("n") >= least).select(F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
     parts = frequent.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
     found = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
@@ -85,10 +118,10 @@ def _frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
     return found
 
 
-def _lead_windows(frequent: np.ndarray, shortest: int, longest: int):
+def _lead_windows(pairs: np.ndarray, triples: np.ndarray, shortest: int, longest: int):
     """Count, for every word, the window of five that it leads, if that has ``shortest`` to
     ``longest`` words. A window ends early, padded with empty words, where its piece ends or
-    two words are no frequent pair."""
+    its last two or three words are no frequent run."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -96,16 +129,12 @@ def _lead_windows(frequent: np.ndarray, shortest: int, longest: int):
             total = len(words.start)
             if not total:
                 continue
-            at, key = words.pairs()
-            place = key >> np.uint64(64 - FILTER_BITS)
-            held = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-            goes_on = np.zeros(total + LONGEST, bool)
-            goes_on[at[held.astype(bool)]] = True
+            pair, triple = _frequent_starts(words, pairs, 2), _frequent_starts(words, triples, 3)
             window, inside = mix(words.hash + words.language_codes()), np.ones(total, bool)
             length = np.ones(total, np.int64)
             padded = np.append(words.hash, np.zeros(LONGEST, np.uint64))
             for k in range(1, LONGEST):
-                inside &= goes_on[k - 1 : k - 1 + total]
+                inside &= pair[:total] if k == 1 else triple[k - 2 : k - 2 + total]
                 length += inside
                 window = np.where(inside, mix(window * np.uint64(3) + padded[k : k + total]), window)
             chosen = np.flatnonzero((length >= shortest) & (length <= longest))
@@ -129,12 +158,13 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     ROLLUP, are the counts of all shorter runs.
     """
     texts = docs.select(F.col("lang").cast("string").alias("lang"), "text")
-    frequent = _frequent_pairs(texts, least)
+    pairs = _frequent_runs(texts, least, 2)
+    triples = _frequent_runs(texts, least, 3, pairs)
     schema = f"lang string, {', '.join(f'{w} string' for w in _LEAD)}, n long"
     counts = []
     for shortest, longest in LENGTHS:
         lead = _LEAD[:longest]
-        sums = texts.mapInArrow(_lead_windows(frequent, shortest, longest), schema).rollup("lang", *lead).agg(F.sum("n").alias("n"))
+        sums = texts.mapInArrow(_lead_windows(pairs, triples, shortest, longest), schema).rollup("lang", *lead).agg(F.sum("n").alias("n"))
         rows = sums.filter("lang is not null").select("lang", F.array_compact(F.array(*lead)).alias("words"), "n")
         counts.append(rows.filter((F.size("words") == 0) | (F.get("words", F.size("words") - 1) != "")))
     total = reduce(DataFrame.union, counts).groupBy("lang", "words").agg(F.sum("n").alias("n"))
