@@ -40,6 +40,7 @@ def ingest_raw(
     bronze_root: str,
     ingestion_date: str | date | None = None,
     load_times: Mapping[str, datetime] | datetime | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """Load each table's landing directory into ``<bronze_root>/<table>/ingestion_date=D/``.
 
@@ -54,6 +55,8 @@ def ingest_raw(
     :func:`read_rejected_records`) and all others load.  All tables of the
     batch take effect together, after the last one is written.
 
+    Set ``split_files`` for exports of few large files: each is then read by many tasks.
+
     A table whose directory is empty or absent gets a batch without rows; if
     no table has a file, ``FileNotFoundError`` is raised and nothing written.
     Returns one row per table: table_name, ingestion_date, rows, rejected.
@@ -68,7 +71,7 @@ def ingest_raw(
             when = load_times.get(table) if isinstance(load_times, Mapping) else load_times
             if not files[table]:
                 return write(add_lineage(empty_export(spark, table), source, when), table), None
-            records = read_csv_files(spark, files[table], malformed=_TEXT)
+            records = read_csv_files(spark, files[table], malformed=_TEXT, split_files=split_files)
             checked, seen = observed(records, f"records-{table}", damaged=F.count(_TEXT))
             sound = checked.where(F.col(_TEXT).isNull()).drop(_TEXT)
             batch = write(add_lineage(sound, source, when), table)

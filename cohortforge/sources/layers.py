@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortforge.operators.parallelism import run_concurrently
+from cohortforge.sources.large_csv import read_large_csv
 from cohortforge.sources.manifest import Part, Piece, current_parts, is_missing, join_path, new_stamp, read_parts, record
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
 
@@ -75,7 +76,11 @@ def export_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_csv_files(
-    spark: SparkSession, files: Sequence[str], options: Mapping[str, str] | None = None, malformed: str | None = None
+    spark: SparkSession,
+    files: Sequence[str],
+    options: Mapping[str, str] | None = None,
+    malformed: str | None = None,
+    split_files: bool = False,
 ) -> DataFrame:
     """Read headered CSV files whose columns may differ in number and order.
 
@@ -87,16 +92,22 @@ def read_csv_files(
     A record with fewer fields than its header ends in NULLs, and of one with
     more the surplus is not read.  With ``malformed``, a column of that name
     holds the whole text of such records and is NULL for all others.
+
+    Each file is read by one task, or with ``split_files`` by as many as its size
+    needs (see :mod:`cohortforge.sources.large_csv`), at the price of two shuffles.
     """
 
     def read(group: list[str], header: Sequence[str] = ()) -> DataFrame:
-        reader = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
-        if malformed and header:
-            reader = reader.schema(StructType([StructField(c, StringType()) for c in (*header, malformed)]))
-            reader = reader.option("columnNameOfCorruptRecord", malformed)
-        return reader.csv(group)
-
-    if len(files) == 1 and not malformed:
+        chosen = {**RAW_CSV_OPTIONS, **(options or {})}
+        schema = StructType([StructField(c, StringType()) for c in (*header, *([malformed] if malformed else []))])
+        if malformed:
+            chosen["columnNameOfCorruptRecord"] = malformed
+        if header and split_files:
+            return read_large_csv(spark, group, schema, chosen)
+        reader = spark.read.options(**chosen)
+        return (reader.schema(schema) if malformed and header else reader).csv(group)
+
+    if len(files) == 1 and not malformed and not split_files:
         return read([files[0]])
     with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
         headers = list(pool.map(lambda f: tuple(read([f]).columns), files))
@@ -114,19 +125,21 @@ def number_of_fields(record_text: Column, separator: str = ",") -> Column:
     return (F.length(bare) - F.length(F.replace(bare, F.lit(separator), F.lit(""))) + 1).cast("int")
 
 
-def read_raw_csv(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None, split_files: bool = False
+) -> DataFrame:
     """Read a directory of headered CSV exports, every column a string named by the header.
 
     An empty field is NULL; a lone space, the text ``NULL`` and leading zeros
     are kept as written.  ``multiLine`` parsing keeps quoted line breaks
     inside their value; it reads each file in one task, so parallelism comes
-    from the number of export files.  Raises ``FileNotFoundError`` if there is
+    from the number of export files, unless ``split_files`` is set.  Raises ``FileNotFoundError`` if there is
     no file.
     """
     files = export_files(spark, path)
     if not files:
         raise FileNotFoundError(f"no export files in {path}")
-    return read_csv_files(spark, files, options)
+    return read_csv_files(spark, files, options, split_files=split_files)
 
 
 def add_lineage(df: DataFrame, source_path: str, ingested_at: datetime | None = None) -> DataFrame:
