@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge.functions.codes import normalize_code
@@ -75,3 +75,41 @@ def code_list_defects(codes: DataFrame) -> DataFrame:
         .where((F.col("listed") > 1) | ~F.col("matchable"))
         .select("code", "listed", "matchable")
     )
+
+
+def _one_left_out(text: Column) -> Column:
+    """A text and all texts made by leaving out one of its characters."""
+    without = lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1))
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.when(i == 0, text).otherwise(without(i))))
+
+
+def _swapped(a: Column, b: Column) -> Column:
+    """Whether swapping two neighbouring characters turns ``a`` into ``b``."""
+    part = lambda i, n: F.substr(a, i, F.lit(n))
+    swap = lambda i: F.concat(F.substr(a, F.lit(1), i - 1), part(i + 1, 1), part(i, 1), F.substr(a, i + 2))
+    return (F.length(a) == F.length(b)) & F.exists(F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1))), lambda i: swap(i) == b)
+
+
+def suggest_corrections(conditions: DataFrame, codes: DataFrame) -> DataFrame:
+    """For each rejected diagnosis code, the listed codes at most one typing error away.
+
+    ``errors`` is 0 where only the list's spelling differs, and 1 for a character
+    too many, missing or wrong, or two swapped.  Codes that are one error apart
+    share a form with one character left out, so they meet in an ordinary join.
+    A code with nothing near has a NULL suggestion.
+    """
+    rejected = reject_invalid_codes(conditions.where(F.col("CODE").isNotNull()), codes)
+    rejected = rejected.groupBy(normalize_code(F.col("CODE")).alias("code_normalized")).agg(F.count(F.lit(1)).alias("rows"))
+    listed = code_set(codes).select(normalize_code(F.col("code")).alias("suggestion")).distinct()
+    # a text longer than any listed code by more than one character has no code near it
+    longest = listed.agg(F.max(F.length("suggestion")).alias("n")).scalar()
+    short = rejected.where(F.length("code_normalized") <= longest + 1)
+    left = short.select("code_normalized", F.explode(_one_left_out(F.col("code_normalized"))).alias("form"))
+    right = listed.select("suggestion", F.explode(_one_left_out(F.col("suggestion"))).alias("form"))
+    pairs = left.join(right, "form").select("code_normalized", "suggestion").distinct()
+    a, b = F.col("code_normalized"), F.col("suggestion")
+    errors = F.when(a == b, 0).when((F.levenshtein(a, b) == 1) | _swapped(a, b), 1)
+    near = pairs.withColumn("errors", errors).where(F.col("errors").isNotNull())
+    fewest = F.min("errors").over(Window.partitionBy("code_normalized"))
+    best = near.withColumn("fewest", fewest).where(F.col("errors") == F.col("fewest")).drop("fewest")
+    return rejected.join(best, "code_normalized", "left").select("code_normalized", "rows", "suggestion", "errors")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortforge.functions.codes import normalize_code
 from cohortforge.functions.dates import parse_visit_date
 from cohortforge.functions.text import collapse_whitespace, normalize_note, strip_boilerplate
-from cohortforge.operators import approx, codes, features, model, quality, reports, split, visits
+from cohortforge.operators import approx, codes, features, histories, model, quality, reports, split, visits
 from cohortforge.operators.features import age_rows
 from cohortforge.plans import gold
 from cohortforge.plans.silver import silver_audit_counts as audit_counts
@@ -328,6 +328,35 @@ def readmission_rates(spark: SparkSession, root: str) -> DataFrame:
     return visits.readmission_rates(read_table(spark, root, "encounters"))
 
 
+# ---- patients over time ------------------------------------------------------------------
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every patient's visits, diagnoses and procedures in order."""
+    sets = normalized_label_sets(spark, root), procedure_label_sets(spark, root)
+    return histories.patient_timeline(read_table(spark, root, "encounters"), *sets)
+
+
+def care_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Visits joined into stays, so that a transfer between hospitals counts as one."""
+    return histories.care_episodes(read_table(spark, root, "encounters"))
+
+
+def future_diagnosis_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Targets for prognosis models: diagnoses first made in the year after a visit."""
+    return histories.future_diagnoses(read_table(spark, root, "encounters"), normalized_label_sets(spark, root))
+
+
+def patient_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each patient at any past time."""
+    return histories.record_versions(read_table(spark, root, "patients"))
+
+
+def suggest_code_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Listed codes that rejected diagnosis codes were probably meant to be."""
+    return codes.suggest_corrections(read_table(spark, root, "conditions"), read_table(spark, root, "icd10_codes"))
+
+
 # ---- model -----------------------------------------------------------------------------
 
 

@@ -469,3 +469,69 @@ COOCCURRENCE_SQL = f"""WITH labels AS (
 single AS (SELECT label, count(*) AS n FROM labels GROUP BY label)
 SELECT a.label, b.label, count(*), any_value(x.n), any_value(y.n) FROM labels a JOIN labels b ON a.e = b.e AND a.label < b.label
 JOIN single x ON x.label = a.label JOIN single y ON y.label = b.label GROUP BY a.label, b.label"""
+
+_TIMED_VISITS = f"""{_latest_encounters()},
+timed AS (
+    SELECT Id, PATIENT, ENCOUNTER_CLASS, ORGANIZATION, s, greatest(s, e) AS e
+    FROM (SELECT *, {_exact_time('START')} AS s, {_exact_time('STOP')} AS e FROM latest_encounters) WHERE s IS NOT NULL
+)"""
+
+PATIENT_TIMELINE_SQL = f"""WITH {_TIMED_VISITS},
+dx AS ({NORMALIZED_LABELS_SQL}),
+events AS (
+    SELECT PATIENT, s, Id, 1 AS kind, 'visit' AS event_type, ENCOUNTER_CLASS AS code FROM timed
+    UNION ALL SELECT PATIENT, s, Id, 2, 'diagnosis', unnest(icd10_labels) FROM timed JOIN dx ON dx.ENCOUNTER = Id
+    UNION ALL SELECT * FROM (
+        SELECT DISTINCT t.PATIENT, s, t.Id, 3, 'procedure', p.CODE FROM timed t JOIN procedures p ON p.ENCOUNTER = t.Id WHERE p.CODE IS NOT NULL
+    )
+)
+SELECT PATIENT, row_number() OVER (PARTITION BY PATIENT ORDER BY s, Id, kind, code), s, Id, event_type, code FROM events"""
+
+# An episode begins where no earlier visit reaches to within a day; a visit is in the last one begun.
+CARE_EPISODES_SQL = f"""WITH {_TIMED_VISITS},
+begun AS (
+    SELECT DISTINCT PATIENT, s FROM timed t WHERE NOT EXISTS (
+        SELECT 1 FROM timed o WHERE o.PATIENT = t.PATIENT AND o.s < t.s AND o.e + INTERVAL 24 HOURS >= t.s
+    )
+),
+placed AS (SELECT t.*, (SELECT max(b.s) FROM begun b WHERE b.PATIENT = t.PATIENT AND b.s <= t.s) AS episode FROM timed t)
+SELECT PATIENT, min(s), max(e), count(*), count(DISTINCT ORGANIZATION) FROM placed GROUP BY PATIENT, episode"""
+
+FUTURE_DIAGNOSES_SQL = f"""WITH {_latest_encounters()},
+dx AS ({NORMALIZED_LABELS_SQL}),
+kept AS (SELECT * FROM (SELECT Id, PATIENT, {_parse_date('START')} AS d FROM latest_encounters) WHERE d IS NOT NULL),
+labels AS (SELECT PATIENT, d, unnest(icd10_labels) AS label FROM kept JOIN dx ON dx.ENCOUNTER = Id),
+later AS (
+    SELECT v.Id, list_sort(list(DISTINCT l.label)) AS new_labels FROM kept v
+    JOIN labels l ON l.PATIENT = v.PATIENT AND date_diff('day', v.d, l.d) BETWEEN 1 AND 365
+    WHERE NOT EXISTS (SELECT 1 FROM labels o WHERE o.PATIENT = v.PATIENT AND o.label = l.label AND o.d <= v.d)
+    GROUP BY v.Id
+)
+SELECT k.Id, k.PATIENT, k.d, coalesce(l.new_labels, []),
+       date_diff('day', k.d, (SELECT CAST(max(_ingestion_timestamp) AT TIME ZONE 'UTC' AS DATE) FROM encounters)) >= 365
+FROM kept k LEFT JOIN later l ON l.Id = k.Id"""
+
+RECORD_VERSIONS_SQL = f"""WITH loaded AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY Id, _ingestion_timestamp ORDER BY {_PATIENT_TIE_ORDER}) AS rn FROM patients WHERE Id IS NOT NULL
+    ) WHERE rn = 1
+),
+compared AS (
+    SELECT *, concat_ws('|', coalesce('=' || BIRTHDATE, '-'), coalesce('=' || DEATHDATE, '-'), coalesce('=' || GENDER, '-'),
+                        coalesce('=' || STATE, '-'), coalesce('=' || ZIP, '-')) AS known FROM loaded
+),
+begun AS (
+    SELECT * FROM (SELECT *, lag(known) OVER (PARTITION BY Id ORDER BY _ingestion_timestamp) AS before FROM compared)
+    WHERE before IS DISTINCT FROM known
+)
+SELECT Id, BIRTHDATE, DEATHDATE, GENDER, STATE, ZIP, _ingestion_timestamp,
+       lead(_ingestion_timestamp) OVER (PARTITION BY Id ORDER BY _ingestion_timestamp) FROM begun"""
+
+CODE_CORRECTIONS_SQL = f"""WITH rejected AS (
+    SELECT {_normalize_code('CODE')} AS c, count(*) AS n FROM conditions
+    WHERE CODE IS NOT NULL AND {_normalize_code('CODE')} NOT IN (SELECT code FROM icd10_codes WHERE code IS NOT NULL) GROUP BY 1
+),
+listed AS (SELECT DISTINCT {_normalize_code('code')} AS s FROM icd10_codes WHERE code IS NOT NULL),
+near AS (SELECT c, s, damerau_levenshtein(c, s) AS errors FROM rejected JOIN listed ON damerau_levenshtein(c, s) <= 1)
+SELECT r.c, r.n, x.s, x.errors FROM rejected r
+LEFT JOIN (SELECT * FROM near QUALIFY errors = min(errors) OVER (PARTITION BY c)) x ON x.c = r.c"""

@@ -65,6 +65,11 @@ CASES = {
     "visit_history_features": (jobs.visit_history_features, sql.VISIT_HISTORY_SQL),
     "readmission_rates": (jobs.readmission_rates, sql.READMISSIONS_SQL),
     "diagnosis_cooccurrence": (jobs.diagnosis_cooccurrence, sql.COOCCURRENCE_SQL),
+    "patient_timeline": (jobs.patient_timeline, sql.PATIENT_TIMELINE_SQL),
+    "care_episodes": (jobs.care_episodes, sql.CARE_EPISODES_SQL),
+    "future_diagnosis_targets": (jobs.future_diagnosis_targets, sql.FUTURE_DIAGNOSES_SQL),
+    "patient_record_history": (jobs.patient_record_history, sql.RECORD_VERSIONS_SQL),
+    "suggest_code_corrections": (jobs.suggest_code_corrections, sql.CODE_CORRECTIONS_SQL),
 }
 
 SCALES = ("sf0.01", "odd")
