@@ -93,7 +93,15 @@ def _bsd_licences() -> dict[str, str]:
     return found | {f"{name} without reservation": text.replace("All rights reserved.", "") for name, text in found.items()}
 
 
-LICENCES = _whole_licences() | _bsd_licences() | {
+def _by_identifier(variants: dict[str, str]) -> dict[str, list[str]]:
+    """The texts of each licence; a variant's name begins with the licence's identifier."""
+    found: dict[str, list[str]] = {}
+    for name, text in variants.items():
+        found.setdefault(name.split()[0], []).append(text)
+    return found
+
+
+_VARIANTS = _whole_licences() | _bsd_licences() | {
     "MIT": _PERMISSION,
     "MIT with title": "MIT License\n\n" + _PERMISSION,
     "MIT notice": "Released under the MIT License.",
@@ -104,3 +112,4 @@ LICENCES = _whole_licences() | _bsd_licences() | {
     "GPL-3.0 notice": "This work is licensed under the GNU General Public License, version 3.",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0.",
 }
+LICENCES = _by_identifier(_VARIANTS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,17 +37,17 @@ def text_digest(text: Column) -> Column:
     return F.when(form != "", F.sha2(form, 256))
 
 
-def known_digests(spark, licences: Mapping[str, str]) -> DataFrame:
+def known_digests(spark, licences: Mapping[str, Sequence[str]]) -> DataFrame:
     """(digest, licence) of known texts, which the caller lists, so their number is fixed."""
-    rows = [(name, text) for name, text in licences.items()]
+    rows = [(name, text) for name, texts in licences.items() for text in texts]
     return spark.createDataFrame(rows, "licence string, text string").select(text_digest(F.col("text")).alias("digest"), "licence")
 
 
-def find_licences(docs: DataFrame, licences: Mapping[str, str] = LICENCES) -> DataFrame:
+def find_licences(docs: DataFrame, licences: Mapping[str, Sequence[str]] = LICENCES) -> DataFrame:
     """Find the documents that are a known licence text, and those with a line that is one.
 
     Whole texts and their single lines are canonicalised and digested, and the digests are
-    joined to those of the known texts. Needs ``doc_id`` and ``text``; other columns are
+    joined to those of the known texts, which ``licences`` lists by identifier. Needs ``doc_id`` and ``text``; other columns are
     ignored. Returns one row per ``doc_id``: ``text_digest``, ``licence`` (of the whole
     text, or null) and ``line_licences`` (a sorted set).
 
