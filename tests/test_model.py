@@ -29,3 +29,16 @@ def test_classifier_separates_a_learnable_label(spark):
 
 def test_empty_training_set_gives_no_rows(spark):
     assert note_label_model(spark.createDataFrame([], GOLD_SCHEMA)).collect() == []
+
+
+def test_model_larger_than_the_driver(spark):
+    # made-up notes for the test; 1000 labels with a weight for each of 2^20 token buckets would be 8 GB
+    rows = [
+        (f"e{i}", "p", 30, "v", "o", f"fever finding{i % 1000}", [f"A{i % 1000}"], None, "val" if i >= 2000 else "train")
+        for i in range(3000)
+    ]
+    metrics = note_label_model(spark.createDataFrame(rows, GOLD_SCHEMA), num_features=1 << 20, smoothing=1e-6).collect()
+    assert len(metrics) == 1000
+    assert {(r["train_rows"], r["train_positives"], r["val_rows"], r["val_positives"]) for r in metrics} == {(2000, 2, 1000, 1)}
+    # two words may share a bucket
+    assert sum(r["recall"] for r in metrics) >= 996
