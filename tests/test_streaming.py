@@ -14,7 +14,7 @@ from cohortforge.operators.quality import keep_latest_encounter
 from cohortforge.plans.gold import build_training_set
 from cohortforge.plans.silver import silver_audit_counts
 from cohortforge.sources.tables import CLINICAL_TABLES, ClinicalTables
-from cohortforge.streaming import audit, latest, notes, training
+from cohortforge.streaming import audit, latest, notes, training, upsert
 from conftest import export_root
 
 
@@ -90,3 +90,16 @@ def test_streamed_training_rows_equal_batch_build(spark):
         streams = {name: stream_of(spark, t.table(name).schema, f"{work}/in/{name}") for name in CLINICAL_TABLES}
         finish(training.stream_training_rows(streams, t.codes, f"{work}/gold", f"{work}/ck"))
     same(training.read_training_rows(spark, f"{work}/gold"), build_training_set(t))
+
+
+def test_merge_deals_out_only_visits_that_come_in(spark):
+    visits = ClinicalTables.load(spark, export_root("sf0.001")).encounters
+    times = [r[0] for r in visits.select("_ingestion_timestamp").distinct().orderBy("_ingestion_timestamp").collect()]
+    early, late = (visits.where(c) for c in (F.col("_ingestion_timestamp") < times[-1], F.col("_ingestion_timestamp") == times[-1]))
+    folder = f"{tempfile.mkdtemp(prefix='run-')}/current"
+    keep_latest_encounter(early).write.parquet(folder)
+    merged = upsert.merge_latest(spark.read.parquet(folder), late.where("Id IS NOT NULL AND PATIENT IS NOT NULL AND START IS NOT NULL"), ["Id"])
+    same(merged, keep_latest_encounter(visits))
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    window, untouched = plan.index("Window"), plan.index("LeftAnti")
+    assert window < untouched and "Window" not in plan[untouched:]
