@@ -10,6 +10,7 @@ once, across stops and restarts, and a run with no new file writes nothing.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,15 @@ from cohortforge.sources.layers import add_lineage, join_path, read_csv_files
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LARGE_FILE = 512 << 20
 
 
 def arriving_files(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the paths of files arriving under ``source_dir`` (recursively); contents are not read."""
+    """A stream of the paths and lengths of files arriving under ``source_dir`` (recursively); contents are not read."""
     reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source_dir).select("path")
+    return reader.load(source_dir).select("path", "length")
 
 
 def ingest_new_files(
@@ -36,21 +38,27 @@ def ingest_new_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     ingested_at: datetime | None = None,
+    large_file: int = LARGE_FILE,
 ) -> StreamingQuery:
     """Start loading the CSV files not loaded before into ``bronze_table_root``.
 
     Rows get the lineage columns (one ingestion time per micro-batch unless
     ``ingested_at`` is given) and lie in ``batch_id=N/ingestion_date=D/``, D
     being the load date in UTC.  Files may differ in their columns, so read the
-    table with ``mergeSchema``.  The query runs until every available file is
-    processed, then stops; call ``awaitTermination()`` on it.
+    table with ``mergeSchema``.  A file of more than ``large_file`` bytes is read by
+    many tasks (see :mod:`cohortforge.sources.large_csv`), any other by one.  The
+    query runs until every available file is processed, then stops; call
+    ``awaitTermination()`` on it.
     """
 
     def load(files: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in files.collect()]
-        if not paths:
+        groups: dict[bool, list[str]] = {}
+        for file in files.collect():
+            groups.setdefault(file["length"] > large_file, []).append(file["path"])
+        if not groups:
             return
-        rows = add_lineage(read_csv_files(spark, paths), source_dir, ingested_at)
+        records = [read_csv_files(spark, paths, split_files=large) for large, paths in groups.items()]
+        rows = add_lineage(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), records), source_dir, ingested_at)
         loaded = F.to_utc_timestamp("_ingestion_timestamp", F.current_timezone())
         rows.withColumn(LOAD_DATE_COLUMN, F.to_date(loaded)).write.mode("overwrite").partitionBy(
             LOAD_DATE_COLUMN

@@ -138,6 +138,19 @@ def test_columns_are_read_by_name(spark):
     assert sorted(map(str, stored.collect())) == sorted(map(str, layers.read_raw_csv(spark, drop).select(*stored.columns).collect()))
 
 
+def test_large_new_files_load_the_same_rows(spark):
+    drop = f"{fresh_dir()}/notes"
+    # made-up notes for the test, some of which span lines
+    _write_csv(drop, "large.csv", "encounter_id,note_text\n" + "".join(f'{i},"line {i}\nsays ""yes"""\n' for i in range(200)))
+    _write_csv(drop, "small.csv", "note_text,encounter_id\nshort,a\n")
+    work = fresh_dir()
+    query = ingest_new_files(spark, drop, f"{work}/bronze", f"{work}/checkpoint", large_file=1000)
+    query.awaitTermination()
+    assert query.exception() is None
+    stored = spark.read.parquet(f"{work}/bronze").select("encounter_id", "note_text")
+    assert sorted(map(tuple, stored.collect())) == sorted([("a", "short"), *((str(i), f'line {i}\nsays "yes"') for i in range(200))])
+
+
 def test_tables_without_files_load_no_rows(spark):
     work = fresh_dir()
     zone = _drop_zone(spark, work)
