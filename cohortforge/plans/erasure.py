@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortforge.operators.features import label_sets, procedure_label_sets
 from cohortforge.plans.run import StorageLayout
 from cohortforge.plans.silver import read_silver
-from cohortforge.sources.layers import GOLD_TABLE, bronze_parts, read_batches, record_batches, write_gold_version, write_part
+from cohortforge.sources.layers import GOLD_TABLE, bronze_parts, read_batches, record_batches, version_rows, write_gold_version, write_part
 from cohortforge.sources.manifest import Part, Piece, current_parts, read_parts, record
 from cohortforge.sources.tables import CLINICAL_TABLES
 
@@ -99,11 +99,12 @@ def erase_patients(spark: SparkSession, layout: StorageLayout, patients: DataFra
     record(spark, layout.silver, [_snapshot(part, cleaned, new_batches) for part in snapshots if any(cleaned[x.folder] != x for x in part.pieces)])
     removed, left = 0, 0
     for part in versions:
-        rows = read_parts(spark, layout.gold, [part])
+        rows = version_rows(spark, layout.gold, part).drop("write")
         kept = rows.join(visits, F.col("encounter_id") == F.col("_key"), "left_anti")
         changed = rows.join(touched, F.col("encounter_id") == F.col("_visit"), "left_semi")
         n = kept.count()
-        if n < part.rows or not changed.isEmpty():
+        # the older pieces of a version may still hold erased rows that later ones replaced
+        if n < part.rows or len(part.pieces) > 1 or not changed.isEmpty():
             write_gold_version(_relabelled(spark, layout, part.key, kept, touched), layout.gold, part.key)
         removed, left = removed + part.rows - n, left + n
     changed = [replace(part, pieces=tuple(new_batches[x.folder] for x in part.pieces)) for part in batches]

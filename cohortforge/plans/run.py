@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortforge.functions.hashing import split_cut_points
 from cohortforge.plans.bronze import ingest_raw
-from cohortforge.plans.gold import training_set
 from cohortforge.plans.ledger import COMPLETED, STARTED, Event, completed_layers, note
-from cohortforge.plans.silver import read_silver, write_silver
-from cohortforge.sources.layers import bronze_parts, date_text, read_raw_csv, write_gold_version
+from cohortforge.plans.silver import write_silver
+from cohortforge.plans.versions import write_training_set
+from cohortforge.sources.layers import bronze_parts, date_text, read_raw_csv
 from cohortforge.sources.tables import CLINICAL_TABLES
 
 AUDIT_SCHEMA = "stage string, item string, rows bigint"
@@ -99,8 +99,7 @@ def run_layer(
         run = write_silver(spark, layout.bronze, layout.silver, day, codes)
         done = LayerRun(run.rows, dict(run.audit()))
     else:
-        gold = training_set(read_silver(spark, layout.silver, day), train_ratio, val_ratio)
-        rows = write_gold_version(gold, layout.gold, day)
+        rows = write_training_set(spark, layout.silver, layout.gold, day, train_ratio, val_ratio)
         done = LayerRun({split: n for split, n in rows.items() if n > 0} | {"total": sum(rows.values())})
     note(spark, layout.root, [Event(day, layer, COMPLETED, items=done.audit)])
     return done

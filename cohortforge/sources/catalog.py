@@ -8,13 +8,14 @@ only refreshes partitions and columns.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortforge.sources.layers import GOLD_TABLE, bronze_parts
-from cohortforge.sources.manifest import current_parts, join_path, merged_schema
+from cohortforge.sources.layers import GOLD_TABLE, REPLACED, REPLACED_COLUMNS, bronze_parts, written
+from cohortforge.sources.manifest import current_parts, join_path, merged_schema, read_parts
 from cohortforge.sources.tables import CLINICAL_TABLES, LOAD_DATE_COLUMN
 
 GOLD_PARTITIONS = ("version", "split")
@@ -67,17 +68,12 @@ def _register(spark: SparkSession, table: str, location: str, schema: StructType
     spark.catalog.refreshTable(table)
 
 
-def _written(folder: str) -> str:
-    """The write that a folder belongs to; none for folders of other tools."""
-    return next((x.removeprefix("write=") for x in folder.split("/") if x.startswith("write=")), "none")
-
-
 def register_bronze(spark: SparkSession, bronze_root: str, database: str = "bronze",
                     tables: Sequence[str] = CLINICAL_TABLES) -> None:
     """Register bronze tables, partitioned by ingestion_date."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name, parts in bronze_parts(spark, bronze_root, tables).items():
-        folders = {(part.key, _written(x.folder)): join_path(bronze_root, x.folder) for part in parts for x in part.pieces if x.rows}
+        folders = {(part.key, written(x.folder)): join_path(bronze_root, x.folder) for part in parts for x in part.pieces if x.rows}
         keys = {LOAD_DATE_COLUMN: "date", "write": "string"}
         _register(spark, f"{database}.{name}", join_path(bronze_root, name), merged_schema(x.schema for x in parts), keys, folders)
 
@@ -91,7 +87,7 @@ def register_silver(spark: SparkSession, silver_root: str, database: str = "silv
     for name in tables:
         parts = [part for part in known if part.table == name]
         folders = {
-            (part.key, x.folder.rsplit("batch=", 1)[-1], _written(x.folder)): join_path(silver_root, x.folder)
+            (part.key, x.folder.rsplit("batch=", 1)[-1], written(x.folder)): join_path(silver_root, x.folder)
             for part in parts for x in part.pieces if x.rows
         }
         keys = {"processing_date": "date", "batch": "string", "write": "string"}
@@ -99,15 +95,33 @@ def register_silver(spark: SparkSession, silver_root: str, database: str = "silv
 
 
 def register_gold(spark: SparkSession, gold_root: str, database: str = "gold") -> None:
-    """Register every training-set version as ``gold.training_set``, partitioned by version and split."""
+    """Register every training-set version as ``gold.training_set``, by version and split.
+
+    Versions share files, so the stored rows are the partitioned table ``training_set_rows``.
+    ``training_set`` is a view of it without the rows that a version has replaced.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     parts = current_parts(spark, gold_root, GOLD_TABLE)
+    schema = merged_schema(x.schema for x in parts)
+    location = join_path(gold_root, GOLD_TABLE)
+    view, rows, replaced = (f"{database}.{GOLD_TABLE}{x}" for x in ("", "_rows", "_replaced"))
+    stored = {unquote(file).rsplit("/", 1)[0] for file in read_parts(spark, gold_root, parts).inputFiles()}
+    splits = {(x.folder, folder.rsplit("split=", 1)[-1]) for part in parts for x in part.pieces for folder in stored if f"/{x.folder}/" in folder}
     folders = {
-        (part.key, split, _written(x.folder)): join_path(gold_root, x.folder, f"split={split}")
-        for part in parts for x in part.pieces for split, rows in part.counts.items() if rows
+        (part.key, split, written(x.folder)): join_path(gold_root, x.folder, f"split={split}")
+        for part in parts for x in part.pieces for folder, split in splits if folder == x.folder
     }
-    keys = {"version": "string", "split": "string", "write": "string"}
-    _register(spark, f"{database}.{GOLD_TABLE}", join_path(gold_root, GOLD_TABLE), merged_schema(x.schema for x in parts), keys, folders)
+    _register(spark, rows, location, schema, {"version": "string", "split": "string", "write": "string"}, folders)
+    lists = {(part.key, written(x.folder)): join_path(gold_root, x.folder, REPLACED) for part in parts for x in part.pieces if x.replaced}
+    _register(spark, replaced, location, StructType.fromDDL(REPLACED_COLUMNS), {"version": "string", "write": "string"}, lists)
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+        # registered before versions shared files; this leaves the files alone
+        _check_location(spark, view, location)
+        spark.sql(f"DROP TABLE {view}")
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS SELECT r.* FROM {rows} r LEFT ANTI JOIN {replaced} x "
+        "ON r.version = x.version AND r.encounter_id = x.visit AND r.write < x.replaced_by"
+    )
 
 
 def partition_rows(spark: SparkSession, layer: str, table: str, *partition_cols: str) -> DataFrame:

@@ -6,7 +6,7 @@ Layout under a storage root::
     bronze/<table>/write=W/ingestion_date=D/                  one batch per load, all strings + lineage
     silver/<table>/write=W/batch=D/                           cleaned rows of one batch, shared by snapshots
     silver/<table>/write=W/batch=all/                         a table that a snapshot makes anew
-    gold/training_set/write=W/version=V/split=S/              one training-set version per date
+    gold/training_set/write=W/version=V/split=S/              training rows made for one version, shared by later ones
 
 Each layer has a manifest (see :mod:`cohortforge.sources.manifest`) of the folders that
 count. Every write replaces exactly one date (a bronze batch, a silver snapshot or a gold
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortforge.operators.parallelism import run_concurrently
+from cohortforge.operators.parallelism import if_few, run_concurrently
 from cohortforge.sources.large_csv import read_large_csv
 from cohortforge.sources.manifest import Part, Piece, current_parts, is_missing, join_path, new_stamp, read_parts, record
 from cohortforge.sources.tables import LOAD_DATE_COLUMN
@@ -166,11 +166,15 @@ def observed(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Ob
 # ---- bronze -----------------------------------------------------------------------------------
 
 
+# Snapshots and versions are kept for long, and text takes about a third less room this way.
+STORED = {"compression": "zstd"}
+
+
 def write_part(df: DataFrame, root: str, table: str, key: str, subfolder: str) -> Part:
     """Write a table's rows for a key to a new folder; they take effect once the result is recorded."""
     folder = f"{table}/write={new_stamp()}/{subfolder}"
     counted, observation = observed(df, f"write-{table}")
-    counted.write.parquet(join_path(root, folder))
+    counted.write.options(**STORED).parquet(join_path(root, folder))
     return Part(table, key, (Piece(folder, int(observation.get["rows"])),), df.schema)
 
 
@@ -282,29 +286,56 @@ def read_silver_snapshot(spark: SparkSession, root: str, processing_date: str |
 # ---- gold -------------------------------------------------------------------------------------
 
 GOLD_TABLE = "training_set"
+# Inside a piece of a version: the visits whose rows in the version's older pieces no longer count.
+REPLACED = "_replaced"
+REPLACED_COLUMNS = "visit string, replaced_by string"
 
 
-def write_gold_version(gold: DataFrame, root: str, version: str, splits=("train", "val", "test")) -> dict[str, int]:
-    """Replace one training-set version, one folder per split; returns rows per split.
+def write_gold_part(gold: DataFrame, root: str, version: str, splits=("train", "val", "test")) -> Part:
+    """Write training rows for a version, one folder per split; they take effect once recorded.
 
     Rows are dealt out by split before the write, and a large split to as many
-    tasks as its size needs, so each split has few files of even size.  The
-    version takes effect once it is complete; a failed rewrite leaves the old one.
+    tasks as its size needs, so each split has few files of even size.
     """
     metrics = {s: F.count_if(F.col("split") == F.lit(s)) for s in splits}
     counted, observation = observed(gold.hint("rebalance", "split"), f"gold-{version}", rows=F.count(F.lit(1)), **metrics)
     folder = f"{GOLD_TABLE}/write={new_stamp()}/version={version}"
-    counted.write.partitionBy("split").parquet(join_path(root, folder))
+    counted.write.options(**STORED).partitionBy("split").parquet(join_path(root, folder))
     found = {name: int(n) for name, n in observation.get.items()}
     rows = found.pop("rows")
-    part = Part(GOLD_TABLE, version, (Piece(folder, rows),), gold.schema, found)
+    return Part(GOLD_TABLE, version, (Piece(folder, rows),), gold.schema, found)
+
+
+def write_gold_version(gold: DataFrame, root: str, version: str, splits=("train", "val", "test")) -> dict[str, int]:
+    """Replace one training-set version by the given rows; returns rows per split.
+
+    The version takes effect once it is complete; a failed rewrite leaves the old one.
+    """
+    part = write_gold_part(gold, root, version, splits)
     record(gold.sparkSession, root, [part])
-    return found
+    return part.counts
+
+
+def written(folder: str) -> str:
+    """The write that a folder belongs to; none for folders of other tools."""
+    return next((x.removeprefix("write=") for x in folder.split("/") if x.startswith("write=")), "none")
+
+
+def version_rows(spark: SparkSession, root: str, part: Part, visits: DataFrame | None = None) -> DataFrame:
+    """The rows of a training-set version and, in ``write``, which write each is from. With
+    ``visits``, a table of their ids in a column ``visit``, only rows of these."""
+    rows = read_parts(spark, root, [part], {"write": "string"})
+    if visits is not None:
+        rows = rows.join(visits, F.col("encounter_id") == F.col("visit"), "left_semi")
+    if lists := [join_path(root, x.folder, REPLACED) for x in part.pieces if x.replaced]:
+        replaced = if_few(spark.read.schema(REPLACED_COLUMNS).parquet(*lists), sum(x.replaced or 0 for x in part.pieces))
+        rows = rows.join(replaced, (F.col("encounter_id") == F.col("visit")) & (F.col("write") < F.col("replaced_by")), "left_anti")
+    return rows
 
 
 def read_gold_version(spark: SparkSession, root: str, version: str) -> DataFrame:
     """One training-set version; ``FileNotFoundError`` if it was never completed."""
     for part in current_parts(spark, root, GOLD_TABLE):
         if part.key == version:
-            return read_parts(spark, root, [part])
+            return version_rows(spark, root, part).drop("write")
     raise FileNotFoundError(f"no training-set version {version} in {root}")

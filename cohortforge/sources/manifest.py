@@ -28,7 +28,7 @@ from pyspark.sql.types import StructField, StructType
 MANIFEST = "_manifest"
 RECORD = (
     "written_at string, table_name string, key string, schema string, "
-    "pieces array<struct<folder: string, rows: bigint, source: string>>, counts map<string, bigint>"
+    "pieces array<struct<folder: string, rows: bigint, source: string, replaced: bigint>>, counts map<string, bigint>"
 )
 
 
@@ -49,11 +49,13 @@ def new_stamp() -> str:
 @dataclass(frozen=True)
 class Piece:
     """One folder of data, below the layer's root. ``source`` names the folder of the layer
-    before that it was made from."""
+    before that it was made from. ``replaced`` is the number of keys whose rows in older pieces
+    of the same part no longer count."""
 
     folder: str
     rows: int
     source: str | None = None
+    replaced: int | None = None
 
 
 @dataclass(frozen=True)
