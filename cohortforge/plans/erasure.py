@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortforge.operators.features import label_sets, procedure_label_sets
+from cohortforge.operators.parallelism import FEW_KEYS, if_few
 from cohortforge.plans.run import StorageLayout
 from cohortforge.plans.silver import read_silver
 from cohortforge.sources.layers import GOLD_TABLE, bronze_parts, read_batches, record_batches, version_rows, write_gold_version, write_part
@@ -23,7 +24,7 @@ PATIENT_KEYS = {"patients": "Id", "encounters": "PATIENT", "conditions": "PATIEN
 VISIT_KEYS = {"encounters": "Id", "conditions": "ENCOUNTER", "procedures": "ENCOUNTER", "notes": "encounter_id"}
 
 
-def _rewritten(spark: SparkSession, root: str, parts: Iterable[Part], keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, Piece]:
+def _rewritten(spark: SparkSession, root: str, parts: Iterable[Part], keep: Callable[[str, DataFrame], DataFrame], at_once: int) -> dict[str, Piece]:
     """For each folder of the parts, the piece that takes its place. Keys alone are read to find
     the folders that hold erased rows; only these are written again."""
 
@@ -34,7 +35,7 @@ def _rewritten(spark: SparkSession, root: str, parts: Iterable[Part], keep: Call
         return write_part(rows, root, part.table, part.key, piece.folder.rsplit("/", 1)[-1]).pieces[0]
 
     found = {piece.folder: (part, piece) for part in parts for piece in part.pieces}
-    with ThreadPoolExecutor(max_workers=FOLDERS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         return dict(zip(found, pool.map(lambda x: rewrite(*x), found.values()), strict=True))
 
 
@@ -49,14 +50,14 @@ def _snapshot(part: Part, cleaned: dict[str, Piece], batches: dict[str, Piece])
     return replace(part, pieces=tuple(pieces))
 
 
-def _relabelled(spark: SparkSession, layout: StorageLayout, version: str, rows: DataFrame, visits: DataFrame) -> DataFrame:
+def _relabelled(spark: SparkSession, layout: StorageLayout, version: str, rows: DataFrame, visits: DataFrame, n: int) -> DataFrame:
     """Training rows with the labels of some visits made again from the version's snapshot."""
     silver = read_silver(spark, layout.silver, version)
-    of = lambda table: table.join(visits, F.col("ENCOUNTER") == F.col("_visit"), "left_semi")
+    of = lambda table: table.join(if_few(visits, n), F.col("ENCOUNTER") == F.col("_visit"), "left_semi")
     diagnoses = label_sets(of(silver.conditions), "ENCOUNTER", "CODE", "_diagnoses").withColumnRenamed("ENCOUNTER", "_visit")
     procedures = procedure_label_sets(of(silver.procedures)).toDF("_visit", "_procedures")
     labels = visits.join(diagnoses, "_visit", "left").join(procedures, "_visit", "left")
-    joined = rows.join(labels, F.col("encounter_id") == F.col("_visit"), "left")
+    joined = rows.join(if_few(labels, n), F.col("encounter_id") == F.col("_visit"), "left")
     again = lambda new, old: F.when(F.col("_visit").isNotNull(), F.col(new)).otherwise(F.col(old))
     joined = joined.withColumns({"icd10_labels": again("_diagnoses", "icd10_labels"), "cpt_labels": again("_procedures", "cpt_labels")})
     return joined.select(*rows.columns)
@@ -80,32 +81,39 @@ def erase_patients(spark: SparkSession, layout: StorageLayout, patients: DataFra
     bronze = bronze_parts(spark, layout.bronze, CLINICAL_TABLES)
     table = lambda name: read_batches(spark, layout.bronze, bronze[name])
     erased = patients.where(F.col("Id").isNotNull()).select(F.col("Id").alias("_key")).distinct().checkpoint()
-    theirs = lambda name: table(name).join(erased, F.col("PATIENT") == F.col("_key"), "left_semi")
+    patients_gone = erased.count()
+    gone = if_few(erased, patients_gone)
+    theirs = lambda name: table(name).join(gone, F.col("PATIENT") == F.col("_key"), "left_semi")
     visits = theirs("encounters").where(F.col("Id").isNotNull()).select(F.col("Id").alias("_key")).distinct().checkpoint()
+    visits_gone = visits.count()
+    gone_visits = if_few(visits, visits_gone)
+    # Each folder's job holds these keys in memory.
+    at_once = max(1, min(FOLDERS_AT_ONCE, FEW_KEYS // max(1, patients_gone + visits_gone)))
     named = theirs("conditions").select("ENCOUNTER").union(theirs("procedures").select("ENCOUNTER")).distinct()
-    touched = named.join(visits, F.col("ENCOUNTER") == F.col("_key"), "left_anti").select(F.col("ENCOUNTER").alias("_visit")).checkpoint()
+    touched = named.join(gone_visits, F.col("ENCOUNTER") == F.col("_key"), "left_anti").select(F.col("ENCOUNTER").alias("_visit")).checkpoint()
+    touched_visits = touched.count()
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
-        for keys, gone in ((PATIENT_KEYS, erased), (VISIT_KEYS, visits)):
+        for keys, ids in ((PATIENT_KEYS, gone), (VISIT_KEYS, gone_visits)):
             if name in keys:
-                rows = rows.join(gone, F.col(keys[name]) == F.col("_key"), "left_anti")
+                rows = rows.join(ids, F.col(keys[name]) == F.col("_key"), "left_anti")
         return rows
 
     batches = [part for parts in bronze.values() for part in parts]
     snapshots = [part for part in current_parts(spark, layout.silver) if part.table in CLINICAL_TABLES]
     versions = current_parts(spark, layout.gold, GOLD_TABLE)
-    new_batches = _rewritten(spark, layout.bronze, batches, keep)
-    cleaned = _rewritten(spark, layout.silver, snapshots, keep)
+    new_batches = _rewritten(spark, layout.bronze, batches, keep, at_once)
+    cleaned = _rewritten(spark, layout.silver, snapshots, keep, at_once)
     record(spark, layout.silver, [_snapshot(part, cleaned, new_batches) for part in snapshots if any(cleaned[x.folder] != x for x in part.pieces)])
     removed, left = 0, 0
     for part in versions:
         rows = version_rows(spark, layout.gold, part).drop("write")
-        kept = rows.join(visits, F.col("encounter_id") == F.col("_key"), "left_anti")
-        changed = rows.join(touched, F.col("encounter_id") == F.col("_visit"), "left_semi")
+        kept = rows.join(gone_visits, F.col("encounter_id") == F.col("_key"), "left_anti")
+        changed = rows.join(if_few(touched, touched_visits), F.col("encounter_id") == F.col("_visit"), "left_semi")
         n = kept.count()
         # the older pieces of a version may still hold erased rows that later ones replaced
         if n < part.rows or len(part.pieces) > 1 or not changed.isEmpty():
-            write_gold_version(_relabelled(spark, layout, part.key, kept, touched), layout.gold, part.key)
+            write_gold_version(_relabelled(spark, layout, part.key, kept, touched, touched_visits), layout.gold, part.key)
         removed, left = removed + part.rows - n, left + n
     changed = [replace(part, pieces=tuple(new_batches[x.folder] for x in part.pieces)) for part in batches]
     record_batches(spark, layout.bronze, [new for new, old in zip(changed, batches, strict=True) if new != old])
