@@ -123,7 +123,7 @@ def run_all_layers(
     leaves later ones unwritten and its own earlier output in effect.  With
     ``resume``, a run that stopped goes on after its last complete layer,
     whose figures come from the ledger.  Ratios are checked before anything is
-    written.  Every figure is observed while its layer is written.
+    written.  No figure needs the written rows to be read again.
     """
     split_cut_points(train_ratio, val_ratio)
     audit = completed_layers(spark, layout.root, date_text(run_date), LAYERS) if resume else {}

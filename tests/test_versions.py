@@ -53,3 +53,21 @@ def test_later_versions_add_changed_visits_only(spark):
         ratios = (0.5, 0.2) if part.key == "2024-02-11" else (0.70, 0.15)
         assert len(part.pieces) == 1
         assert _rows(layers.read_gold_version(spark, layout.gold, part.key)) == _rows(training_set(read_silver(spark, layout.silver, part.key), *ratios))
+
+
+def test_unchanged_folders_of_other_tools_are_cleaned_once(spark):
+    layout = StorageLayout(f"{tempfile.mkdtemp(prefix='run-')}/store")
+    codes = spark.createDataFrame([("A",)], "code string")
+    for name in CLINICAL_TABLES:
+        rows = read_table(spark, export_root("sf0.001"), name).where("ingestion_date = '2024-01-07'").drop("ingestion_date")
+        rows.write.parquet(f"{layout.bronze}/{name}/ingestion_date=2024-01-07")
+    notes = lambda day: next(x.pieces for x in current_parts(spark, layout.silver, "notes") if x.key == day)
+    for day in ("2024-01-07", "2024-01-14"):
+        write_silver(spark, layout.bronze, layout.silver, day, codes)
+        write_training_set(spark, layout.silver, layout.gold, day)
+    first, second = (layers.read_gold_version(spark, layout.gold, day) for day in ("2024-01-07", "2024-01-14"))
+    assert _rows(first) == _rows(second) and len(current_parts(spark, layout.gold)[1].pieces) == 2
+    assert notes("2024-01-07") == notes("2024-01-14")
+    rows = read_table(spark, export_root("sf0.001"), "notes").limit(1).drop("ingestion_date")
+    rows.write.mode("append").parquet(f"{layout.bronze}/notes/ingestion_date=2024-01-07")
+    assert write_silver(spark, layout.bronze, layout.silver, "2024-01-21", codes).rows["notes"] == sum(x.rows for x in notes("2024-01-14")) + 1
